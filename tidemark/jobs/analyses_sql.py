@@ -1,5 +1,181 @@
-"""Reference SQL of the analyses over the raw tables (registered under their own names).
+"""Reference SQL of the jobs, over the raw tables registered under their own names.
 
-Each constant states in plain SQL what the query of the same name returns;
-tests compare the Spark job with it on small data.
+Each constant states in plain SQL what the job of the same name returns;
+tests run it on small data and compare the Spark job with it. Ties that the
+jobs may break either way are broken by the row's own ID here, as the jobs do.
 """
+
+# --------------------------------------------------------------- staging
+
+_PLAIN_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def _decimal(col: str) -> str:
+    return (f"CASE WHEN regexp_matches(trim({col}), '{_PLAIN_DECIMAL}') "
+            f"THEN TRY_CAST(trim({col}) AS DECIMAL(10,2)) END")
+
+
+def _json(col: str, key: str) -> str:
+    return f"CASE WHEN json_valid({col}) THEN json_extract_string({col}, '$.{key}') END"
+
+
+def _json_bool(col: str, key: str) -> str:
+    return f"CASE lower({_json(col, key)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def _yyyymmdd(col: str) -> str:
+    return f"CAST(strptime({col}, '%Y%m%d') AS DATE)"
+
+
+STAGE_CUSTOMERS = f"""
+SELECT custID AS customer_id, full_name, email, phone, status, CAST(created_at AS DATE) AS created_at,
+       {_json('address', 'street')} AS street, {_json('address', 'city')} AS city,
+       {_json('address', 'zip')} AS zip_code, {_json('address', 'country')} AS country_code,
+       {_json('preferences', 'language')} AS language,
+       {_json_bool('preferences', 'paperless')} AS use_paperless,
+       {_json_bool('preferences', 'marketing_opt_in')} AS is_marketing_enabled
+FROM crm_customers
+"""
+
+STAGE_CONTRACTS = f"""
+SELECT contract_id, cust_id AS customer_id, product_code, start_date, end_date,
+       {_decimal('monthly_fee')} AS monthly_fee_eur, status
+FROM crm_contracts
+"""
+
+STAGE_INVOICES = f"""
+SELECT InvoiceID AS invoice_id, customer_id, {_yyyymmdd('invoice_date')} AS invoice_date,
+       {_yyyymmdd('due_date')} AS due_date, {_decimal('amount_eur')} AS amount_eur, status
+FROM billing_invoices
+"""
+
+STAGE_PAYMENTS = """
+SELECT payment_id, invoice_ref, paid_on, CAST(ROUND(amount, 2) AS DECIMAL(10,2)) AS amount, method
+FROM billing_payments
+"""
+
+STAGE_ACTIVATIONS = """
+SELECT activation_id, cust_id AS customer_id, msisdn, activated_at, device_info
+FROM network_service_activations
+"""
+
+STAGE_INCIDENTS = """
+SELECT inc_id AS incident_id, customer_ref AS customer_id, reported_at, resolved_at, type, region, severity
+FROM network_incidents
+"""
+
+STAGE_PRODUCTS = """
+SELECT product_code, product_name, category, monthly_fee_eur, data_gb, voice_min, valid_from, valid_to
+FROM catalog_products
+"""
+
+STAGE_SHOP_ORDERS = """
+SELECT id AS order_id, customer AS customer_id, ordered_at,
+       CAST(CAST(subtotal AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS subtotal,
+       CAST(CAST(tax_paid AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS tax_paid
+FROM shop_orders
+"""
+
+STAGE_SHOP_SUPPLIES = """
+SELECT id AS supply_id, product_id, name, CAST(CAST(cost AS DECIMAL(18,0)) * 0.01 AS DECIMAL(16,2)) AS cost,
+       perishable
+FROM shop_supplies
+"""
+
+_STAGED = f"""
+stg_customers AS ({STAGE_CUSTOMERS}),
+stg_contracts AS ({STAGE_CONTRACTS}),
+stg_invoices AS ({STAGE_INVOICES}),
+stg_payments AS ({STAGE_PAYMENTS}),
+stg_activations AS ({STAGE_ACTIVATIONS}),
+stg_incidents AS ({STAGE_INCIDENTS}),
+stg_products AS ({STAGE_PRODUCTS})
+"""
+
+# ---------------------------------------------------------------- models
+
+_CUSTOMERS_ENRICHED = """
+customers_enriched AS (
+  SELECT c.customer_id, c.full_name, c.email, c.phone, c.status, c.created_at, c.street, c.city,
+         c.zip_code, c.country_code, c.language AS preferred_language,
+         c.use_paperless AS paperless_billing, c.is_marketing_enabled AS marketing_opt_in,
+         k.contract_id, k.product_code, k.start_date AS contract_start_date, k.monthly_fee_eur,
+         k.status AS contract_status
+  FROM stg_customers c
+  LEFT JOIN (
+    SELECT * FROM stg_contracts WHERE status = 'active'
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+                               ORDER BY start_date DESC NULLS LAST, contract_id) = 1
+  ) k ON k.customer_id = c.customer_id
+)
+"""
+
+_SETTLEMENT = """
+invoice_settlement AS (
+  SELECT i.*, p.payment_id, p.paid_on, p.amount AS amount_paid, p.method AS payment_method,
+         p.payment_id IS NOT NULL AS is_paid
+  FROM stg_invoices i
+  LEFT JOIN (
+    SELECT * FROM stg_payments
+    QUALIFY row_number() OVER (PARTITION BY invoice_ref ORDER BY paid_on NULLS LAST, payment_id) = 1
+  ) p ON p.invoice_ref = i.invoice_id
+)
+"""
+
+_ACTIVATIONS = """
+customer_activations AS (
+  SELECT c.customer_id, c.full_name, a.activation_id, a.msisdn, a.activated_at,
+         CASE WHEN json_valid(a.device_info) THEN json_extract_string(a.device_info, '$.make') END AS device_make,
+         CASE WHEN json_valid(a.device_info) THEN json_extract_string(a.device_info, '$.model') END AS device_model,
+         lower(CASE WHEN json_valid(a.device_info) THEN json_extract_string(a.device_info, '$.os') END) AS device_os,
+         CASE WHEN json_valid(a.device_info) THEN json_extract_string(a.device_info, '$.imei') END AS device_imei
+  FROM stg_customers c
+  LEFT JOIN (
+    SELECT * FROM stg_activations
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+                               ORDER BY activated_at DESC NULLS LAST, activation_id) = 1
+  ) a ON a.customer_id = c.customer_id
+)
+"""
+
+_INCIDENTS_ENRICHED = """
+incidents_enriched AS (
+  SELECT i.*, e.full_name AS customer_name, e.status AS customer_status, e.contract_status,
+         CAST(date_diff('minute', date_trunc('minute', i.reported_at),
+                        date_trunc('minute', i.resolved_at)) AS BIGINT) AS resolution_time_minutes
+  FROM stg_incidents i LEFT JOIN customers_enriched e ON e.customer_id = i.customer_id
+)
+"""
+
+BUILD_INVOICE_SETTLEMENT = f"WITH {_STAGED}, {_SETTLEMENT} SELECT * FROM invoice_settlement"
+BUILD_CUSTOMER_360 = f"WITH {_STAGED}, {_CUSTOMERS_ENRICHED} SELECT * FROM customers_enriched"
+BUILD_CUSTOMER_ACTIVATIONS = f"WITH {_STAGED}, {_ACTIVATIONS} SELECT * FROM customer_activations"
+BUILD_INCIDENTS_ENRICHED = (f"WITH {_STAGED}, {_CUSTOMERS_ENRICHED}, {_INCIDENTS_ENRICHED} "
+                            "SELECT * FROM incidents_enriched")
+
+# ---------------------------------------------------------------- checks
+
+CHECK_POSITIVE_PAYMENTS = f"WITH {_STAGED} SELECT * FROM stg_payments WHERE amount <= 0"
+
+CHECK_BLANK_EMAILS = f"""WITH {_STAGED}
+SELECT customer_id, email FROM stg_customers WHERE trim(email, ' ') = ''"""
+
+CHECK_IMEI_PRESENT = f"""WITH {_STAGED}, {_ACTIVATIONS}
+SELECT 'device_imei' AS "column", CAST(0 AS BIGINT) AS non_null_values
+FROM customer_activations HAVING count(device_imei) = 0"""
+
+CHECK_PAYMENT_BEFORE_INVOICE = f"""WITH {_STAGED}
+SELECT p.payment_id, p.invoice_ref, p.paid_on, i.invoice_date
+FROM stg_payments p JOIN stg_invoices i ON i.invoice_id = p.invoice_ref
+WHERE p.paid_on < i.invoice_date"""
+
+CHECK_CUSTOMER_STATUS_COMBINATION = f"""WITH {_STAGED}
+SELECT customer_id, status, count(*) AS n_records FROM stg_contracts
+GROUP BY customer_id, status HAVING count(*) >= 2"""
+
+CURRENT_INCIDENTS = f"""WITH {_STAGED}
+SELECT * FROM stg_incidents
+QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY resolved_at DESC NULLS LAST) = 1"""
+
+DEDUPE_PAYMENTS = f"""WITH {_STAGED}
+SELECT DISTINCT ON (payment_id) * FROM stg_payments"""

@@ -179,3 +179,51 @@ QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY resolved_at DESC NU
 
 DEDUPE_PAYMENTS = f"""WITH {_STAGED}
 SELECT DISTINCT ON (payment_id) * FROM stg_payments"""
+
+# --------------------------------------------------------------- filters
+
+ACTIVE_CONTRACTS_SINCE = f"""WITH {_STAGED}
+SELECT * FROM stg_contracts WHERE status = 'active' AND start_date >= DATE '2024-01-01'"""
+
+UNCREDITED_INVOICES = f"""WITH {_STAGED}
+SELECT * FROM stg_invoices WHERE status IS NOT NULL AND status <> 'credited'"""
+
+FLAG_CORE_REGIONS = f"""WITH {_STAGED}
+SELECT incident_id, region, coalesce(region IN ('central', 'north'), false) AS is_core_region
+FROM stg_incidents"""
+
+SUCCESSFUL_SHOP_ORDERS = """
+SELECT id AS order_id, order_status,
+       coalesce(order_status IN ('paid', 'shipped', 'completed'), false) AS is_successful_order
+FROM shop_orders"""
+
+CARD_PAYMENTS = """
+SELECT id AS payment_id, order_id, payment_method,
+       coalesce(payment_method = 'credit_card', false) AS is_card_payment
+FROM shop_payments"""
+
+RECENT_INCIDENTS_DEV = f"""WITH {_STAGED}
+SELECT * FROM stg_incidents WHERE reported_at >= TIMESTAMP '2024-12-24 00:00:00'"""
+
+RECENT_INCIDENTS_CHECKED_ENV = f"""WITH {_STAGED}
+SELECT * FROM stg_incidents WHERE reported_at >= TIMESTAMP '2024-12-30 00:00:00'"""
+
+PREFERENCES_WITH_DEFAULTS = f"""WITH {_STAGED}
+SELECT customer_id, coalesce(language, 'nl') AS language, coalesce(use_paperless, false) AS use_paperless,
+       coalesce(is_marketing_enabled, false) AS is_marketing_enabled
+FROM stg_customers"""
+
+DEV_CAPPED_CUSTOMERS = f"""WITH {_STAGED}, {_CUSTOMERS_ENRICHED}
+SELECT * FROM customers_enriched ORDER BY customer_id LIMIT 500"""
+
+SAMPLE_INVOICES_HASH = f"""WITH {_STAGED}
+SELECT * FROM stg_invoices
+WHERE CAST('0x' || substr(md5(invoice_id), 1, 8) AS UBIGINT) % 100 < 10"""
+
+SOURCE_FRESHNESS = """
+SELECT 'crm' AS source_name, 'customers' AS table_name, max_loaded_at,
+       CAST(epoch(TIMESTAMP '2025-01-01 00:00:00') - epoch(max_loaded_at) AS DOUBLE) / 3600 AS age_hours,
+       CASE WHEN max_loaded_at IS NULL THEN 'warn'
+            WHEN epoch(TIMESTAMP '2025-01-01 00:00:00') - epoch(max_loaded_at) > 24 * 3600 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM (SELECT max(CAST(created_at AS TIMESTAMP)) AS max_loaded_at FROM crm_customers)"""

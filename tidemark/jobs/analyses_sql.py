@@ -227,3 +227,141 @@ SELECT 'crm' AS source_name, 'customers' AS table_name, max_loaded_at,
             WHEN epoch(TIMESTAMP '2025-01-01 00:00:00') - epoch(max_loaded_at) > 24 * 3600 THEN 'warn'
             ELSE 'pass' END AS status
 FROM (SELECT max(CAST(created_at AS TIMESTAMP)) AS max_loaded_at FROM crm_customers)"""
+
+# ----------------------------------------------------------------- marts
+
+_MINUTES = ("CAST(date_diff('minute', date_trunc('minute', reported_at), "
+            "date_trunc('minute', resolved_at)) AS BIGINT)")
+
+_CURRENT = """
+current AS (
+  SELECT * FROM stg_incidents
+  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY resolved_at DESC NULLS LAST) = 1
+)
+"""
+
+_LIFETIME_VALUE = """
+lifetime_value AS (
+  SELECT c.customer_id, CAST(coalesce(sum(p.amount), 0) AS DECIMAL(20,2)) AS lifetime_value_eur
+  FROM stg_customers c
+  LEFT JOIN stg_invoices i ON i.customer_id = c.customer_id
+  LEFT JOIN (SELECT DISTINCT * FROM stg_payments) p ON p.invoice_ref = i.invoice_id
+  GROUP BY c.customer_id
+)
+"""
+
+_RECENT_COUNTS = """
+recent_counts AS (
+  SELECT c.customer_id, count(DISTINCT i.incident_id) AS recent_incidents
+  FROM stg_customers c
+  LEFT JOIN stg_incidents i ON i.customer_id = c.customer_id
+       AND i.reported_at BETWEEN TIMESTAMP '2024-10-02 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'
+  GROUP BY c.customer_id
+)
+"""
+
+_PAYMENT_RISK = """
+payment_risk AS (
+  SELECT customer_id,
+         count(*) FILTER (WHERE status IS DISTINCT FROM 'credited' AND due_date < DATE '2025-01-01'
+                          AND (NOT is_paid OR paid_on > due_date)) AS late_invoices,
+         count(*) FILTER (WHERE status IS DISTINCT FROM 'credited' AND due_date < DATE '2025-01-01'
+                          AND (NOT is_paid OR paid_on > due_date)) >= 2 AS is_at_risk
+  FROM invoice_settlement WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+"""
+
+CHURN_CANDIDATES = f"""WITH {_STAGED}, {_CUSTOMERS_ENRICHED},
+open_ids AS (SELECT incident_id FROM stg_incidents GROUP BY incident_id HAVING count(resolved_at) = 0)
+SELECT e.customer_id, e.full_name, e.status, count(DISTINCT i.incident_id) AS open_incidents
+FROM customers_enriched e
+JOIN stg_incidents i ON i.customer_id = e.customer_id
+JOIN open_ids o ON o.incident_id = i.incident_id
+WHERE e.status = 'suspended'
+GROUP BY e.customer_id, e.full_name, e.status"""
+
+CUSTOMER_LIFETIME_VALUE = f"WITH {_STAGED}, {_LIFETIME_VALUE} SELECT * FROM lifetime_value"
+
+RECENT_INCIDENT_COUNTS = f"WITH {_STAGED}, {_RECENT_COUNTS} SELECT * FROM recent_counts"
+
+PAYMENT_RISK = f"WITH {_STAGED}, {_SETTLEMENT}, {_PAYMENT_RISK} SELECT * FROM payment_risk"
+
+PRODUCT_REVENUE = """
+SELECT p.id AS product_id, p.name AS product_name, p.type AS product_type, count(*) AS total_items_sold,
+       CAST(sum(CAST(p.price AS DECIMAL(38,0)) * 0.01) AS DECIMAL(26,2)) AS total_revenue
+FROM shop_order_items i JOIN shop_products p ON p.id = i.product_id
+GROUP BY p.id, p.name, p.type"""
+
+CONTRACT_TENURE = f"""WITH {_STAGED}
+SELECT contract_id, customer_id, start_date, end_date, status, coalesce(status = 'active', false) AS is_active,
+       CAST(date_diff('day', start_date, coalesce(end_date, DATE '2025-01-01')) AS INTEGER) AS duration_days
+FROM stg_contracts"""
+
+CUSTOMER_360_EXTENDED = f"""WITH {_STAGED}, {_CUSTOMERS_ENRICHED}, {_SETTLEMENT}, {_LIFETIME_VALUE},
+{_RECENT_COUNTS}, {_PAYMENT_RISK},
+last_act AS (SELECT customer_id, max(activated_at) AS latest_activation_at FROM stg_activations GROUP BY 1)
+SELECT e.customer_id, e.full_name, e.status, e.contract_status, e.contract_start_date, v.lifetime_value_eur,
+       r.recent_incidents, coalesce(k.late_invoices, 0) AS late_invoices, coalesce(k.is_at_risk, false) AS is_at_risk,
+       a.latest_activation_at
+FROM customers_enriched e
+LEFT JOIN lifetime_value v USING (customer_id)
+LEFT JOIN recent_counts r USING (customer_id)
+LEFT JOIN payment_risk k USING (customer_id)
+LEFT JOIN last_act a USING (customer_id)"""
+
+MONTHLY_BILLING_SUMMARY = f"""WITH {_STAGED}, {_SETTLEMENT}
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month, count(*) AS invoices,
+       count(*) FILTER (WHERE is_paid) AS paid_invoices, CAST(sum(amount_eur) AS DECIMAL(20,2)) AS invoiced_eur,
+       CAST(sum(CASE WHEN status = 'credited' THEN amount_eur ELSE 0 END) AS DECIMAL(20,2)) AS credited_eur
+FROM invoice_settlement WHERE invoice_date IS NOT NULL GROUP BY 1"""
+
+INCIDENT_RESOLUTION_BY_REGION = f"""WITH {_STAGED}, {_CURRENT}
+SELECT region, count(*) AS incidents, count(*) FILTER (WHERE resolved_at IS NULL) AS open_incidents,
+       CAST(avg({_MINUTES}) AS DOUBLE) AS avg_resolution_minutes,
+       CAST(max({_MINUTES}) AS BIGINT) AS max_resolution_minutes
+FROM current GROUP BY region"""
+
+INVOICE_DATES_LENIENT = """
+SELECT InvoiceID AS invoice_id,
+       CASE WHEN regexp_matches(invoice_date, '^[0-9]{8}$')
+            THEN CAST(try_strptime(invoice_date, '%Y%m%d') AS DATE) END AS invoice_date,
+       CASE WHEN regexp_matches(due_date, '^[0-9]{8}$')
+            THEN CAST(try_strptime(due_date, '%Y%m%d') AS DATE) END AS due_date
+FROM billing_invoices"""
+
+INCIDENTS_LOCAL_TIME = f"""WITH {_STAGED}
+SELECT incident_id, reported_at,
+       timezone('Europe/Oslo', timezone('UTC', reported_at)) AS reported_at_local,
+       timezone('Europe/Oslo', timezone('UTC', resolved_at)) AS resolved_at_local
+FROM stg_incidents"""
+
+DATE_SPINE_INCIDENTS = """
+SELECT CAST(d AS DATE) AS date_day
+FROM (SELECT min(CAST(reported_at AS DATE)) AS lo, max(CAST(reported_at AS DATE)) AS hi FROM network_incidents),
+     generate_series(lo, hi, INTERVAL 1 DAY) AS g(d)"""
+
+CUSTOMERS_WITHOUT_CONTRACT = f"""WITH {_STAGED}
+SELECT customer_id, full_name, status FROM stg_customers c
+WHERE NOT EXISTS (SELECT 1 FROM stg_contracts k WHERE k.customer_id = c.customer_id)"""
+
+ORPHAN_PAYMENTS = f"""WITH {_STAGED}
+SELECT * FROM stg_payments p
+WHERE NOT EXISTS (SELECT 1 FROM stg_invoices i WHERE i.invoice_id = p.invoice_ref)"""
+
+CONTRACTS_WITH_PRODUCT_VERSION = f"""WITH {_STAGED},
+matched AS (
+  SELECT k.contract_id, p.product_name, p.category, p.monthly_fee_eur AS list_fee_eur, p.data_gb, p.voice_min,
+         p.valid_from AS version_valid_from
+  FROM stg_contracts k JOIN stg_products p ON p.product_code = k.product_code
+   AND p.valid_from <= k.start_date AND (p.valid_to IS NULL OR p.valid_to >= k.start_date)
+  QUALIFY row_number() OVER (PARTITION BY k.contract_id ORDER BY p.valid_from DESC) = 1
+)
+SELECT k.contract_id, k.product_code, k.start_date, m.product_name, m.category, m.list_fee_eur, m.data_gb,
+       m.voice_min, m.version_valid_from
+FROM stg_contracts k LEFT JOIN matched m USING (contract_id)"""
+
+CONTRACT_STATUS_PIVOT = f"""WITH {_STAGED}
+SELECT customer_id, count(*) FILTER (WHERE status = 'active') AS active_contracts,
+       count(*) FILTER (WHERE status = 'suspended') AS suspended_contracts,
+       count(*) FILTER (WHERE status = 'terminated') AS terminated_contracts
+FROM stg_contracts GROUP BY customer_id"""

@@ -365,3 +365,153 @@ SELECT customer_id, count(*) FILTER (WHERE status = 'active') AS active_contract
        count(*) FILTER (WHERE status = 'suspended') AS suspended_contracts,
        count(*) FILTER (WHERE status = 'terminated') AS terminated_contracts
 FROM stg_contracts GROUP BY customer_id"""
+
+# ---------------------------------------------------------- pivots, sets
+
+ORDER_AMOUNTS_BY_STATUS = """
+SELECT customer AS customer_id,
+       CAST(sum(CASE WHEN order_status = 'paid' THEN subtotal ELSE 0 END) AS BIGINT) AS paid_amount,
+       CAST(sum(CASE WHEN order_status = 'refunded' THEN subtotal ELSE 0 END) AS BIGINT) AS refunded_amount,
+       CAST(sum(CASE WHEN order_status = 'cancelled' THEN subtotal ELSE 0 END) AS BIGINT) AS cancelled_amount
+FROM shop_orders GROUP BY customer"""
+
+MONTHLY_INCIDENTS_BY_REGION = f"""WITH {_STAGED}
+SELECT CAST(date_trunc('month', reported_at) AS TIMESTAMP) AS reported_month,
+       count(*) FILTER (WHERE region = 'central') AS central_count,
+       count(*) FILTER (WHERE region = 'north') AS north_count,
+       count(*) FILTER (WHERE region = 'east') AS east_count,
+       count(*) FILTER (WHERE region = 'south') AS south_count,
+       count(*) FILTER (WHERE region = 'west') AS west_count,
+       count(*) FILTER (WHERE region = 'islands') AS islands_count
+FROM stg_incidents GROUP BY 1"""
+
+ORDER_STATUS_PIVOT = """
+SELECT customer AS customer_id,
+       CAST(sum(subtotal) FILTER (WHERE order_status = 'cancelled') AS BIGINT) AS cancelled,
+       CAST(sum(subtotal) FILTER (WHERE order_status = 'completed') AS BIGINT) AS completed,
+       CAST(sum(subtotal) FILTER (WHERE order_status = 'paid') AS BIGINT) AS paid,
+       CAST(sum(subtotal) FILTER (WHERE order_status = 'placed') AS BIGINT) AS placed,
+       CAST(sum(subtotal) FILTER (WHERE order_status = 'refunded') AS BIGINT) AS refunded,
+       CAST(sum(subtotal) FILTER (WHERE order_status = 'returned') AS BIGINT) AS returned,
+       CAST(sum(subtotal) FILTER (WHERE order_status = 'shipped') AS BIGINT) AS shipped
+FROM shop_orders GROUP BY customer"""
+
+ACTIVE_FEE_TOTAL = f"""WITH {_STAGED}
+SELECT customer_id, count(*) AS active_contracts, CAST(sum(monthly_fee_eur) AS DECIMAL(20,2)) AS active_fee_eur
+FROM stg_contracts WHERE status = 'active' GROUP BY customer_id"""
+
+FLAG_DUPLICATE_PAYMENTS = f"""WITH {_STAGED}
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS rn, row_number() OVER w > 1 AS is_duplicate
+FROM stg_payments WINDOW w AS (PARTITION BY invoice_ref ORDER BY paid_on NULLS LAST, payment_id)"""
+
+CUSTOMER_EVENT_TIMELINE = f"""WITH {_STAGED}
+SELECT activation_id, customer_id, msisdn, activated_at, device_info, NULL::VARCHAR AS incident_id,
+       NULL::TIMESTAMP AS reported_at, NULL::TIMESTAMP AS resolved_at, NULL::VARCHAR AS type,
+       NULL::VARCHAR AS region, NULL::VARCHAR AS severity, 'stage_activations' AS source_model
+FROM stg_activations
+UNION ALL
+SELECT NULL, customer_id, NULL, NULL, NULL, incident_id, reported_at, resolved_at, type, region, severity,
+       'stage_incidents'
+FROM stg_incidents"""
+
+_COMPARED = ("customer_id, full_name, email, phone, status, created_at, street, city, zip_code, country_code, "
+             "preferred_language, paperless_billing, marketing_opt_in, contract_start_date, contract_status")
+
+COMPARE_CUSTOMER_MODELS = f"""WITH {_STAGED}, {_CUSTOMERS_ENRICHED},
+floored AS (
+  SELECT c.customer_id, c.full_name, c.email, c.phone, c.status, c.created_at, c.street, c.city,
+         c.zip_code, c.country_code, c.language AS preferred_language,
+         c.use_paperless AS paperless_billing, c.is_marketing_enabled AS marketing_opt_in,
+         k.start_date AS contract_start_date, k.status AS contract_status
+  FROM stg_customers c
+  LEFT JOIN (
+    SELECT * FROM stg_contracts WHERE status = 'active' AND start_date >= DATE '2024-01-01'
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+                               ORDER BY start_date DESC NULLS LAST, contract_id) = 1
+  ) k ON k.customer_id = c.customer_id
+),
+tagged AS (
+  SELECT DISTINCT {_COMPARED}, 1 AS side FROM customers_enriched
+  UNION ALL
+  SELECT DISTINCT {_COMPARED}, 2 AS side FROM floored
+),
+flags AS (
+  SELECT bool_or(side = 1) AS in_a, bool_or(side = 2) AS in_b FROM tagged GROUP BY {_COMPARED}
+)
+SELECT in_a, in_b, count(*) AS n_records FROM flags GROUP BY in_a, in_b"""
+
+# ------------------------------------------------------------ monitoring
+
+
+def _scored(series: str, metric: str, high_only: bool) -> str:
+    flag = ("value > mean" if high_only else "value <> mean")
+    z_flag = ("(value - mean) / sd > 3" if high_only else "abs((value - mean) / sd) > 3")
+    return f"""
+scored AS (
+  SELECT bucket, value, avg(value) OVER w AS mean, stddev_samp(value) OVER w AS sd, count(value) OVER w AS n
+  FROM {series} WINDOW w AS (ORDER BY bucket ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+)
+SELECT '{metric}' AS metric, bucket, value, mean, sd AS stddev,
+       CASE WHEN sd > 0 THEN round((value - mean) / sd, 6) END AS z,
+       CASE WHEN n < 7 THEN false WHEN sd = 0 THEN {flag} ELSE coalesce({z_flag}, false) END AS is_anomaly
+FROM scored"""
+
+
+VOLUME_ANOMALIES_INCIDENTS = f"""WITH
+days AS (
+  SELECT CAST(d AS DATE) AS bucket
+  FROM (SELECT min(CAST(reported_at AS DATE)) AS lo, max(CAST(reported_at AS DATE)) AS hi FROM network_incidents),
+       generate_series(lo, hi, INTERVAL 1 DAY) AS g(d)
+),
+daily AS (SELECT CAST(reported_at AS DATE) AS bucket, count(*) AS n FROM network_incidents GROUP BY 1),
+series AS (SELECT bucket, CAST(coalesce(n, 0) AS DOUBLE) AS value FROM days LEFT JOIN daily USING (bucket)),
+{_scored('series', 'row_count', False)}"""
+
+FRESHNESS_ANOMALIES_INCIDENTS = f"""WITH
+gaps AS (
+  SELECT reported_at,
+         (epoch_us(reported_at) - epoch_us(lag(reported_at) OVER (ORDER BY reported_at))) / 1e6 AS gap
+  FROM network_incidents
+),
+series AS (
+  SELECT CAST(reported_at AS DATE) AS bucket, CAST(max(gap) AS DOUBLE) AS value
+  FROM gaps WHERE gap IS NOT NULL GROUP BY 1
+),
+{_scored('series', 'max_gap_seconds', True)}"""
+
+COLUMN_ANOMALIES_INCIDENTS = f"""WITH
+series AS (
+  SELECT CAST(reported_at AS DATE) AS bucket, CAST(count(*) FILTER (WHERE severity IS NULL) AS DOUBLE) AS value
+  FROM network_incidents GROUP BY 1
+),
+{_scored('series', 'null_count', False)}"""
+
+# ------------------------------------------------- loads and their reruns
+
+INCREMENTAL_UPSERT_INCIDENTS = """
+SELECT * FROM network_incidents
+QUALIFY row_number() OVER (PARTITION BY inc_id ORDER BY resolved_at DESC NULLS LAST) = 1"""
+
+INCREMENTAL_STREAM_INCIDENTS = f"WITH {_STAGED} SELECT * FROM stg_incidents"
+
+STREAM_RESTART_INCIDENTS = INCREMENTAL_STREAM_INCIDENTS
+
+STREAMING_INVOICE_SETTLEMENT = BUILD_INVOICE_SETTLEMENT
+
+DAILY_INCIDENT_COUNTS_STREAM = """
+SELECT CAST(reported_at AS DATE) AS day, region, count(*) AS incidents FROM network_incidents GROUP BY 1, 2"""
+
+LOAD_PRODUCT_SEED = "SELECT * FROM catalog_products"
+
+ROW_COUNT_HISTORY = """
+WITH runs AS (
+  SELECT CAST(d AS TIMESTAMP) AS run_at
+  FROM generate_series(TIMESTAMP '2024-12-25 00:00:00', TIMESTAMP '2025-01-01 00:00:00', INTERVAL 1 DAY) AS g(d)
+),
+counted AS (
+  SELECT run_at, (SELECT count(*) FROM network_incidents WHERE reported_at < run_at) AS row_count FROM runs
+)
+SELECT 'network_incidents' AS model, run_at, row_count,
+       row_count - lag(row_count) OVER (ORDER BY run_at) AS change,
+       run_at = TIMESTAMP '2025-01-01 00:00:00' AS is_latest
+FROM counted QUALIFY run_at > TIMESTAMP '2024-12-25 00:00:00'"""

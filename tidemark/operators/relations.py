@@ -15,7 +15,8 @@ def union_relations(frames: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame
     """UNION ALL aligned by column name; a column a frame lacks is NULL.
 
     Columns keep first-seen order. With ``source_col`` each row is tagged
-    with its frame's name (frames are then ``(name, DataFrame)`` pairs).
+    with its frame's name (frames are then ``(name, DataFrame)`` pairs) in a
+    last column.
     """
     tagged = []
     for item in frames:
@@ -23,7 +24,10 @@ def union_relations(frames: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame
         if source_col is not None:
             df = df.withColumn(source_col, F.lit(name))
         tagged.append(df)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    if source_col is None:
+        return out
+    return out.select(*[c for c in out.columns if c != source_col], source_col)
 
 
 def compare_relations(a: DataFrame, b: DataFrame, exclude: Sequence[str] = (),

@@ -9,7 +9,7 @@ from tidemark.jobs.common import all_staged, output_dir, staged
 from tidemark.operators.checks import failing_rows, run_checks
 from tidemark.plans import entities
 from tidemark.plans.quality import declared_checks, model_frames
-from tidemark.sources.sinks import publish, store_failures, write_table, write_view
+from tidemark.sources.sinks import publish, store_failures_all, write_table, write_tables, write_view
 
 MODEL_TABLES = ("customers_enriched", "invoice_settlement", "customer_activations",
                 "incidents_enriched", "customer_360")
@@ -70,21 +70,24 @@ def build_incidents_enriched(spark: SparkSession, raw_dir: str, location: str |
 
 
 def build_models(spark: SparkSession, raw_dir: str, location: str) -> dict[str, DataFrame]:
-    """Build and store the four entity models and the customer mart under ``location``."""
+    """Build and store the four entity models and the customer mart under ``location``.
+
+    Models that do not depend on each other are written at the same time:
+    first the enriched customers, settlement and activations, then the two
+    models read from the stored enriched customers.
+    """
     s = all_staged(spark, raw_dir)
-    enriched = write_table(entities.customers_enriched(s["customers"], s["contracts"]),
-                           "customers_enriched", location)
-    return {
-        "customers_enriched": enriched,
-        "invoice_settlement": write_table(entities.invoice_settlement(s["invoices"], s["payments"]),
-                                          "invoice_settlement", location),
-        "customer_activations": write_table(
-            entities.customer_activations(s["customers"], s["activations"]),
-            "customer_activations", location),
-        "incidents_enriched": write_table(entities.incidents_enriched(s["incidents"], enriched),
-                                          "incidents_enriched", location),
-        "customer_360": write_table(entities.customer_360(enriched), "customer_360", location),
-    }
+    first = write_tables([
+        (entities.customers_enriched(s["customers"], s["contracts"]), "customers_enriched"),
+        (entities.invoice_settlement(s["invoices"], s["payments"]), "invoice_settlement"),
+        (entities.customer_activations(s["customers"], s["activations"]), "customer_activations"),
+    ], location)
+    enriched = first["customers_enriched"]
+    second = write_tables([
+        (entities.incidents_enriched(s["incidents"], enriched), "incidents_enriched"),
+        (entities.customer_360(enriched), "customer_360"),
+    ], location)
+    return {**first, **second}
 
 
 def _check_run(spark: SparkSession, raw_dir: str, location: str, models: dict[str, DataFrame],
@@ -95,9 +98,8 @@ def _check_run(spark: SparkSession, raw_dir: str, location: str, models: dict[st
     summary = write_table(run_checks(checks, frames, warn_error), "check_results", location)
     failing = {(r["model"], r["check"], r["column"])
                for r in summary.where(F.col("failures") > 0).select("model", "check", "column").collect()}
-    for c in checks:
-        if (c.model, c.kind, c.column) in failing:
-            store_failures(failing_rows(c, frames), c.failures_name, location)
+    store_failures_all([(failing_rows(c, frames), c.failures_name) for c in checks
+                        if (c.model, c.kind, c.column) in failing], location)
     return summary
 
 
@@ -123,6 +125,5 @@ def gated_build(spark: SparkSession, raw_dir: str, location: str | None = None,
     summary = _check_run(spark, raw_dir, staging_dir, models, warn_error)
     blocked = summary.where(F.col("status") == "error").limit(1).count() > 0
     if not blocked:
-        for name in MODEL_TABLES:
-            write_table(models[name], name, out)
+        write_tables([(models[name], name) for name in MODEL_TABLES], out)
     return summary

@@ -6,8 +6,9 @@ the check is about NULLs.
 
 :func:`run_checks` evaluates a whole suite without one scan per check: all
 row-level checks on the same table fuse into one aggregate of ``count_if``
-columns, and only key checks (unique, relationships, combinations) add a
-shuffle of their own.
+columns; the ``unique`` and ``accepted_values`` checks of a table fuse into
+one scan and one shuffle of ``(check, value)`` pairs; only relationships and
+combinations add a shuffle of their own.
 """
 
 from __future__ import annotations
@@ -184,20 +185,51 @@ _SUMMARY = T.StructType([
 ])
 
 
+_VALUE_KINDS = ("unique", "accepted_values")
+
+
+def _value_check_counts(items: list[tuple[int, Check]], df: DataFrame) -> DataFrame:
+    """Failure counts of a table's unique and accepted-values checks in one pass.
+
+    Each row emits a ``(check, value)`` pair per check whose value is
+    relevant (non-NULL; outside the list for accepted values), so one scan
+    and one shuffle serve all of them. The pairs are counted with a map-side
+    partial aggregate, so a value repeated in a third of the rows travels as
+    one row per task. Returns ``(i, failures)`` for checks with failures.
+    """
+    entries = []
+    for i, c in items:
+        col = F.col(c.column)
+        keep = col.isNotNull()
+        if c.kind == "accepted_values":
+            keep = keep & ~col.isin(list(c.params["values"]))
+        entries.append(F.when(keep, F.struct(F.lit(i).alias("i"), col.cast("string").alias("v"))))
+    pairs = df.select(F.explode(F.array_compact(F.array(*entries))).alias("p")).select("p.i", "p.v")
+    accepted = [i for i, c in items if c.kind == "accepted_values"]
+    per_value = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    failing = per_value.where((F.col("n") > 1) | F.col("i").isin(accepted)) if accepted else \
+        per_value.where(F.col("n") > 1)
+    return failing.groupBy("i").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+
+
 def check_failures(checks: Sequence[Check], models: dict[str, DataFrame]) -> DataFrame:
     """One row per check with its failure count.
 
     Row checks of the same model are fused into a single aggregate and then
-    unpivoted; key checks each contribute a one-row count.
+    unpivoted; unique and accepted-values checks of a model share one
+    aggregate of value pairs; other key checks each contribute a one-row count.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[tuple[int, Check, Column]]] = {}
+    values_by_model: dict[str, list[tuple[int, Check]]] = {}
     for i, c in enumerate(checks):
         cond = _row_condition(c)
-        if cond is None:
-            parts.append(_count_key_check(c, models))
-        else:
+        if cond is not None:
             by_model.setdefault(c.model, []).append((i, c, cond))
+        elif c.kind in _VALUE_KINDS:
+            values_by_model.setdefault(c.model, []).append((i, c))
+        else:
+            parts.append(_count_key_check(c, models))
     for model, items in by_model.items():
         agg = models[model].agg(*[F.count_if(cond).cast("bigint").alias(f"c{i}") for i, _c, cond in items])
         stacked = agg.select(F.explode(F.array(*[
@@ -205,6 +237,15 @@ def check_failures(checks: Sequence[Check], models: dict[str, DataFrame]) -> Dat
                      F.lit(c.column).alias("column"), F.col(f"c{i}").alias("failures"))
             for i, c, _cond in items])).alias("r")).select("r.*")
         parts.append(stacked)
+    if values_by_model:
+        spark = models[next(iter(models))].sparkSession
+        listed = spark.createDataFrame(
+            [(i, c.model, c.kind, c.column) for items in values_by_model.values() for i, c in items],
+            "i int, model string, check string, column string")
+        counts = reduce(lambda a, b: a.unionByName(b),
+                        [_value_check_counts(items, models[m]) for m, items in values_by_model.items()])
+        parts.append(listed.join(F.broadcast(counts), "i", "left").select(
+            "model", "check", "column", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
     if not parts:
         return models[next(iter(models))].sparkSession.createDataFrame([], _SUMMARY)
     return reduce(lambda a, b: a.unionByName(b), parts)

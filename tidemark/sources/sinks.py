@@ -9,6 +9,7 @@ stored files instead of recomputing the lineage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,11 +52,33 @@ def write_table(df: DataFrame, name: str, location: str, partition_by: Sequence[
     return stored
 
 
+def write_tables(items: Sequence[tuple[DataFrame, str]], location: str,
+                 max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables at the same time; returns each as read back.
+
+    Each write is its own Spark job; submitting them from several threads
+    lets the scheduler run their stages side by side instead of one table
+    after another, which keeps the cluster busy while a small table's last
+    tasks finish.
+    """
+    if len(items) <= 1 or max_parallel <= 1:
+        return {name: write_table(df, name, location) for df, name in items}
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(write_table, df, name, location) for df, name in items}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def store_failures(violations: DataFrame, name: str, location: str) -> DataFrame:
     """Save a check's offending rows as table ``name``."""
     return write_table(violations, name, location, schema="test_failures")
 
 
+def store_failures_all(items: Sequence[tuple[DataFrame, str]], location: str,
+                       max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Store several checks' offending rows at once (see :func:`write_tables`)."""
+    return write_tables(items, f"{location.rstrip('/')}/test_failures", max_parallel)
+
+
 def generate_schema_name(default_schema: str, target: str, custom_schema: str | None = None,
                          is_seed: bool = False) -> str:
     """Schema a model is written to; the first matching rule wins.

@@ -129,23 +129,48 @@ def incremental_append(df: DataFrame, name: str, location: str, cursor: str,
     return spark.read.parquet(path)
 
 
+def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
+    """Bucket ``0..buckets-1`` of a row's key (xxhash64); the same key always lands in one bucket."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequence[str],
-                       order_by: str, full_refresh: bool = False) -> DataFrame:
+                       order_by: str, full_refresh: bool = False, buckets: int = 64) -> DataFrame:
     """Merge ``df`` into the target: per key the row with the greatest ``order_by`` wins.
 
     A NULL ``order_by`` loses to any value; on a tie the incoming row wins.
-    The merged result is checkpointed to the session's checkpoint folder
-    before it replaces the target, so the target is never overwritten while
-    it is being read. One writer at a time.
+    The target is laid out in folders by a hash bucket of the key, so a
+    merge reads and rewrites only the buckets the incoming rows touch
+    (dynamic partition overwrite); every other bucket stays as it is. Only
+    the list of touched buckets (at most ``buckets`` numbers) reaches the
+    Spark driver. The merged buckets are checkpointed to the session's
+    checkpoint folder before they replace the target, so no file is
+    overwritten while it is being read. One writer at a time.
+
+    Size ``buckets`` so one bucket of the target fits a task (a few hundred
+    MB): each bucket folder is written by one task. The pick of the latest
+    row runs before the bucket shuffle, with a partial per-task limit, so a
+    key repeated in a large share of the incoming rows is reduced first.
     """
     spark = df.sparkSession
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
     path = table_path(location, name)
+    cols = df.columns
+    incoming = df.withColumn("__bucket", key_bucket(key_cols, buckets)).withColumn("__incoming", F.lit(1))
     current = None if full_refresh else _read_if_exists(spark, path)
-    incoming = df.withColumn("__incoming", F.lit(1))
     if current is not None:
-        incoming = current.select(*df.columns).withColumn("__incoming", F.lit(0)).unionByName(incoming)
-    merged = latest_per_key(incoming, keys, [order_by, "__incoming"]).drop("__incoming")
+        touched = [r[0] for r in incoming.select("__bucket").distinct().collect()]
+        if not touched:
+            return current.select(*cols)
+        stored = (current.where(F.col("__bucket").isin(touched))
+                  .select(*cols, "__bucket").withColumn("__incoming", F.lit(0)))
+        incoming = stored.unionByName(incoming)
+    merged = latest_per_key(incoming, key_cols + ["__bucket"], [order_by, "__incoming"]).drop("__incoming")
+    writer = merged.repartition("__bucket")
     if current is not None:
-        merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        writer = writer.checkpoint(eager=True)
+        (writer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("__bucket").parquet(path))
+    else:
+        writer.write.mode("overwrite").partitionBy("__bucket").parquet(path)
+    return spark.read.parquet(path).select(*cols)

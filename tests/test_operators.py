@@ -262,3 +262,34 @@ def test_staging_keeps_every_row(spark, data_dir):
     assert staging.stage_incidents(raw).count() == raw.count()
     assert analyses.current_incidents(spark, raw_dir).select("incident_id").distinct().count() == \
         raw.select("inc_id").distinct().count()
+
+
+def test_stream_settlement_late_earlier_payment_wins(spark, tmp_path):
+    from tidemark.plans.entities import invoice_settlement
+    from tidemark.streaming.incremental import file_stream, streaming_invoice_settlement
+
+    pay_schema = "payment_id string, invoice_ref string, paid_on date, amount decimal(10,2), method string"
+    invoices = spark.createDataFrame(
+        [("I1", "C1", dt.date(2024, 1, 1), dt.date(2024, 2, 1), 10, "open"),
+         ("I2", "C2", dt.date(2024, 1, 1), dt.date(2024, 2, 1), 20, "open"),
+         ("I3", None, None, None, None, None)],
+        "invoice_id string, customer_id string, invoice_date date, due_date date, amount_eur int, status string"
+    ).withColumn("amount_eur", F.col("amount_eur").cast("decimal(10,2)"))
+    deliveries = [
+        [("P1", "I1", dt.date(2024, 1, 20), 10, "card"), ("P9", "I2", None, 5, "cash")],
+        [("P2", "I2", dt.date(2024, 1, 25), 20, "card")],
+        [("P3", "I1", dt.date(2024, 1, 5), 10, "bank"), ("P4", "nope", dt.date(2024, 1, 1), 1, "x")],
+    ]
+    feed = str(tmp_path / "feed")
+    for rows in deliveries:
+        (spark.createDataFrame([(a, b, c, d, e) for a, b, c, d, e in rows],
+                               "payment_id string, invoice_ref string, paid_on date, amount int, method string")
+         .withColumn("amount", F.col("amount").cast("decimal(10,2)"))
+         .coalesce(1).write.mode("append").parquet(feed))
+    stream = file_stream(spark, feed, spark.createDataFrame([], pay_schema).schema, max_files_per_trigger=1)
+    got = streaming_invoice_settlement(spark, invoices, stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    every = spark.read.parquet(feed)
+    want = invoice_settlement(invoices, every)
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
+    assert {r["invoice_id"]: r["payment_id"] for r in got.collect()} == {"I1": "P3", "I2": "P2", "I3": None}

@@ -134,27 +134,14 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequence[str],
-                       order_by: str, full_refresh: bool = False, buckets: int = 64) -> DataFrame:
-    """Merge ``df`` into the target: per key the row with the greatest ``order_by`` wins.
-
-    A NULL ``order_by`` loses to any value; on a tie the incoming row wins.
-    The target is laid out in folders by a hash bucket of the key, so a
-    merge reads and rewrites only the buckets the incoming rows touch
-    (dynamic partition overwrite); every other bucket stays as it is. Only
-    the list of touched buckets (at most ``buckets`` numbers) reaches the
-    Spark driver. The merged buckets are checkpointed to the session's
-    checkpoint folder before they replace the target, so no file is
-    overwritten while it is being read. One writer at a time.
+def _merge_buckets(df: DataFrame, path: str, key_cols: list[str], order: list[str],
+                   full_refresh: bool, buckets: int) -> DataFrame:
+    """Merge ``df`` into the bucketed table at ``path``; per key the greatest ``order`` wins.
 
-    Size ``buckets`` so one bucket of the target fits a task (a few hundred
-    MB): each bucket folder is written by one task. The pick of the latest
-    row runs before the bucket shuffle, with a partial per-task limit, so a
-    key repeated in a large share of the incoming rows is reduced first.
+    The incoming row wins a tie. Only buckets the incoming rows touch are
+    read and rewritten (dynamic partition overwrite).
     """
     spark = df.sparkSession
-    key_cols = [keys] if isinstance(keys, str) else list(keys)
-    path = table_path(location, name)
     cols = df.columns
     incoming = df.withColumn("__bucket", key_bucket(key_cols, buckets)).withColumn("__incoming", F.lit(1))
     current = None if full_refresh else _read_if_exists(spark, path)
@@ -165,7 +152,7 @@ def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequ
         stored = (current.where(F.col("__bucket").isin(touched))
                   .select(*cols, "__bucket").withColumn("__incoming", F.lit(0)))
         incoming = stored.unionByName(incoming)
-    merged = latest_per_key(incoming, key_cols + ["__bucket"], [order_by, "__incoming"]).drop("__incoming")
+    merged = latest_per_key(incoming, key_cols + ["__bucket"], [*order, "__incoming"]).drop("__incoming")
     writer = merged.repartition("__bucket")
     if current is not None:
         writer = writer.checkpoint(eager=True)
@@ -174,3 +161,35 @@ def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequ
     else:
         writer.write.mode("overwrite").partitionBy("__bucket").parquet(path)
     return spark.read.parquet(path).select(*cols)
+
+
+def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequence[str],
+                       order_by: str, full_refresh: bool = False, buckets: int = 64) -> DataFrame:
+    """Merge ``df`` into the target: per key the row with the greatest ``order_by`` wins.
+
+    A NULL ``order_by`` loses to any value; on a tie the incoming row wins.
+    The target is laid out in folders by a hash bucket of the key, so a
+    merge reads and rewrites only the buckets the incoming rows touch
+    (dynamic partition overwrite); every other bucket stays as it is. Only
+    the list of touched buckets (at most ``buckets`` numbers) reaches the
+    Spark driver. The merged buckets are checkpointed to the session's
+    checkpoint folder before they replace the target, so no file is
+    overwritten while it is being read. One writer at a time.
+
+    Size ``buckets`` so one bucket of the target fits a task (a few hundred
+    MB): each bucket folder is written by one task. The pick of the latest
+    row runs before the bucket shuffle, with a partial per-task limit, so a
+    key repeated in a large share of the incoming rows is reduced first.
+    """
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
+    return _merge_buckets(df, table_path(location, name), key_cols, [order_by], full_refresh, buckets)
+
+
+def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], buckets: int = 64) -> DataFrame:
+    """Replace the stored rows of the keys in ``df`` with ``df``'s rows; add new keys.
+
+    ``df`` must hold one row per key. Like :func:`incremental_upsert`, only
+    the key buckets present in ``df`` are rewritten.
+    """
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
+    return _merge_buckets(df, path, key_cols, [], False, buckets)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.dedup import latest_per_key
 from tidemark.plans.entities import invoice_settlement
+from tidemark.sources.sinks import replace_rows
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -45,19 +45,6 @@ def incremental_stream(source: DataFrame, transform: Callable[[DataFrame], DataF
     return spark.read.schema(out_schema).parquet(target_dir)
 
 
-def _replace_by_key(spark: SparkSession, changed: DataFrame, path: str, keys: list[str],
-                    exists: bool) -> None:
-    """Merge rows whose key changed into the Parquet table at ``path`` (changed rows win)."""
-    if exists:
-        stored = spark.read.parquet(path).withColumn("__new", F.lit(0))
-        merged = latest_per_key(stored.unionByName(changed.withColumn("__new", F.lit(1))),
-                                keys, "__new").drop("__new")
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = changed
-    merged.write.mode("overwrite").parquet(path)
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
@@ -81,18 +68,21 @@ def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payme
     """Keep invoice settlement current while payments arrive as a stream.
 
     A stateful aggregate emits, per micro-batch, only invoices whose earliest
-    payment changed; they replace their rows in the earliest-payment table,
-    and the settlement table is rebuilt from it. An earlier payment that
-    arrives late replaces the one shown. The final table equals the batch
-    settlement whatever order the payments arrive in.
+    payment changed. The first micro-batch writes the whole settlement;
+    later ones rebuild the rows of the changed invoices only (a semi-join
+    against the batch) and replace them in the key buckets they fall in. An
+    earlier payment that arrives late replaces the one shown. The final
+    table equals the batch settlement whatever order the payments arrive in.
     """
-    earliest_path = f"{target_dir.rstrip('/')}/earliest_payments"
     settlement_path = f"{target_dir.rstrip('/')}/invoice_settlement"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _replace_by_key(spark, batch, earliest_path, ["invoice_ref"], _path_exists(spark, earliest_path))
-        earliest = spark.read.parquet(earliest_path)
-        invoice_settlement(invoices, earliest).write.mode("overwrite").parquet(settlement_path)
+        if not _path_exists(spark, settlement_path):
+            replace_rows(invoice_settlement(invoices, batch), settlement_path, "invoice_id")
+            return
+        changed = invoices.join(batch.select(F.col("invoice_ref").alias("invoice_id")).distinct(),
+                                "invoice_id", "left_semi")
+        replace_rows(invoice_settlement(changed, batch), settlement_path, "invoice_id")
 
     query = (earliest_payment_stream(payments_stream).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(apply)
@@ -103,8 +93,8 @@ def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payme
     if not _path_exists(spark, settlement_path):
         empty = payments_stream.sparkSession.createDataFrame(
             [], "payment_id string, invoice_ref string, paid_on date, amount decimal(10,2), method string")
-        invoice_settlement(invoices, empty).write.mode("overwrite").parquet(settlement_path)
-    return spark.read.parquet(settlement_path)
+        replace_rows(invoice_settlement(invoices, empty), settlement_path, "invoice_id")
+    return spark.read.parquet(settlement_path).drop("__bucket")
 
 
 def daily_counts_stream(spark: SparkSession, events_stream: DataFrame, time_col: str, group_col: str,
@@ -112,18 +102,18 @@ def daily_counts_stream(spark: SparkSession, events_stream: DataFrame, time_col:
     """Maintain per-day, per-group row counts from a stream in a table kept current.
 
     The stream aggregate emits changed (day, group) totals per micro-batch;
-    they replace their rows in the counts table. Late rows still count: no
-    watermark drops them, and state is one row per day and group.
+    they replace their rows in the counts table, bucket by bucket. Late rows
+    still count: no watermark drops them, and state is one row per day and group.
     """
     counts = (events_stream.groupBy(F.col(time_col).cast("date").alias("day"), F.col(group_col))
               .agg(F.count(F.lit(1)).alias(count_col)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _replace_by_key(spark, batch, target_dir, ["day", group_col], _path_exists(spark, target_dir))
+        replace_rows(batch, target_dir, ["day", group_col], buckets=16)
 
     query = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(apply).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(target_dir)
+    return spark.read.parquet(target_dir).drop("__bucket")

@@ -134,37 +134,75 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+BUCKET_BYTES = 256 * 1024 * 1024
+
+
+def _bucket_count(df: DataFrame, bucket_bytes: int = BUCKET_BYTES, most: int = 8192) -> int:
+    """Buckets for a new table: about one per ``bucket_bytes`` of the optimizer's size estimate.
+
+    An unknown size (the planner's default estimate) gives one bucket; pass
+    ``buckets`` explicitly for a target known to be large.
+    """
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1
+    unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)).rstrip("bB") or 0)
+    if size >= unknown:
+        return 1
+    return max(1, min(most, -(-size // bucket_bytes)))
+
+
 def _merge_buckets(df: DataFrame, path: str, key_cols: list[str], order: list[str],
-                   full_refresh: bool, buckets: int) -> DataFrame:
+                   full_refresh: bool, buckets: int | None) -> DataFrame:
     """Merge ``df`` into the bucketed table at ``path``; per key the greatest ``order`` wins.
 
     The incoming row wins a tie. Only buckets the incoming rows touch are
-    read and rewritten (dynamic partition overwrite).
+    read and rewritten (dynamic partition overwrite). The bucket count is
+    fixed when the table is created (given, or from the size estimate) and
+    kept in the partition column's name, ``__bucket<n>``; a table of one
+    bucket is stored unpartitioned and rewritten whole.
     """
     spark = df.sparkSession
     cols = df.columns
-    incoming = df.withColumn("__bucket", key_bucket(key_cols, buckets)).withColumn("__incoming", F.lit(1))
     current = None if full_refresh else _read_if_exists(spark, path)
     if current is not None:
-        touched = [r[0] for r in incoming.select("__bucket").distinct().collect()]
+        stored_col = next((c for c in current.columns if c.startswith("__bucket")), None)
+        n = int(stored_col[len("__bucket"):]) if stored_col else 1
+    else:
+        n = buckets or _bucket_count(df)
+    if n == 1:
+        incoming = df.withColumn("__incoming", F.lit(1))
+        if current is not None:
+            incoming = current.select(*cols).withColumn("__incoming", F.lit(0)).unionByName(incoming)
+        merged = latest_per_key(incoming, key_cols, [*order, "__incoming"]).drop("__incoming")
+        if current is not None:
+            merged = merged.checkpoint(eager=True)
+        merged.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    bcol = f"__bucket{n}"
+    incoming = df.withColumn(bcol, key_bucket(key_cols, n)).withColumn("__incoming", F.lit(1))
+    if current is not None:
+        touched = [r[0] for r in incoming.select(bcol).distinct().collect()]
         if not touched:
             return current.select(*cols)
-        stored = (current.where(F.col("__bucket").isin(touched))
-                  .select(*cols, "__bucket").withColumn("__incoming", F.lit(0)))
+        stored = (current.where(F.col(bcol).isin(touched))
+                  .select(*cols, bcol).withColumn("__incoming", F.lit(0)))
         incoming = stored.unionByName(incoming)
-    merged = latest_per_key(incoming, key_cols + ["__bucket"], [*order, "__incoming"]).drop("__incoming")
-    writer = merged.repartition("__bucket")
+    merged = latest_per_key(incoming, key_cols + [bcol], [*order, "__incoming"]).drop("__incoming")
+    # One task per bucket once there are enough buckets to keep every core busy.
+    writer = merged.repartition(bcol) if n >= spark.sparkContext.defaultParallelism else merged
     if current is not None:
         writer = writer.checkpoint(eager=True)
         (writer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("__bucket").parquet(path))
+         .partitionBy(bcol).parquet(path))
     else:
-        writer.write.mode("overwrite").partitionBy("__bucket").parquet(path)
+        writer.write.mode("overwrite").partitionBy(bcol).parquet(path)
     return spark.read.parquet(path).select(*cols)
 
 
 def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequence[str],
-                       order_by: str, full_refresh: bool = False, buckets: int = 64) -> DataFrame:
+                       order_by: str, full_refresh: bool = False, buckets: int | None = None) -> DataFrame:
     """Merge ``df`` into the target: per key the row with the greatest ``order_by`` wins.
 
     A NULL ``order_by`` loses to any value; on a tie the incoming row wins.
@@ -176,8 +214,9 @@ def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequ
     checkpoint folder before they replace the target, so no file is
     overwritten while it is being read. One writer at a time.
 
-    Size ``buckets`` so one bucket of the target fits a task (a few hundred
-    MB): each bucket folder is written by one task. The pick of the latest
+    ``buckets`` is fixed when the target is created; by default about one
+    bucket per 256 MB of the first delivery's size estimate, so one bucket
+    fits a task. Each bucket folder is written by one task. The pick of the latest
     row runs before the bucket shuffle, with a partial per-task limit, so a
     key repeated in a large share of the incoming rows is reduced first.
     """
@@ -185,7 +224,7 @@ def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequ
     return _merge_buckets(df, table_path(location, name), key_cols, [order_by], full_refresh, buckets)
 
 
-def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], buckets: int = 64) -> DataFrame:
+def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], buckets: int | None = None) -> DataFrame:
     """Replace the stored rows of the keys in ``df`` with ``df``'s rows; add new keys.
 
     ``df`` must hold one row per key. Like :func:`incremental_upsert`, only

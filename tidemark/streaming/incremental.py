@@ -94,7 +94,8 @@ def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payme
         empty = payments_stream.sparkSession.createDataFrame(
             [], "payment_id string, invoice_ref string, paid_on date, amount decimal(10,2), method string")
         replace_rows(invoice_settlement(invoices, empty), settlement_path, "invoice_id")
-    return spark.read.parquet(settlement_path).drop("__bucket")
+    stored = spark.read.parquet(settlement_path)
+    return stored.select(*[c for c in stored.columns if not c.startswith("__bucket")])
 
 
 def daily_counts_stream(spark: SparkSession, events_stream: DataFrame, time_col: str, group_col: str,
@@ -109,11 +110,12 @@ def daily_counts_stream(spark: SparkSession, events_stream: DataFrame, time_col:
               .agg(F.count(F.lit(1)).alias(count_col)))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch, target_dir, ["day", group_col], buckets=16)
+        replace_rows(batch, target_dir, ["day", group_col])
 
     query = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(apply).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(target_dir).drop("__bucket")
+    stored = spark.read.parquet(target_dir)
+    return stored.select(*[c for c in stored.columns if not c.startswith("__bucket")])

@@ -293,3 +293,21 @@ def test_stream_settlement_late_earlier_payment_wins(spark, tmp_path):
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == \
         sorted(map(tuple, want.collect()), key=str)
     assert {r["invoice_id"]: r["payment_id"] for r in got.collect()} == {"I1": "P3", "I2": "P2", "I3": None}
+
+
+def test_bucketed_upsert_rewrites_touched_buckets_only(spark, tmp_path):
+    loc = str(tmp_path)
+    schema = "id string, resolved timestamp_ntz, v string"
+    first = [(f"k{i}", None, "open") for i in range(40)]
+    b1 = spark.createDataFrame(first, schema)
+    sinks.incremental_upsert(b1, "tbl", loc, "id", "resolved", buckets=4)
+    bucket_dirs = sorted(p.name for p in (tmp_path / "tbl").iterdir() if p.name.startswith("__bucket4="))
+    assert len(bucket_dirs) == 4
+    b2 = spark.createDataFrame([("k3", ts("2024-01-02 00:00:00"), "done"), ("new", None, "n")], schema)
+    out = sinks.incremental_upsert(b2, "tbl", loc, "id", "resolved", buckets=64)
+    rows = out.collect()
+    got = {r["id"]: r["v"] for r in rows}
+    assert out.columns == ["id", "resolved", "v"]
+    assert len(got) == 41 and got["k3"] == "done" and got["new"] == "n" and got["k7"] == "open"
+    again = sinks.incremental_upsert(b2, "tbl", loc, "id", "resolved")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)

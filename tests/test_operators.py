@@ -311,3 +311,15 @@ def test_bucketed_upsert_rewrites_touched_buckets_only(spark, tmp_path):
     assert len(got) == 41 and got["k3"] == "done" and got["new"] == "n" and got["k7"] == "open"
     again = sinks.incremental_upsert(b2, "tbl", loc, "id", "resolved")
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_write_records_row_count_in_run_log(spark, tmp_path):
+    log = str(tmp_path / "runs")
+    df = spark.range(25).toDF("id")
+    sinks.write_table(df, "numbers", str(tmp_path), run_log=log)
+    sinks.write_table(df.where("id < 10"), "numbers", str(tmp_path), run_log=log)
+    runs = spark.read.parquet(log)
+    hist = monitoring.row_count_history(runs, dt.datetime.now() + dt.timedelta(minutes=1), days_back=1)
+    rows = sorted(hist.collect(), key=lambda r: r["run_at"])
+    assert [r["row_count"] for r in rows] == [25, 10]
+    assert rows[-1]["change"] == -15 and rows[-1]["is_latest"] and not rows[0]["is_latest"]

@@ -69,9 +69,13 @@ def build_incidents_enriched(spark: SparkSession, raw_dir: str, location: str |
     return write_table(entities.incidents_enriched(incidents, enriched), "incidents_enriched", out)
 
 
-def build_models(spark: SparkSession, raw_dir: str, location: str) -> dict[str, DataFrame]:
+def build_models(spark: SparkSession, raw_dir: str, location: str,
+                 run_log: str | None = None) -> dict[str, DataFrame]:
     """Build and store the four entity models and the customer mart under ``location``.
 
+    With ``run_log``, each model's row count is appended to that folder as it
+    is written, for the row-count history.
+
     Models that do not depend on each other are written at the same time:
     first the enriched customers, settlement and activations, then the two
     models read from the stored enriched customers.
@@ -81,12 +85,12 @@ def build_models(spark: SparkSession, raw_dir: str, location: str) -> dict[str,
         (entities.customers_enriched(s["customers"], s["contracts"]), "customers_enriched"),
         (entities.invoice_settlement(s["invoices"], s["payments"]), "invoice_settlement"),
         (entities.customer_activations(s["customers"], s["activations"]), "customer_activations"),
-    ], location)
+    ], location, run_log=run_log)
     enriched = first["customers_enriched"]
     second = write_tables([
         (entities.incidents_enriched(s["incidents"], enriched), "incidents_enriched"),
         (entities.customer_360(enriched), "customer_360"),
-    ], location)
+    ], location, run_log=run_log)
     return {**first, **second}
 
 

@@ -8,10 +8,11 @@ stored files instead of recomputing the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
@@ -36,24 +37,37 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = (),
-                schema: str | None = None) -> DataFrame:
+                schema: str | None = None, run_log: str | None = None) -> DataFrame:
     """Store the whole result; a rerun replaces it with the same table.
 
     ``partition_by`` lays the folder out by those columns so later filters
-    on them prune whole directories.
+    on them prune whole directories. With ``run_log`` (a folder), the row
+    count of this write is appended there as ``model, run_at, row_count``;
+    it is counted with ``observe`` while the rows are written, so no second
+    scan is needed. :func:`tidemark.plans.monitoring.row_count_history`
+    reads that log.
     """
     path = table_path(location, name, schema)
-    w = df.write.mode("overwrite").format("parquet")
+    obs = Observation(f"rows_{name}") if run_log else None
+    out = df.observe(obs, F.count(F.lit(1)).alias("row_count")) if obs else df
+    w = out.write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
-    stored = df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    if obs is not None:
+        count = obs.get["row_count"]
+        spark.createDataFrame(
+            [(name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), count)],
+            "model string, run_at timestamp_ntz, row_count bigint",
+        ).write.mode("append").parquet(run_log)
+    stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
     return stored
 
 
 def write_tables(items: Sequence[tuple[DataFrame, str]], location: str,
-                 max_parallel: int = 4) -> dict[str, DataFrame]:
+                 max_parallel: int = 4, run_log: str | None = None) -> dict[str, DataFrame]:
     """Write independent tables at the same time; returns each as read back.
 
     Each write is its own Spark job; submitting them from several threads
@@ -62,9 +76,10 @@ def write_tables(items: Sequence[tuple[DataFrame, str]], location: str,
     tasks finish.
     """
     if len(items) <= 1 or max_parallel <= 1:
-        return {name: write_table(df, name, location) for df, name in items}
+        return {name: write_table(df, name, location, run_log=run_log) for df, name in items}
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-        futures = {name: pool.submit(write_table, df, name, location) for df, name in items}
+        futures = {name: pool.submit(write_table, df, name, location, run_log=run_log)
+                   for df, name in items}
         return {name: f.result() for name, f in futures.items()}
 
 

@@ -398,3 +398,8 @@ def compare_customer_models(spark: SparkSession, raw_dir: str) -> DataFrame:
     a = entities.customers_enriched(customers, contracts)
     b = entities.customers_enriched(customers, contracts, min_start_date=CONTRACT_FLOOR)
     return relations.compare_relations(a, b, exclude=("contract_id", "product_code", "monthly_fee_eur"))
+
+
+def invoice_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open invoice amounts per customer by days overdue at the year end, for collections."""
+    return marts.invoice_aging(_settlement(spark, raw_dir), "2025-01-01")

@@ -515,3 +515,18 @@ SELECT 'network_incidents' AS model, run_at, row_count,
        row_count - lag(row_count) OVER (ORDER BY run_at) AS change,
        run_at = TIMESTAMP '2025-01-01 00:00:00' AS is_latest
 FROM counted QUALIFY run_at > TIMESTAMP '2024-12-25 00:00:00'"""
+
+INVOICE_AGING = f"""WITH {_STAGED}, {_SETTLEMENT},
+open_rows AS (
+  SELECT customer_id, amount_eur, date_diff('day', due_date, DATE '2025-01-01') AS overdue
+  FROM invoice_settlement
+  WHERE NOT is_paid AND status IS DISTINCT FROM 'credited' AND due_date IS NOT NULL AND customer_id IS NOT NULL
+)
+SELECT customer_id, count(*) AS open_invoices, CAST(coalesce(sum(amount_eur), 0) AS DECIMAL(20,2)) AS open_amount_eur,
+       CAST(max(overdue) AS INTEGER) AS max_days_overdue,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE overdue <= 0), 0) AS DECIMAL(20,2)) AS not_due_eur,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE overdue BETWEEN 1 AND 30), 0) AS DECIMAL(20,2)) AS overdue_1_30_eur,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE overdue BETWEEN 31 AND 60), 0) AS DECIMAL(20,2)) AS overdue_31_60_eur,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE overdue BETWEEN 61 AND 90), 0) AS DECIMAL(20,2)) AS overdue_61_90_eur,
+       CAST(coalesce(sum(amount_eur) FILTER (WHERE overdue >= 91), 0) AS DECIMAL(20,2)) AS overdue_90_plus_eur
+FROM open_rows GROUP BY customer_id"""

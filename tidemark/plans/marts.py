@@ -189,3 +189,39 @@ def contracts_with_product_version(contracts: DataFrame, products: DataFrame) ->
     facts = contracts.select("contract_id", "product_code", "start_date")
     return join_valid_version(facts, products, "product_code", "start_date", cols,
                               fact_key="contract_id")
+
+
+# Aging buckets of open invoices: (column, lowest days overdue, highest days overdue or None).
+AGING_BUCKETS = (
+    ("not_due_eur", None, 0),
+    ("overdue_1_30_eur", 1, 30),
+    ("overdue_31_60_eur", 31, 60),
+    ("overdue_61_90_eur", 61, 90),
+    ("overdue_90_plus_eur", 91, None),
+)
+
+
+def invoice_aging(settlement: DataFrame, as_of: ASOF) -> DataFrame:
+    """Open invoice amounts per customer by days overdue at ``as_of``.
+
+    Open means unpaid and not credited (a NULL status counts as open) with a
+    due date. Each bucket column sums ``amount_eur`` of the customer's open
+    invoices whose days overdue fall in it, 0 when none; NULL amounts count
+    as invoices but add nothing. One conditional aggregate, partially
+    combined in every task before the shuffle on ``customer_id``.
+    """
+    overdue = F.datediff(_date(as_of), F.col("due_date"))
+    is_open = (~F.col("is_paid")) & ~F.coalesce(F.col("status") == F.lit("credited"), F.lit(False))
+    open_rows = settlement.where(is_open & F.col("due_date").isNotNull() & F.col("customer_id").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("open_invoices"),
+            F.coalesce(F.sum("amount_eur"), F.lit(0)).cast("decimal(20,2)").alias("open_amount_eur"),
+            F.max(overdue).cast("int").alias("max_days_overdue")]
+    for name, lo, hi in AGING_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (overdue >= lo)
+        if hi is not None:
+            cond = cond & (overdue <= hi)
+        aggs.append(F.coalesce(F.sum(F.when(cond, F.col("amount_eur"))), F.lit(0))
+                    .cast("decimal(20,2)").alias(name))
+    return open_rows.groupBy("customer_id").agg(*aggs)

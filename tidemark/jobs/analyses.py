@@ -403,3 +403,8 @@ def compare_customer_models(spark: SparkSession, raw_dir: str) -> DataFrame:
 def invoice_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Open invoice amounts per customer by days overdue at the year end, for collections."""
     return marts.invoice_aging(_settlement(spark, raw_dir), "2025-01-01")
+
+
+def monthly_recurring_fee(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recurring monthly contract fees per product category, month by month."""
+    return marts.monthly_recurring_fee(staged(spark, raw_dir, "contracts"), staged(spark, raw_dir, "products"))

@@ -530,3 +530,34 @@ SELECT customer_id, count(*) AS open_invoices, CAST(coalesce(sum(amount_eur), 0)
        CAST(coalesce(sum(amount_eur) FILTER (WHERE overdue BETWEEN 61 AND 90), 0) AS DECIMAL(20,2)) AS overdue_61_90_eur,
        CAST(coalesce(sum(amount_eur) FILTER (WHERE overdue >= 91), 0) AS DECIMAL(20,2)) AS overdue_90_plus_eur
 FROM open_rows GROUP BY customer_id"""
+
+MONTHLY_RECURRING_FEE = f"""WITH {_STAGED},
+dated AS (
+  SELECT k.contract_id, k.start_date, k.end_date, k.monthly_fee_eur,
+         (SELECT p.category FROM stg_products p
+          WHERE p.product_code = k.product_code AND p.valid_from <= k.start_date
+            AND (p.valid_to IS NULL OR p.valid_to >= k.start_date)
+          ORDER BY p.valid_from DESC LIMIT 1) AS category
+  FROM stg_contracts k WHERE k.start_date IS NOT NULL AND k.monthly_fee_eur IS NOT NULL
+   AND (k.end_date IS NULL OR date_trunc('month', k.end_date) >= date_trunc('month', k.start_date))
+),
+change_months AS (
+  SELECT category, CAST(date_trunc('month', start_date) AS DATE) AS fee_month FROM dated
+  UNION
+  SELECT category, CAST(date_trunc('month', end_date) + INTERVAL 1 MONTH AS DATE) FROM dated
+  WHERE end_date IS NOT NULL
+),
+changes AS (
+  SELECT category, fee_month, sum(delta) AS change_eur FROM (
+    SELECT category, CAST(date_trunc('month', start_date) AS DATE) AS fee_month, monthly_fee_eur AS delta FROM dated
+    UNION ALL
+    SELECT category, CAST(date_trunc('month', end_date) + INTERVAL 1 MONTH AS DATE), -monthly_fee_eur FROM dated
+    WHERE end_date IS NOT NULL) GROUP BY 1, 2
+)
+SELECT m.category, m.fee_month, CAST(c.change_eur AS DECIMAL(20,2)) AS change_eur,
+       CAST((SELECT coalesce(sum(d.monthly_fee_eur), 0) FROM dated d
+             WHERE d.category IS NOT DISTINCT FROM m.category
+               AND date_trunc('month', d.start_date) <= m.fee_month
+               AND (d.end_date IS NULL OR date_trunc('month', d.end_date) + INTERVAL 1 MONTH > m.fee_month))
+            AS DECIMAL(20,2)) AS recurring_fee_eur
+FROM change_months m JOIN changes c ON c.category IS NOT DISTINCT FROM m.category AND c.fee_month = m.fee_month"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import minutes_between, period_start
@@ -225,3 +225,39 @@ def invoice_aging(settlement: DataFrame, as_of: ASOF) -> DataFrame:
         aggs.append(F.coalesce(F.sum(F.when(cond, F.col("amount_eur"))), F.lit(0))
                     .cast("decimal(20,2)").alias(name))
     return open_rows.groupBy("customer_id").agg(*aggs)
+
+
+def monthly_recurring_fee(contracts: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly recurring fee per product category, in each month where it changed.
+
+    A contract adds its ``monthly_fee_eur`` from its start month through its
+    end month (open-ended without an end date); its category is that of the
+    product version valid on its start date (NULL without one). Each
+    contract emits two signed changes, a start and the month after its end,
+    which are summed per category and month and then carried forward with a
+    running sum over the months, so the work grows with the contracts, not
+    with contracts times months. Contracts without a start date or fee, or
+    whose end month is before their start month, count nowhere.
+    """
+    dated = (F.col("start_date").isNotNull() & F.col("monthly_fee_eur").isNotNull()
+             & (F.col("end_date").isNull()
+                | (F.trunc("end_date", "month") >= F.trunc("start_date", "month"))))
+    with_cat = join_valid_version(
+        contracts.where(dated)
+        .select("contract_id", "product_code", "start_date", "end_date", "monthly_fee_eur"),
+        products, "product_code", "start_date", {"category": "category"}, fact_key="contract_id")
+    start_m = F.trunc("start_date", "month")
+    stop_m = F.add_months(F.trunc("end_date", "month"), 1)
+    changes = with_cat.select("category", F.explode(F.array(
+        F.struct(start_m.alias("month"), F.col("monthly_fee_eur").alias("delta")),
+        F.when(F.col("end_date").isNotNull(),
+               F.struct(stop_m.alias("month"), (-F.col("monthly_fee_eur")).alias("delta"))),
+    )).alias("c")).where(F.col("c").isNotNull()).select("category", "c.month", "c.delta")
+    per_month = changes.groupBy("category", "month").agg(F.sum("delta").alias("change_eur"))
+    # The running sum walks the aggregated months of one category (bounded by the calendar).
+    running = Window.partitionBy("category").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return per_month.select(
+        "category", F.col("month").alias("fee_month"),
+        F.col("change_eur").cast("decimal(20,2)").alias("change_eur"),
+        F.sum("change_eur").over(running).cast("decimal(20,2)").alias("recurring_fee_eur"))

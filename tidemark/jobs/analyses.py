@@ -259,10 +259,12 @@ def customer_360_extended(spark: SparkSession, raw_dir: str) -> DataFrame:
     c360 = entities.customers_enriched(customers, staged(spark, raw_dir, "contracts"))
     return marts.customer_360_extended(
         c360,
-        customer_lifetime_value(spark, raw_dir),
-        recent_incident_counts(spark, raw_dir),
+        staged(spark, raw_dir, "invoices"),
+        staged(spark, raw_dir, "payments"),
+        staged(spark, raw_dir, "incidents"),
         payment_risk(spark, raw_dir),
         staged(spark, raw_dir, "activations"),
+        REPORT_AS_OF, 90,
     )
 
 

@@ -47,30 +47,44 @@ def churn_candidates(customers_360: DataFrame, incidents: DataFrame) -> DataFram
     return suspended.join(per_customer, "customer_id", "inner")
 
 
+def lifetime_value_by_customer(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Money received per customer that has any: distinct payments on its invoices.
+
+    Payments are summed per invoice before the join, so the join sees one
+    row per invoice; identical repeated payment rows count once.
+    """
+    per_invoice = (payments.distinct().where(F.col("invoice_ref").isNotNull())
+                   .groupBy("invoice_ref").agg(F.sum("amount").alias("__paid")))
+    return (invoices.where(F.col("customer_id").isNotNull())
+            .select("invoice_id", "customer_id")
+            .join(per_invoice, F.col("invoice_id") == F.col("invoice_ref"), "inner")
+            .groupBy("customer_id").agg(F.sum("__paid").alias("__ltv")))
+
+
 def customer_lifetime_value(customers: DataFrame, invoices: DataFrame,
                             payments: DataFrame) -> DataFrame:
     """Money received per customer: distinct payments on the customer's invoices; 0 when none."""
-    per_invoice = (payments.distinct().where(F.col("invoice_ref").isNotNull())
-                   .groupBy("invoice_ref").agg(F.sum("amount").alias("__paid")))
-    per_customer = (invoices.where(F.col("customer_id").isNotNull())
-                    .select("invoice_id", "customer_id")
-                    .join(per_invoice, F.col("invoice_id") == F.col("invoice_ref"), "inner")
-                    .groupBy("customer_id").agg(F.sum("__paid").alias("__ltv")))
+    per_customer = lifetime_value_by_customer(invoices, payments)
     return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
         "customer_id",
         F.coalesce(F.col("__ltv"), F.lit(0)).cast("decimal(20,2)").alias("lifetime_value_eur"))
 
 
-def recent_incident_counts(customers: DataFrame, incidents: DataFrame, as_of: ASOF,
-                           days: int = 90) -> DataFrame:
-    """Distinct incidents each customer reported in ``[as_of - days, as_of]``; 0 when none."""
+def recent_incidents_by_customer(incidents: DataFrame, as_of: ASOF, days: int = 90) -> DataFrame:
+    """Distinct incidents per customer reported in ``[as_of - days, as_of]``, for customers with any."""
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
     lo = as_of - dt.timedelta(days=days)
-    recent = (incidents.where((F.col("reported_at") >= _ts(lo)) & (F.col("reported_at") <= _ts(as_of))
-                              & F.col("customer_id").isNotNull())
-              .select("customer_id", "incident_id").distinct()
-              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("__n")))
+    return (incidents.where((F.col("reported_at") >= _ts(lo)) & (F.col("reported_at") <= _ts(as_of))
+                            & F.col("customer_id").isNotNull())
+            .select("customer_id", "incident_id").distinct()
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("__n")))
+
+
+def recent_incident_counts(customers: DataFrame, incidents: DataFrame, as_of: ASOF,
+                           days: int = 90) -> DataFrame:
+    """Distinct incidents each customer reported in ``[as_of - days, as_of]``; 0 when none."""
+    recent = recent_incidents_by_customer(incidents, as_of, days)
     return customers.select("customer_id").join(recent, "customer_id", "left").select(
         "customer_id", F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("recent_incidents"))
 
@@ -116,20 +130,26 @@ def contract_tenure(contracts: DataFrame, as_of: ASOF) -> DataFrame:
     )
 
 
-def customer_360_extended(customers_360: DataFrame, lifetime_value: DataFrame,
-                          recent_counts: DataFrame, risk: DataFrame,
-                          activations: DataFrame) -> DataFrame:
-    """One row per customer: contract, lifetime value, recent incidents, risk and last activation."""
+def customer_360_extended(customers_360: DataFrame, invoices: DataFrame, payments: DataFrame,
+                          incidents: DataFrame, risk: DataFrame, activations: DataFrame,
+                          as_of: ASOF, days: int = 90) -> DataFrame:
+    """One row per customer: contract, lifetime value, recent incidents, risk and last activation.
+
+    Each measure is aggregated per customer on its own and joined once to
+    the customer mart; customers without a value get 0 (or false) there,
+    so the customer table is scanned only once.
+    """
     last_act = (activations.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                 .agg(F.max("activated_at").alias("latest_activation_at")))
     return (customers_360.select("customer_id", "full_name", "status", "contract_status",
                                  "contract_start_date")
-            .join(lifetime_value, "customer_id", "left")
-            .join(recent_counts, "customer_id", "left")
+            .join(lifetime_value_by_customer(invoices, payments), "customer_id", "left")
+            .join(recent_incidents_by_customer(incidents, as_of, days), "customer_id", "left")
             .join(risk, "customer_id", "left")
             .join(last_act, "customer_id", "left")
             .select("customer_id", "full_name", "status", "contract_status", "contract_start_date",
-                    "lifetime_value_eur", "recent_incidents",
+                    F.coalesce(F.col("__ltv"), F.lit(0)).cast("decimal(20,2)").alias("lifetime_value_eur"),
+                    F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("recent_incidents"),
                     F.coalesce("late_invoices", F.lit(0)).cast("bigint").alias("late_invoices"),
                     F.coalesce("is_at_risk", F.lit(False)).alias("is_at_risk"),
                     "latest_activation_at"))

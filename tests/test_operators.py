@@ -23,7 +23,7 @@ from tidemark.functions.scalars import (
 from tidemark.jobs import analyses
 from tidemark.operators import aggregates, filters, relations
 from tidemark.operators.dedup import first_per_key, flag_duplicates, latest_per_key
-from tidemark.operators.joins import join_valid_version, match_rows
+from tidemark.operators.joins import has_at_most, join_valid_version, match_rows
 from tidemark.plans import marts, monitoring, staging
 from tidemark.sources import sinks
 
@@ -131,6 +131,34 @@ def test_valid_version_latest_overlap_wins(spark):
     assert got == {"c1": "new", "c2": None, "c3": None}
 
 
+def test_valid_version_same_rows_broadcast_or_shuffled(spark):
+    # A hot product code, overlapping versions, a NULL key and a fact before any version.
+    facts = spark.createDataFrame(
+        [(f"h{i}", "HOT", dt.date(2024, 1 + i % 12, 1)) for i in range(60)]
+        + [("n1", None, dt.date(2024, 3, 1)), ("e1", "HOT", dt.date(2019, 1, 1))],
+        "id string, code string, at date")
+    versions = spark.createDataFrame(
+        [("HOT", dt.date(2020, 1, 1), None, "base"), ("HOT", dt.date(2024, 6, 1), dt.date(2024, 8, 31), "promo"),
+         ("HOT", dt.date(2024, 6, 1), dt.date(2024, 6, 30), "promo"), (None, dt.date(2020, 1, 1), None, "nokey")],
+        "code string, valid_from date, valid_to date, name string")
+    runs = [sorted(tuple(r) for r in join_valid_version(facts, versions, "code", "at", ["name"], fact_key="id",
+                                                        broadcast_versions=b).collect())
+            for b in (True, False, None)]
+    assert runs[0] == runs[1] == runs[2]
+    got = dict((r[0], r[-1]) for r in runs[0])
+    assert len(got) == 62
+    assert got["n1"] is None and got["e1"] is None
+    assert {got[f"h{i}"] for i in range(60) if 6 <= 1 + i % 12 <= 8} == {"promo"}
+    assert {got[f"h{i}"] for i in range(60) if not 6 <= 1 + i % 12 <= 8} == {"base"}
+
+
+def test_has_at_most_bound(spark):
+    df = spark.range(5)
+    assert has_at_most(df, 5) and has_at_most(df, 9)
+    assert not has_at_most(df, 4)
+    assert has_at_most(df.limit(0), 0)
+
+
 def test_conditional_pivot_zero_not_null(spark):
     df = spark.createDataFrame([("a", "paid", 5), ("a", "refunded", None), ("b", "other", 1)],
                                "c string, s string, v bigint")

@@ -159,6 +159,20 @@ def test_has_at_most_bound(spark):
     assert has_at_most(df.limit(0), 0)
 
 
+def test_pivot_discovers_sorted_values_and_bounds_them(spark):
+    df = spark.createDataFrame([("a", "paid", 5), ("a", "open", None), ("b", "paid", 1), ("b", None, 7)],
+                               "c string, s string, v bigint")
+    out = aggregates.pivot(df, "c", "s", "sum(v)")
+    assert out.columns == ["c", "open", "paid"]
+    assert sorted(tuple(r) for r in out.collect()) == [("a", None, 5), ("b", None, 1)]
+    spark.conf.set("spark.sql.pivotMaxValues", "1")
+    try:
+        with pytest.raises(ValueError):
+            aggregates.pivot(df, "c", "s", "sum(v)")
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
+
+
 def test_conditional_pivot_zero_not_null(spark):
     df = spark.createDataFrame([("a", "paid", 5), ("a", "refunded", None), ("b", "other", 1)],
                                "c string, s string, v bigint")

@@ -63,12 +63,18 @@ def pivot(df: DataFrame, keys: str | Sequence[str], col: str, agg: Column | str,
     """Rows to columns with any aggregate of one column.
 
     Without ``values`` the distinct non-NULL values are discovered (one small
-    distinct job) and sorted. Each cell is the aggregate over the matching
-    rows only, NULL when none match, computed as one conditional aggregate
-    per value in a single hash aggregation.
+    distinct job) and sorted. The values become columns, so like Spark's own
+    pivot the discovery stops past ``spark.sql.pivotMaxValues`` and fails
+    rather than bring an unbounded set to the driver. Each cell is the
+    aggregate over the matching rows only, NULL when none match, computed as
+    one conditional aggregate per value in a single hash aggregation.
     """
     if values is None:
-        values = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()]
+        most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+        found = df.where(F.col(col).isNotNull()).select(col).distinct().limit(most + 1).collect()
+        if len(found) > most:
+            raise ValueError(f"pivot column {col!r} has more than {most} distinct values; pass values")
+        values = sorted(r[0] for r in found)
     if isinstance(agg, str):
         fn, arg = re.fullmatch(r"(\w+)\((\w+)\)", agg).groups()
     else:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import html_text, line_dedup, simhash, sketches, token_files, warc
+from tidemark.llm import (decontamination, html_text, line_dedup, lm_scoring, mixing, simhash,
+                          sketches, token_files, toxicity, warc)
 from tidemark.session import run_dir
 
 
@@ -46,3 +48,33 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of their edited texts."""
     return sketches.fingerprint_edits(table(spark, folder, "documents"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.FactorizationMachine:
+    """The model learned from the labels outside the held-out third of the ids."""
+    labels = table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id"), 3, 1))
+    return toxicity.fit(table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with the held-out third marked."""
+    scores = toxicity.score(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", toxicity.held_out(F.col("doc_id"), 3, 1).alias("held_out"), "score", "predicted")
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    return lm_scoring.score(table(spark, folder, "documents"), toxicity.held_out(F.col("doc_id"), 7, 2))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling probability of every document for the target mixture, and whether it is drawn."""
+    drawn = mixing.sampled(table(spark, folder, "documents"), mixing.kind_of_text(F.col("text")))
+    return drawn.select("doc_id", "source", "lang", F.col("_topic").alias("topic"),
+                        F.col("_probability").alias("probability"), F.col("_selected").alias("selected"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in each document."""
+    docs = table(spark, folder, "documents")
+    return decontamination.contaminated(docs, decontamination.fit(docs, table(spark, folder, "benchmark")))

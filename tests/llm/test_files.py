@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tidemark.llm import token_files, warc
 
 ODD = [None, "", " ", "Hello WORLD, it's 42!\tTabs\x1fand\xa0spaces\n\nnew  lines", "é é ΑΣ Σ", "word " * 30_000,
-       "x" * 20_000, "<|endoftext|> a<|endoftext|>b", "́ mark first", "日本語 text 👍🏽"]
+       "x" * 20_000, "<|endoftext|> a<|endoftext|>b", "́ mark first", "日本語 text 👍🏽", "Été, Çà. İ, ſ.. ab,.,. a.b, it's. don't, Ⅷ, x², ǅ. ŉ,"]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,7 @@ def test_token_files(spark, tmp_path, tokenizer_file):
         start += len(ids)
     for s in shards.collect():
         table = pa.ipc.open_file(pa.memory_map(s.path.removeprefix("file://"))).read_all()
-        assert table.schema.field("input_ids").type == pa.list_(pa.uint32(), 64)
+        assert table.schema.field("input_ids").type == pa.list_(pa.uint16(), 64)
         assert sum(map(sum, table["mask"].to_pylist())) == s.n_tokens
     empty = token_files.write_token_files(docs.limit(0), tmp_path.as_uri(), tokenizer_file)
     assert token_files.read_token_files(empty).count() == 0

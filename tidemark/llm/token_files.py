@@ -1,7 +1,8 @@
 """Token ids and masks in Arrow files that allow zero-copy random access.
 
 Each shard is one Arrow IPC file whose record batches hold two fixed-size-list
-columns, ``input_ids`` (uint32) and ``mask`` (uint8, 0 for padding). Sequence
+columns, ``input_ids`` (uint16, or uint32 for a large vocabulary) and ``mask``
+(boolean, false for padding). Sequence
 ``i`` of a memory-mapped shard is a view into the file. Documents follow each
 other without gaps, and only the last sequence of a shard is padded. A second
 Arrow file beside each shard lists its documents.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,40 +25,44 @@ from tokenizers import Tokenizer
 from tidemark.llm.storage import new_file, open_fs, stored
 
 #: Words of up to this length are remembered, and this many of them per Python worker.
-WORD_LENGTH, WORDS_KEPT = 40, 400_000
+WORD_LENGTH, WORDS_KEPT = 40, 600_000
+#: Sequences in a record batch, at least, but for the last.
+SEQUENCES = 256
 _encoders: dict[str, WordEncoder] = {}
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words seen before.
+class WordEncoder(dict):
+    """Ids of words, as little-endian unsigned 32-bit integers, encoded when first asked for.
 
-    White space separates tokens for the tokenizers this is meant for, so the
-    ids of a text are those of its words in order.
+    White space separates tokens for the tokenizers this is meant for, so the ids
+    of a text are those of its words in order.
     """
 
     def __init__(self, tokenizer_file: str):
+        super().__init__({"": b""})
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encode(self, words: list[str]) -> dict[str, bytes]:
-        found = {}
-        for i in range(0, len(words), 5000):
-            part = words[i:i + 5000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                found[word] = np.array(e.ids, "<u4").tobytes()
-        return found
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; a null text has none."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = self._encode(list({w for ws in words for w in ws if w not in known}))
-        if len(known) < WORDS_KEPT:
-            known.update((w, ids) for w, ids in new.items() if len(w) <= WORD_LENGTH)
-        new_ids = new.get
-        return [b"".join([known.get(w) or new_ids(w, b"") for w in ws]) if new else
-                b"".join(map(known.__getitem__, ws)) for ws in words]
+        self.tokenizer = t = Tokenizer.from_file(tokenizer_file)
+        # whether a run of letters is one piece for the model, apart from the punctuation after it
+        self.plain = bool(t.normalizer and t.pre_tokenizer) and [
+            p for p, _ in t.pre_tokenizer.pre_tokenize_str("abcXyz,.")] == ["abcXyz", ",."]
+        self.id_type = np.uint16 if t.get_vocab_size() <= 1 << 16 else np.uint32
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(",.") if self.plain else ""
+        if letters != word and letters.lower().isalpha():
+            ids = self[letters] + self[word[len(letters):]]
+        elif letters.isascii() and letters.isalpha():
+            pieces = self.tokenizer.model.tokenize(self.tokenizer.normalizer.normalize_str(letters))
+            ids = array("I", [p.id for p in pieces]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) < WORDS_KEPT and len(word) <= WORD_LENGTH:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; a null text has none."""
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 def encoder(tokenizer_file: str) -> WordEncoder:
@@ -66,49 +72,35 @@ def encoder(tokenizer_file: str) -> WordEncoder:
     return _encoders[tokenizer_file]
 
 
-def _chunks(batch: pa.RecordBatch, characters: int = 1_000_000) -> Iterator[tuple[list, list]]:
-    """Ids and texts of a batch in runs of about so many characters."""
-    ids, texts, size = [], [], 0
-    for doc_id, text in zip(batch.column(0), batch.column(1)):
-        ids.append(doc_id.as_py())
-        texts.append(text.as_py())
-        size += len(texts[-1] or "")
-        if size >= characters:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
-
-
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str,
                  sequence_length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write the documents of one partition; returns one row that describes the shard."""
-    path, width = new_file(folder, ".arrow"), 4 * sequence_length
-    schema = pa.schema([("input_ids", pa.list_(pa.uint32(), sequence_length)),
-                        ("mask", pa.list_(pa.uint8(), sequence_length))])
+    path, width, words = new_file(folder, ".arrow"), 4 * sequence_length, encoder(tokenizer_file)
+    schema = pa.schema([("input_ids", pa.list_(pa.from_numpy_dtype(words.id_type), sequence_length)),
+                        ("mask", pa.list_(pa.bool_(), sequence_length))])
     end, rows, held, total = np.array([end_id], "<u4").tobytes(), [], bytearray(), 0
     filesystem, name = open_fs(path)
     with filesystem.open_output_stream(name) as out, pa.ipc.new_file(out, schema) as writer:
 
         def put(data: bytes, used: int) -> None:
-            mask = np.zeros(len(data) // 4, np.uint8)
-            mask[:used] = 1
+            mask = np.arange(len(data) // 4) < used
             writer.write_batch(pa.record_batch([
-                pa.FixedSizeListArray.from_arrays(pa.array(np.frombuffer(data, "<u4")), sequence_length),
+                pa.FixedSizeListArray.from_arrays(pa.array(np.frombuffer(data, "<u4").astype(words.id_type)), sequence_length),
                 pa.FixedSizeListArray.from_arrays(pa.array(mask), sequence_length)], schema=schema))
 
         for batch in batches:
-            for ids, texts in _chunks(batch):
-                for doc_id, data in zip(ids, encoder(tokenizer_file).encode(texts)):
-                    rows.append((doc_id, total, len(data) // 4 + 1))
-                    total += len(data) // 4 + 1
-                    held += data
-                    held += end
-                if full := len(held) // width * width:
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                data = words.encode(text.as_py())
+                rows.append((doc_id.as_py(), total, len(data) // 4 + 1))
+                total += len(data) // 4 + 1
+                held += data
+                held += end
+                if len(held) >= SEQUENCES * width:
+                    full = len(held) // width * width
                     put(bytes(held[:full]), full // 4)
                     del held[:full]
         if held:
-            put(bytes(held).ljust(width, b"\0"), len(held) // 4)
+            put(bytes(held) + bytes(-len(held) % width), len(held) // 4)
     if not rows:
         filesystem.delete_file(name)
         return
@@ -153,8 +145,8 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 reader = pa.ipc.open_file(f)
                 for i in range(reader.num_record_batches):
                     part = reader.get_batch(i)
-                    used = int(part["mask"].flatten().to_numpy().sum())
-                    ids, at = part["input_ids"].flatten().to_numpy()[:used], 0
+                    used = part["mask"].flatten().true_count
+                    ids, at = part["input_ids"].flatten().to_numpy()[:used].astype("<u4"), 0
                     while at < used:
                         take = min(left, used - at)
                         crc = zlib.crc32(ids[at:at + take], crc)

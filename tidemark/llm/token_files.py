@@ -45,21 +45,34 @@ class WordEncoder(dict):
         # whether a run of letters is one piece for the model, apart from the punctuation after it
         self.plain = bool(t.normalizer and t.pre_tokenizer) and [
             p for p, _ in t.pre_tokenizer.pre_tokenize_str("abcXyz,.")] == ["abcXyz", ",."]
+        # characters as the model sees them, and the case it sees plain letters in
+        self.seen: dict[str, str] = {}
+        self.case = next((f for f in (str.lower, str) if t.normalizer and t.normalizer.normalize_str("AbZ") == f("AbZ")), None)
         self.id_type = np.uint16 if t.get_vocab_size() <= 1 << 16 else np.uint32
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(",.") if self.plain else ""
         if letters != word and letters.lower().isalpha():
             ids = self[letters] + self[word[len(letters):]]
-        elif letters.isascii() and letters.isalpha():
-            pieces = self.tokenizer.model.tokenize(self.tokenizer.normalizer.normalize_str(letters))
-            ids = array("I", [p.id for p in pieces]).tobytes()
+        elif letters.lower().isalpha():
+            ids = array("I", [p.id for p in self.tokenizer.model.tokenize(self._seen(letters))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) < WORDS_KEPT and len(word) <= WORD_LENGTH:
+        # forms with punctuation are put together again once the first third is taken
+        if len(self) < (WORDS_KEPT if letters == word else WORDS_KEPT // 3) and len(word) <= WORD_LENGTH:
             self[word] = ids
         return ids
 
+    def _seen(self, letters: str) -> str:
+        """A run of letters after normalisation, in the characters of the model's vocabulary."""
+        if letters.isascii() and self.case:
+            return self.case(letters)
+        letters, seen = self.tokenizer.normalizer.normalize_str(letters), self.seen
+        for c in letters:
+            if c not in seen:
+                seen[c] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+        return "".join([seen[c] for c in letters])
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null text has none."""
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))

@@ -65,13 +65,18 @@ class Code:
 
 
 def _contexts(data: np.ndarray) -> list[np.ndarray]:
-    """A hash of each context at each byte."""
+    """A hash of each context at each byte; no context reaches into the text before."""
     n, found = len(data), []
+    starts = np.append(0, np.flatnonzero(data[:-1] == END) + 1)
     for order in ORDERS:
         h = np.full(n, order + 1, np.uint32)
         if order:
             for back in range(1, order + 1):
-                h[back:] = h[back:] * _BASE + data[:-back]
+                before = np.full(n, END, np.uint8)
+                before[back:] = data[:-back]
+                for i in range(back):
+                    before[starts[starts + i < n] + i] = END
+                h = h * _BASE + before
         else:  # a rolling hash of the bytes since the last space or end
             with np.errstate(over="ignore"):
                 power = np.cumprod(np.full(n + 1, _BASE, np.uint32), dtype=np.uint32)

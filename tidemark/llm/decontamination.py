@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -43,29 +43,30 @@ def terms(found: list[bytes]) -> np.ndarray:
         return np.fromiter(map(_known.__getitem__, found), np.int64, len(found))
 
 
-def _passages(batch: pa.RecordBatch, idf: np.ndarray) -> np.ndarray:
-    """TF-IDF rows of unit length of a batch of texts."""
-    rows = np.zeros((batch.num_rows, TERMS), np.float32)
+def _passages(batch: pa.RecordBatch, weights: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """TF-IDF rows of unit length of a batch of texts, one column per term in use."""
+    rows = np.zeros((batch.num_rows, len(weights)), np.float32)
     for row, text in zip(rows, batch.column(0)):
-        np.add.at(row, t := terms(words(text.as_py())), idf[t])
+        np.add.at(row, t := place[terms(words(text.as_py()))], weights[t])
         row /= np.linalg.norm(row) or 1
     return rows
 
 
-def latent_space(texts: DataFrame, idf: np.ndarray, size: int = 256, spare: int = 8) -> np.ndarray:
+def latent_space(texts: DataFrame, weights: np.ndarray, place: np.ndarray, size: int = 256, spare: int = 8) -> np.ndarray:
     """The leading right singular vectors of the TF-IDF matrix of one text column, as columns.
 
-    A random projection of the matrix is multiplied out over all partitions twice;
-    the matrix itself is never gathered.
+    ``place`` gives the matrix column of each hashed term. A random projection of
+    the matrix is multiplied out over all partitions twice; the matrix itself is
+    never gathered.
     """
     def through(basis: np.ndarray) -> np.ndarray:
         def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
             for i in range(0, batch.num_rows, 256):
-                a = _passages(batch.slice(i, 256), idf)
+                a = _passages(batch.slice(i, 256), weights, place)
                 total += a.T @ (a @ basis)
         return array_sum(texts, add, basis.shape, np.float32)
 
-    random = np.random.default_rng(1).standard_normal((TERMS, size + spare)).astype(np.float32)
+    random = np.random.default_rng(1).standard_normal((len(weights), min(size + spare, len(weights)))).astype(np.float32)
     basis = np.linalg.qr(through(random))[0]
     inner = basis.T @ through(basis)
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
@@ -87,20 +88,21 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
 
 @dataclass
 class Benchmark:
-    """Passages with their latent vectors, ready to be searched for in documents."""
+    """Passages with their latent vectors, ready to be searched for in documents.
+
+    Row ``place[t]`` of ``space`` is the latent vector of term ``t``; the last row, zero,
+    stands for terms that no passage has.
+    """
 
     ids: list[int]
     words: list[list[bytes]]
     answers: list[set[bytes]]
     idf: np.ndarray
+    place: np.ndarray
     space: np.ndarray
     vectors: np.ndarray
     min_cosine: float = 0.35
     min_common: float = 0.7
-    used: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.used = np.abs(self.space).sum(axis=1) > 1e-6
 
     def find(self, text: str | None) -> dict[int, float]:
         """Passages in a text: for each id the share of its words found in order."""
@@ -116,14 +118,14 @@ class Benchmark:
         span = lambda c: c[ends] - c[np.minimum(starts, len(t))]
         total = span(sums(energy))
         # a stretch is no nearer to any passage than the share of its weight in benchmark terms allows
-        near = np.flatnonzero(span(sums(energy * self.used[t])) > self.min_cosine ** 2 * total)
+        near = np.flatnonzero(span(sums(energy * (self.place[t] < len(self.space) - 1))) > self.min_cosine ** 2 * total)
         hits: dict[int, float] = {}
         for i in range(0, len(near), 4096):
             part = near[i:i + 4096]
             at = starts[part][:, None] + np.arange(STRETCH)
             inside = at < len(t)
             at = np.minimum(at, len(t) - 1)
-            rows = np.einsum("nw,nwk->nk", weight[at] * inside, self.space[t[at]], optimize=True)
+            rows = np.einsum("nw,nwk->nk", weight[at] * inside, self.space[self.place[t[at]]], optimize=True)
             cosines = rows @ self.vectors.T / np.sqrt(total[part])[:, None]
             for n, item in zip(*np.nonzero(cosines > self.min_cosine)):
                 passage = self.words[item]
@@ -155,16 +157,20 @@ def fit(docs: DataFrame, benchmark: DataFrame, size: int = 256, answer_words: in
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where("item_id is not null").select(F.col("text").cast("string"), F.col("item_id").cast("long"),
                                                           answer.cast("string").alias("answer"))
-    space = latent_space(items.select("text"), idf, size)
     rows = [r for r in items.distinct().orderBy("item_id", "text").collect() if words(r.text)]
+    used = np.unique(np.concatenate([np.zeros(0, np.int64), *(terms(words(r.text)) for r in rows)]))
+    place = np.full(TERMS, len(used), np.int32)
+    place[used] = np.arange(len(used))
+    space = latent_space(items.select("text"), idf[used], place, size) if rows else np.zeros((0, 1))
+    space = np.vstack([space, np.zeros((1, space.shape[1]))]).astype(np.float32)
     vectors = np.zeros((len(rows), space.shape[1]), np.float32)
     for i, r in enumerate(rows):
         t = terms(words(r.text))
-        v = idf[t] @ space[t]
+        v = idf[t] @ space[place[t]]
         vectors[i] = v / (np.linalg.norm(v) or 1)
     rare = lambda found: set(sorted(set(found), key=lambda w: (-idf[terms([w])[0]], w))[:answer_words])
     return Benchmark([r.item_id for r in rows], [words(r.text) for r in rows],
-                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, space, vectors)
+                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, place, space, vectors)
 
 
 def contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:

@@ -41,12 +41,17 @@ def rake(tokens: np.ndarray, groups: Sequence[np.ndarray], targets: Sequence[np.
     return weights
 
 
+def _count(text: Column, char: str) -> Column:
+    """How often a character occurs in a text."""
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
 def kind_of_text(text: Column) -> Column:
-    """A topic for texts without one, by what they are made of: table, symbols, numbers, short or long prose."""
+    """A topic for texts without one, by what they are made of: table, marked-up text, short or long prose."""
     size = F.length(text)
-    share = lambda chars: (size - F.length(F.translate(text, chars, ""))) / size
-    return (F.when(F.coalesce(size, F.lit(0)) == 0, "empty").when(share("|") > 0.02, "table").when(share("#$%&*{}<>=") > 0.1, "symbols")
-            .when(share("0123456789") > 0.1, "numbers").when(size < 1000, "short prose").otherwise("long prose"))
+    return (F.when(F.coalesce(size, F.lit(0)) == 0, "empty").when(_count(text, "|") > size * 0.02, "table")
+            .when(_count(text, "%") + _count(text, "*") > size * 0.05, "marked up")
+            .when(size < 1000, "short prose").otherwise("long prose"))
 
 
 def probabilities(docs: DataFrame, topic: Column, power: float = 0.8) -> DataFrame:
@@ -54,9 +59,9 @@ def probabilities(docs: DataFrame, topic: Column, power: float = 0.8) -> DataFra
 
     Targets are tempered token shares of each marginal. The cell that is shortest
     of its target is kept whole, and all others in proportion. Nulls form a
-    group of their own. Tokens are counted as runs between white space.
+    group of their own. Tokens are counted by spaces.
     """
-    tokens = F.size(F.split(F.coalesce(F.col("text"), F.lit("")), " "))
+    tokens = F.coalesce(_count(F.col("text"), " "), F.lit(0)) + 1
     cells = (docs.select(F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                          topic.alias("topic"), tokens.alias("tokens"))
              .groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")))

@@ -7,9 +7,9 @@ what is near is checked by longest common subsequence and by the passage's answe
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,9 @@ from tidemark.llm.arrays import array_sum
 #: Hashed terms; ASCII punctuation and control characters separate words.
 TERMS = 1 << 16
 _SPLIT = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-#: Words in a stretch of a document, and between the starts of two.
-STRETCH, STEP = 24, 8
-WORDS_KEPT = 500_000
-_known: dict[bytes, int] = {}
+#: Words in a block; documents are compared in stretches of so many consecutive blocks.
+BLOCK, BLOCKS = 8, 3
+_BASE = 0x01000193
 
 
 def words(text: str | None) -> list[bytes]:
@@ -32,22 +31,28 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_SPLIT).split()
 
 
-def terms(found: list[bytes]) -> np.ndarray:
-    """The hashed term of each word."""
-    try:
-        return np.fromiter(map(_known.__getitem__, found), np.int64, len(found))
-    except KeyError:
-        if len(_known) > WORDS_KEPT:
-            _known.clear()
-        _known.update((w, zlib.crc32(w) % TERMS) for w in found)
-        return np.fromiter(map(_known.__getitem__, found), np.int64, len(found))
+@lru_cache(64)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, modulo 2 to the 32nd."""
+    up, down = (np.cumprod(np.full(size, x, np.uint32), dtype=np.uint32) for x in (_BASE, pow(_BASE, -1, 1 << 32)))
+    return up, down
+
+
+def terms(text: str | None) -> np.ndarray:
+    """The hashed term of each word of a text in order."""
+    data = np.frombuffer(b" " + (text or "").lower().encode().translate(_SPLIT) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(data != 32))
+    starts, ends = edges[0::2], edges[1::2]
+    up, down = _powers(1 << len(data).bit_length())
+    sums = np.cumsum(data * up[:len(data)], dtype=np.uint32)
+    return ((sums[ends] - sums[starts]) * down[starts] * np.uint32(2654435761) >> np.uint32(16)).astype(np.int64)
 
 
 def _passages(batch: pa.RecordBatch, weights: np.ndarray, place: np.ndarray) -> np.ndarray:
     """TF-IDF rows of unit length of a batch of texts, one column per term in use."""
     rows = np.zeros((batch.num_rows, len(weights)), np.float32)
     for row, text in zip(rows, batch.column(0)):
-        np.add.at(row, t := place[terms(words(text.as_py()))], weights[t])
+        np.add.at(row, t := place[terms(text.as_py())], weights[t])
         row /= np.linalg.norm(row) or 1
     return rows
 
@@ -88,9 +93,10 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
 
 @dataclass
 class Benchmark:
-    """Passages with their latent vectors, ready to be searched for in documents.
+    """Benchmark passages, ready to be searched for in documents.
 
-    Row ``place[t]`` of ``space`` is the latent vector of term ``t``; the last row, zero,
+    Row ``place[t]`` of ``nearness`` is what one occurrence of term ``t`` adds to the dot
+    product of a stretch with each passage in the latent space. The last row, zero,
     stands for terms that no passage has.
     """
 
@@ -99,40 +105,42 @@ class Benchmark:
     answers: list[set[bytes]]
     idf: np.ndarray
     place: np.ndarray
-    space: np.ndarray
-    vectors: np.ndarray
-    min_cosine: float = 0.35
+    nearness: np.ndarray
+    min_cosine: float = 0.45
     min_common: float = 0.7
 
     def find(self, text: str | None) -> dict[int, float]:
         """Passages in a text: for each id the share of its words found in order."""
-        found = words(text)
-        if not found or not self.ids:
+        t = terms(text)
+        if not len(t) or not self.ids:
             return {}
-        t = terms(found)
-        weight = self.idf[t]
-        energy = weight * weight
-        starts = np.arange(0, max(len(t) - STRETCH, 0) + STEP, STEP)
-        ends = np.minimum(starts + STRETCH, len(t))
-        sums = lambda x: np.concatenate(([0], np.cumsum(x, dtype=np.float64)))
-        span = lambda c: c[ends] - c[np.minimum(starts, len(t))]
-        total = span(sums(energy))
+        blocks = -(-len(t) // BLOCK)
+        place = np.full(max(blocks, BLOCKS) * BLOCK, len(self.nearness) - 1)
+        place[:len(t)] = self.place[t]
+        energy = np.zeros(len(place), np.float32)
+        energy[:len(t)] = self.idf[t] ** 2
+        place = place.reshape(-1, BLOCK)
+        stretches = lambda x: sum(x[i:len(x) - BLOCKS + 1 + i] for i in range(BLOCKS))
+        energy = energy.reshape(-1, BLOCK)
+        total = stretches(energy.sum(axis=1))
         # a stretch is no nearer to any passage than the share of its weight in benchmark terms allows
-        near = np.flatnonzero(span(sums(energy * (self.place[t] < len(self.space) - 1))) > self.min_cosine ** 2 * total)
+        near = stretches((energy * (place < len(self.nearness) - 1)).sum(axis=1)) > self.min_cosine ** 2 * total
         hits: dict[int, float] = {}
-        for i in range(0, len(near), 4096):
-            part = near[i:i + 4096]
-            at = starts[part][:, None] + np.arange(STRETCH)
-            inside = at < len(t)
-            at = np.minimum(at, len(t) - 1)
-            rows = np.einsum("nw,nwk->nk", weight[at] * inside, self.space[self.place[t[at]]], optimize=True)
-            cosines = rows @ self.vectors.T / np.sqrt(total[part])[:, None]
+        found: list[bytes] = []
+        for first in range(0, len(near), 2048):
+            part = np.flatnonzero(near[first:first + 2048]) + first
+            if not len(part):
+                continue
+            used = np.unique(part[:, None] + np.arange(BLOCKS))
+            dots = np.zeros((used[-1] - first + 1, len(self.ids)), np.float32)
+            dots[used - first] = self.nearness[place[used]].sum(axis=1)
+            cosines = sum(dots[part - first + i] for i in range(BLOCKS)) / np.sqrt(total[part])[:, None]
             for n, item in zip(*np.nonzero(cosines > self.min_cosine)):
-                passage = self.words[item]
                 if hits.get(self.ids[item], 0) == 1:
                     continue
-                begin = max(0, int(starts[part[n]]) - len(passage))
-                region = found[begin:int(ends[part[n]]) + len(passage)]
+                found = found or words(text)
+                passage, begin = self.words[item], int(part[n]) * BLOCK
+                region = found[max(0, begin - len(passage)):begin + BLOCK * BLOCKS + len(passage)]
                 share = common_subsequence(passage, region) / len(passage)
                 if share >= self.min_common and 2 * len(self.answers[item] & set(region)) >= len(self.answers[item]):
                     hits[self.ids[item]] = max(share, hits.get(self.ids[item], 0))
@@ -149,7 +157,7 @@ def fit(docs: DataFrame, benchmark: DataFrame, size: int = 256, answer_words: in
     """
     def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for text in batch.column(0):
-            counts[terms(list(set(words(text.as_py()))))] += 1
+            counts[np.unique(terms(text.as_py()))] += 1
             counts[-1] += 1
 
     counts = array_sum(docs.select(F.col("text").cast("string")), add, (TERMS + 1,))
@@ -158,19 +166,19 @@ def fit(docs: DataFrame, benchmark: DataFrame, size: int = 256, answer_words: in
     items = benchmark.where("item_id is not null").select(F.col("text").cast("string"), F.col("item_id").cast("long"),
                                                           answer.cast("string").alias("answer"))
     rows = [r for r in items.distinct().orderBy("item_id", "text").collect() if words(r.text)]
-    used = np.unique(np.concatenate([np.zeros(0, np.int64), *(terms(words(r.text)) for r in rows)]))
+    used = np.unique(np.concatenate([np.zeros(0, np.int64), *(terms(r.text) for r in rows)]))
     place = np.full(TERMS, len(used), np.int32)
     place[used] = np.arange(len(used))
     space = latent_space(items.select("text"), idf[used], place, size) if rows else np.zeros((0, 1))
-    space = np.vstack([space, np.zeros((1, space.shape[1]))]).astype(np.float32)
     vectors = np.zeros((len(rows), space.shape[1]), np.float32)
     for i, r in enumerate(rows):
-        t = terms(words(r.text))
+        t = terms(r.text)
         v = idf[t] @ space[place[t]]
         vectors[i] = v / (np.linalg.norm(v) or 1)
-    rare = lambda found: set(sorted(set(found), key=lambda w: (-idf[terms([w])[0]], w))[:answer_words])
+    nearness = np.vstack([idf[used][:, None] * (space @ vectors.T), np.zeros((1, len(rows)))]).astype(np.float32)
+    rare = lambda found: set(sorted(set(found), key=lambda w: (-idf[terms(w.decode(errors="replace"))].sum(), w))[:answer_words])
     return Benchmark([r.item_id for r in rows], [words(r.text) for r in rows],
-                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, place, space, vectors)
+                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, place, nearness)
 
 
 def contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:

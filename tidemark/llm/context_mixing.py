@@ -109,12 +109,16 @@ def _events(data: np.ndarray, code: Code, bounds: np.ndarray):
         yield _mapped(symbols, bits, bool), [((c ^ node) * _MIX) >> _SHIFT for c in contexts], bounds
 
 
-def count(data: np.ndarray, code: Code, into: np.ndarray) -> None:
-    """Add the bits of a text to the counts ``into[context, 2 * slot + bit]``."""
-    found = [(bits, slots) for bits, slots, _ in _events(data, code, np.zeros(1, int))]
-    for c in range(len(ORDERS)):
-        keys = np.concatenate([2 * slots[c] + bits for bits, slots in found])
-        into[c] += np.bincount(keys, minlength=2 * SLOTS).astype(into.dtype)
+def count(pieces: list[np.ndarray], code: Code, into: np.ndarray) -> None:
+    """Add the bits of some texts to the counts ``into[context, 2 * slot + bit]``."""
+    keys: list[list[np.ndarray]] = [[] for _ in ORDERS]
+    for data in pieces:
+        for bits, slots, _ in _events(data, code, np.zeros(1, int)):
+            for found, s in zip(keys, slots):
+                found.append(2 * s + bits)
+    for row, found in zip(into, keys):
+        if found:
+            row += np.bincount(np.concatenate(found), minlength=2 * SLOTS)
 
 
 def _predictions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -167,7 +171,9 @@ class Model:
             odds = weighted[0].take(gate + packed[0], mode="clip")
             for table, p in zip(weighted[1:], packed[1:]):
                 odds += table.take(gate + p, mode="clip")
-            np.negative(odds, out=odds, where=bits)
-            sums = np.concatenate(([0], np.cumsum(np.log(1 + np.exp(odds)), dtype=np.float64)))
+            odds *= np.float32(1) - np.float32(2) * bits
+            np.exp(odds, out=odds)
+            odds += np.float32(1)
+            sums = np.concatenate(([0], np.cumsum(np.log(odds, out=odds), dtype=np.float64)))
             total += np.diff(sums[bounds])
         return -total / np.log(10)

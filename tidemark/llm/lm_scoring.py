@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tidemark.llm.storage import stored
 #: Words that make up at least one in so many tokens are sent to every worker: at most so many words.
 FREQUENT = 1_000_000
 #: Characters of text handled at once.
-CHUNK = 1_000_000
+CHUNK = 250_000
 
 
 def _chunks(column: pa.Array) -> Iterator[list[list[bytes]]]:
@@ -76,8 +77,8 @@ def train(texts: DataFrame, sample_texts: int = 1000) -> cm.Model:
     code = cm.Code.of(np.bincount(np.concatenate([*sample, np.zeros(1, np.uint8)]), minlength=256))
 
     def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        for chunk in _chunks(batch.column(0)):
-            cm.count(cm.joined(chunk)[0], code, counts)
+        for pieces in batched((cm.joined(chunk)[0] for chunk in _chunks(batch.column(0))), 4):
+            cm.count(pieces, code, counts)
 
     counts = array_sum(texts, count, (len(cm.ORDERS), 2 * cm.SLOTS), np.int32)
     return cm.Model.learn(code, counts, sample)

@@ -110,7 +110,7 @@ def test_code_and_probabilities():
     texts = [prose(rng, 40).encode().split() for _ in range(200)]
     counts = np.zeros((len(context_mixing.ORDERS), 2 * context_mixing.SLOTS), np.int32)
     data = context_mixing.joined(texts)[0]
-    context_mixing.count(data, code, counts)
+    context_mixing.count([data], code, counts)
     model = context_mixing.Model.learn(code, counts, [data])
     together, alone = model.log10(texts), np.array([model.log10([t])[0] for t in texts])
     assert np.allclose(together, alone, rtol=1e-4)

@@ -343,13 +343,14 @@ def test_bucketed_upsert_rewrites_touched_buckets_only(spark, tmp_path):
     first = [(f"k{i}", None, "open") for i in range(40)]
     b1 = spark.createDataFrame(first, schema)
     sinks.incremental_upsert(b1, "tbl", loc, "id", "resolved", buckets=4)
-    bucket_dirs = sorted(p.name for p in (tmp_path / "tbl").iterdir() if p.name.startswith("__bucket4="))
-    assert len(bucket_dirs) == 4
+    before = set(versions.latest(spark, f"{loc}/tbl").parts)
+    assert len(before) == 4
     b2 = spark.createDataFrame([("k3", ts("2024-01-02 00:00:00"), "done"), ("new", None, "n")], schema)
     out = sinks.incremental_upsert(b2, "tbl", loc, "id", "resolved", buckets=64)
     rows = out.collect()
     got = {r["id"]: r["v"] for r in rows}
     assert out.columns == ["id", "resolved", "v"]
+    assert 2 <= len(before & set(versions.latest(spark, f"{loc}/tbl").parts)) < 4
     assert len(got) == 41 and got["k3"] == "done" and got["new"] == "n" and got["k7"] == "open"
     again = sinks.incremental_upsert(b2, "tbl", loc, "id", "resolved")
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
@@ -365,3 +366,23 @@ def test_write_records_row_count_in_run_log(spark, tmp_path):
     rows = sorted(hist.collect(), key=lambda r: r["run_at"])
     assert [r["row_count"] for r in rows] == [25, 10]
     assert rows[-1]["change"] == -15 and rows[-1]["is_latest"] and not rows[0]["is_latest"]
+
+
+def test_failed_rerun_keeps_the_table(spark, tmp_path):
+    sinks.write_table(spark.range(5), "t", str(tmp_path))
+    with pytest.raises(Exception):
+        sinks.write_table(spark.range(5).selectExpr("cast(raise_error('no') as bigint) as id"), "t", str(tmp_path))
+    assert versions.read_table(spark, f"{tmp_path}/t").count() == 5
+
+
+def test_merge_and_append_need_no_success_marker(spark, tmp_path):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for key in "ab":
+            row = spark.createDataFrame([(key, ts(f"2024-01-0{'ab'.index(key) + 1} 00:00:00"))], "id string, t timestamp_ntz")
+            merged = sinks.incremental_upsert(row, "merged", str(tmp_path), "id", "t")
+            added = sinks.incremental_append(row, "added", str(tmp_path), "t")
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert merged.count() == added.count() == 2

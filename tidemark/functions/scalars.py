@@ -258,3 +258,8 @@ def register_sql_functions(spark: SparkSession) -> list[str]:
     for name, params, returns, body in defs:
         sql_function(spark, name, params, returns, body)
     return [d[0] for d in defs]
+
+
+def moment(value) -> Column:
+    """A date, datetime or ISO text as a timestamp without time zone, whatever the driver's own zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -49,7 +49,7 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
 def _as_of_ts(as_of: dt.datetime | dt.date | str | None) -> Column:
     if as_of is None:
         return F.localtimestamp()
-    return F.lit(as_of).cast("timestamp_ntz")
+    return moment(as_of)
 
 
 def filter_recent(df: DataFrame, date_col: str, env: str = "dev", dev_days: int = 7,
@@ -71,7 +71,7 @@ def filter_recent(df: DataFrame, date_col: str, env: str = "dev", dev_days: int
         as_of = dt.datetime.fromisoformat(as_of)
     if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
         as_of = dt.datetime.combine(as_of, dt.time())
-    cutoff = F.lit(as_of - dt.timedelta(days=days)) if as_of is not None else (
+    cutoff = moment(as_of - dt.timedelta(days=days)) if as_of is not None else (
         _as_of_ts(None) - F.make_dt_interval(F.lit(days)))
     return df.where(F.col(date_col) >= cutoff.cast("timestamp_ntz"))
 

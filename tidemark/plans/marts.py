@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import minutes_between, period_start
+from tidemark.functions.scalars import minutes_between, moment, period_start
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.joins import join_valid_version
 
@@ -20,7 +20,7 @@ ASOF = dt.datetime | dt.date | str
 
 
 def _ts(value: ASOF):
-    return F.lit(value).cast("timestamp_ntz")
+    return moment(value)
 
 
 def _date(value: ASOF):

@@ -125,7 +125,7 @@ def source_freshness(sources: Sequence[tuple[FreshnessRule, DataFrame]],
     Strictly older than a threshold trips it; an empty or all-NULL table takes
     the worst configured grade. One aggregate per table.
     """
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    as_of_ts = moment(as_of)
     parts = []
     for rule, df in sources:
         newest = df.agg(F.max(F.expr(rule.loaded_at).cast("timestamp_ntz")).alias("max_loaded_at"))
@@ -158,8 +158,8 @@ def check_history(results: DataFrame, as_of: dt.datetime | str, days_back: int =
         as_of = dt.datetime.fromisoformat(as_of)
     lo = as_of - dt.timedelta(days=days_back)
     keys = ["model", "check", "column"]
-    recent = results.where((F.col("run_at") > F.lit(lo).cast("timestamp_ntz"))
-                              & (F.col("run_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    recent = results.where((F.col("run_at") > moment(lo))
+                              & (F.col("run_at") <= moment(as_of)))
     ranked = recent.withColumn("__rn", F.row_number().over(
         Window.partitionBy(*keys).orderBy(F.desc("run_at")))).where(F.col("__rn") <= max_runs)
     return ranked.groupBy(*keys).agg(
@@ -183,8 +183,8 @@ def row_count_history(runs: DataFrame, as_of: dt.datetime | str, days_back: int
     lo = as_of - dt.timedelta(days=days_back)
     w = Window.partitionBy("model").orderBy("run_at")
     changed = runs.withColumn("change", F.col("row_count") - F.lag("row_count").over(w))
-    inside = changed.where((F.col("run_at") > F.lit(lo).cast("timestamp_ntz"))
-                              & (F.col("run_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    inside = changed.where((F.col("run_at") > moment(lo))
+                              & (F.col("run_at") <= moment(as_of)))
     last = F.max("run_at").over(Window.partitionBy("model"))
     return inside.withColumn("is_latest", F.col("run_at") == last).select(
         "model", F.col("run_at").cast("timestamp_ntz").alias("run_at"),

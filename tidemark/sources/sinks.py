@@ -1,21 +1,25 @@
 """Sinks: views, full tables, stored check failures, environment schemas,
 incremental append and upsert.
 
-Tables are Parquet folders under a ``location`` on shared storage. Every
-writer returns the table as read back, so downstream work starts from the
-stored files instead of recomputing the lineage.
+Tables are versioned Parquet folders (:mod:`tidemark.sources.versions`) under a
+``location`` on shared storage. Every writer returns the table as read back, so
+downstream work starts from the stored files instead of recomputing the lineage.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
+from tidemark.sources import versions
+
+#: Key buckets of a new merged table. Choose so many that one bucket's rows fit a task.
+BUCKETS = 16
 
 
 def table_path(location: str, name: str, schema: str | None = None) -> str:
@@ -23,13 +27,6 @@ def table_path(location: str, name: str, schema: str | None = None) -> str:
     return f"{base}/{schema}/{name}" if schema else f"{base}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p)) and bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
-
-
 def write_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` without storing it; the view is recomputed on each read."""
     df.createOrReplaceTempView(name)
@@ -38,7 +35,7 @@ def write_view(df: DataFrame, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = (),
                 schema: str | None = None, run_log: str | None = None) -> DataFrame:
-    """Store the whole result; a rerun replaces it with the same table.
+    """Store the whole result; a rerun replaces the table, and a failed one leaves it as it was.
 
     ``partition_by`` lays the folder out by those columns so later filters
     on them prune whole directories. With ``run_log`` (a folder), the row
@@ -50,20 +47,16 @@ def write_table(df: DataFrame, name: str, location: str, partition_by: Sequence[
     path = table_path(location, name, schema)
     obs = Observation(f"rows_{name}") if run_log else None
     out = df.observe(obs, F.count(F.lit(1)).alias("row_count")) if obs else df
-    w = out.write.mode("overwrite").format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
-    spark = df.sparkSession
+    spark, folder = df.sparkSession, versions.new_folder(path)
+    out.write.parquet(folder, partitionBy=list(partition_by) or None)
     if obs is not None:
         count = obs.get["row_count"]
         spark.createDataFrame(
             [(name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), count)],
             "model string, run_at timestamp_ntz, row_count bigint",
         ).write.mode("append").parquet(run_log)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    before = versions.latest(spark, path)
+    return versions.commit(spark, path, versions.Version(df.schema, ((0, folder),), number=before.number if before else 0))
 
 
 def write_tables(items: Sequence[tuple[DataFrame, str]], location: str,
@@ -114,13 +107,9 @@ def generate_schema_name(default_schema: str, target: str, custom_schema: str |
 
 def publish(df: DataFrame, name: str, location: str, target: str, default_schema: str = "main",
             custom_schema: str | None = None, is_seed: bool = False) -> DataFrame:
-    """Write ``df`` as a table in the schema :func:`generate_schema_name` picks."""
+    """Write ``df`` as a table in the schema :func:`generate_schema_name` picks, and as a view of its name."""
     schema = generate_schema_name(default_schema, target, custom_schema, is_seed)
-    return write_table(df, name, location, schema=schema)
-
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return write_view(write_table(df, name, location, schema=schema), name)
 
 
 def incremental_append(df: DataFrame, name: str, location: str, cursor: str,
@@ -134,14 +123,18 @@ def incremental_append(df: DataFrame, name: str, location: str, cursor: str,
     """
     spark = df.sparkSession
     path = table_path(location, name)
-    current = None if full_refresh else _read_if_exists(spark, path)
-    if current is None:
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    high = current.agg(F.max(cursor)).first()[0]
-    new_rows = df if high is None else df.where(F.col(cursor) > F.lit(high))
-    new_rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    before = versions.latest(spark, path)
+    kept = ()
+    if before and not full_refresh:
+        kept = before.parts
+        # the maximum travels as text, which no time zone of the driver shifts
+        high = versions.read(spark, before).agg(F.max(cursor).cast("string")).first()[0]
+        if high is not None:
+            df = df.where(F.col(cursor) > F.lit(high).cast(before.schema[cursor].dataType))
+        df = df.select(*before.schema.names)
+    folder = versions.new_folder(path)
+    df.write.parquet(folder)
+    return versions.commit(spark, path, versions.Version(df.schema, (*kept, (0, folder)), number=before.number if before else 0))
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
@@ -149,101 +142,43 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-BUCKET_BYTES = 256 * 1024 * 1024
+def merge_rows(df: DataFrame, path: str, keys: str | Sequence[str], pick: Callable[[DataFrame], DataFrame],
+               full_refresh: bool = False, buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``df`` into the table at ``path``, of whose rows ``pick`` keeps one per key.
 
-
-def _bucket_count(df: DataFrame, bucket_bytes: int = BUCKET_BYTES, most: int = 8192) -> int:
-    """Buckets for a new table: about one per ``bucket_bytes`` of the optimizer's size estimate.
-
-    An unknown size (the planner's default estimate) gives one bucket; pass
-    ``buckets`` explicitly for a target known to be large.
-    """
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return 1
-    unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)).rstrip("bB") or 0)
-    if size >= unknown:
-        return 1
-    return max(1, min(most, -(-size // bucket_bytes)))
-
-
-def _merge_buckets(df: DataFrame, path: str, key_cols: list[str], order: list[str],
-                   full_refresh: bool, buckets: int | None) -> DataFrame:
-    """Merge ``df`` into the bucketed table at ``path``; per key the greatest ``order`` wins.
-
-    The incoming row wins a tie. Only buckets the incoming rows touch are
-    read and rewritten (dynamic partition overwrite). The bucket count is
-    fixed when the table is created (given, or from the size estimate) and
-    kept in the partition column's name, ``__bucket<n>``; a table of one
-    bucket is stored unpartitioned and rewritten whole.
+    ``pick`` also sees ``__incoming``, 1 for rows of ``df`` and 0 for stored ones.
+    Rows are stored by a hash bucket of their key, and only the buckets that
+    ``df`` touches are read and written anew. ``buckets`` is fixed when the table
+    is created. Only the touched bucket numbers reach the Spark driver.
     """
-    spark = df.sparkSession
-    cols = df.columns
-    current = None if full_refresh else _read_if_exists(spark, path)
-    if current is not None:
-        stored_col = next((c for c in current.columns if c.startswith("__bucket")), None)
-        n = int(stored_col[len("__bucket"):]) if stored_col else 1
-    else:
-        n = buckets or _bucket_count(df)
-    if n == 1:
-        incoming = df.withColumn("__incoming", F.lit(1))
-        if current is not None:
-            incoming = current.select(*cols).withColumn("__incoming", F.lit(0)).unionByName(incoming)
-        merged = latest_per_key(incoming, key_cols, [*order, "__incoming"]).drop("__incoming")
-        if current is not None:
-            merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    bcol = f"__bucket{n}"
-    incoming = df.withColumn(bcol, key_bucket(key_cols, n)).withColumn("__incoming", F.lit(1))
-    if current is not None:
-        touched = [r[0] for r in incoming.select(bcol).distinct().collect()]
-        if not touched:
-            return current.select(*cols)
-        stored = (current.where(F.col(bcol).isin(touched))
-                  .select(*cols, bcol).withColumn("__incoming", F.lit(0)))
-        incoming = stored.unionByName(incoming)
-    merged = latest_per_key(incoming, key_cols + [bcol], [*order, "__incoming"]).drop("__incoming")
-    # One task per bucket once there are enough buckets to keep every core busy.
-    writer = merged.repartition(bcol) if n >= spark.sparkContext.defaultParallelism else merged
-    if current is not None:
-        writer = writer.checkpoint(eager=True)
-        (writer.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(bcol).parquet(path))
-    else:
-        writer.write.mode("overwrite").partitionBy(bcol).parquet(path)
-    return spark.read.parquet(path).select(*cols)
+    spark, keys = df.sparkSession, [keys] if isinstance(keys, str) else list(keys)
+    before = versions.latest(spark, path)
+    current = None if full_refresh else before
+    n, schema = (current.buckets, current.schema) if current else (buckets, df.schema)
+    rows, kept = df.select(*schema.names, F.lit(1).alias("__incoming")), []
+    if current:
+        touched = {r[0] for r in df.select(key_bucket(keys, n)).distinct().collect()}
+        kept = [p for p in current.parts if p[0] not in touched]
+        old = versions.Version(schema, tuple(p for p in current.parts if p[0] in touched))
+        rows = versions.read(spark, old).withColumn("__incoming", F.lit(0)).unionByName(rows)
+    folder = versions.new_folder(path)
+    (pick(rows).select(*schema.names, key_bucket(keys, n).alias("__bucket")).repartition("__bucket")
+     .write.partitionBy("__bucket").parquet(folder))
+    new = [(int(name.split("=")[1]), f"{folder}/{name}") for name in versions.names(spark, folder) if name.startswith("__bucket=")]
+    return versions.commit(spark, path, versions.Version(schema, (*kept, *new), n, before.number if before else 0))
 
 
 def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequence[str],
-                       order_by: str, full_refresh: bool = False, buckets: int | None = None) -> DataFrame:
+                       order_by: str, full_refresh: bool = False, buckets: int = BUCKETS) -> DataFrame:
     """Merge ``df`` into the target: per key the row with the greatest ``order_by`` wins.
 
     A NULL ``order_by`` loses to any value; on a tie the incoming row wins.
-    The target is laid out in folders by a hash bucket of the key, so a
-    merge reads and rewrites only the buckets the incoming rows touch
-    (dynamic partition overwrite); every other bucket stays as it is. Only
-    the list of touched buckets (at most ``buckets`` numbers) reaches the
-    Spark driver. The merged buckets are checkpointed to the session's
-    checkpoint folder before they replace the target, so no file is
-    overwritten while it is being read. One writer at a time.
-
-    ``buckets`` is fixed when the target is created; by default about one
-    bucket per 256 MB of the first delivery's size estimate, so one bucket
-    fits a task. Each bucket folder is written by one task. The pick of the latest
-    row runs before the bucket shuffle, with a partial per-task limit, so a
-    key repeated in a large share of the incoming rows is reduced first.
+    See :func:`merge_rows` for how the target is stored.
     """
-    key_cols = [keys] if isinstance(keys, str) else list(keys)
-    return _merge_buckets(df, table_path(location, name), key_cols, [order_by], full_refresh, buckets)
-
+    return merge_rows(df, table_path(location, name), keys,
+                      lambda rows: latest_per_key(rows, keys, [order_by, "__incoming"]), full_refresh, buckets)
 
-def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], buckets: int | None = None) -> DataFrame:
-    """Replace the stored rows of the keys in ``df`` with ``df``'s rows; add new keys.
 
-    ``df`` must hold one row per key. Like :func:`incremental_upsert`, only
-    the key buckets present in ``df`` are rewritten.
-    """
-    key_cols = [keys] if isinstance(keys, str) else list(keys)
-    return _merge_buckets(df, path, key_cols, [], False, buckets)
+def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+    """Replace the stored rows of the keys in ``df``, one row each, with ``df``'s rows; add new keys."""
+    return merge_rows(df, path, keys, lambda rows: latest_per_key(rows, keys, "__incoming"), buckets=buckets)

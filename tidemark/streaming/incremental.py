@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.dedup import first_per_key
 from tidemark.plans.entities import invoice_settlement
-from tidemark.sources.sinks import replace_rows
+from tidemark.sources import versions
+from tidemark.sources.sinks import merge_rows, replace_rows, write_table
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -45,57 +47,28 @@ def incremental_stream(source: DataFrame, transform: Callable[[DataFrame], DataF
     return spark.read.schema(out_schema).parquet(target_dir)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def earliest_payment_stream(payments: DataFrame) -> DataFrame:
-    """Streaming aggregate: the earliest payment per invoice (NULL ``paid_on`` last).
-
-    ``min_by`` over an ordering struct keeps one row of state per invoice in
-    the state store, partitioned by invoice across executors.
-    """
-    order = F.struct(F.col("paid_on").isNull().alias("undated"), F.col("paid_on"), F.col("payment_id"))
-    row = F.struct("payment_id", "invoice_ref", "paid_on", "amount", "method")
-    return (payments.where(F.col("invoice_ref").isNotNull()).groupBy("invoice_ref")
-            .agg(F.min_by(row, order).alias("p")).select("p.*"))
-
-
 def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payments_stream: DataFrame,
                                  target_dir: str, checkpoint: str) -> DataFrame:
-    """Keep invoice settlement current while payments arrive as a stream.
-
-    A stateful aggregate emits, per micro-batch, only invoices whose earliest
-    payment changed. The first micro-batch writes the whole settlement;
-    later ones rebuild the rows of the changed invoices only (a semi-join
-    against the batch) and replace them in the key buckets they fall in. An
-    earlier payment that arrives late replaces the one shown. The final
-    table equals the batch settlement whatever order the payments arrive in.
+    """Bring invoice settlement up to date with the payments that arrived as a stream.
+
+    Each micro-batch is merged into a stored table of the earliest payment per
+    invoice, which is the only state: repeating a batch changes nothing, and an
+    earlier payment that arrives late replaces the one stored. The settlement is
+    then built from that table and the invoices as they are now, so it equals the
+    batch settlement whatever order invoices and payments arrive in.
     """
-    settlement_path = f"{target_dir.rstrip('/')}/invoice_settlement"
+    earliest = f"{target_dir.rstrip('/')}/earliest_payments"
+    pick = lambda rows: first_per_key(rows, "invoice_ref", "paid_on", "payment_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not _path_exists(spark, settlement_path):
-            replace_rows(invoice_settlement(invoices, batch), settlement_path, "invoice_id")
-            return
-        changed = invoices.join(batch.select(F.col("invoice_ref").alias("invoice_id")).distinct(),
-                                "invoice_id", "left_semi")
-        replace_rows(invoice_settlement(changed, batch), settlement_path, "invoice_id")
-
-    query = (earliest_payment_stream(payments_stream).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint).foreachBatch(apply)
+        merge_rows(batch.where("invoice_ref is not null"), earliest, "invoice_ref", pick)
+
+    query = (payments_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    if not _path_exists(spark, settlement_path):
-        empty = payments_stream.sparkSession.createDataFrame(
-            [], "payment_id string, invoice_ref string, paid_on date, amount decimal(10,2), method string")
-        replace_rows(invoice_settlement(invoices, empty), settlement_path, "invoice_id")
-    stored = spark.read.parquet(settlement_path)
-    return stored.select(*[c for c in stored.columns if not c.startswith("__bucket")])
+    payments = (versions.read_table(spark, earliest) if versions.latest(spark, earliest)
+                else spark.createDataFrame([], payments_stream.schema))
+    return write_table(invoice_settlement(invoices, payments), "invoice_settlement", target_dir)
 
 
 def daily_counts_stream(spark: SparkSession, events_stream: DataFrame, time_col: str, group_col: str,
@@ -117,5 +90,5 @@ def daily_counts_stream(spark: SparkSession, events_stream: DataFrame, time_col:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    stored = spark.read.parquet(target_dir)
-    return stored.select(*[c for c in stored.columns if not c.startswith("__bucket")])
+    return (versions.read_table(spark, target_dir) if versions.latest(spark, target_dir)
+            else spark.createDataFrame([], counts.schema))

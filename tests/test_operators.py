@@ -25,7 +25,7 @@ from tidemark.operators import aggregates, filters, relations
 from tidemark.operators.dedup import first_per_key, flag_duplicates, latest_per_key
 from tidemark.operators.joins import has_at_most, join_valid_version, match_rows
 from tidemark.plans import marts, monitoring, staging
-from tidemark.sources import sinks
+from tidemark.sources import sinks, versions
 
 FAILS = (PySparkException, Py4JJavaError)
 

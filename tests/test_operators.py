@@ -23,7 +23,7 @@ from tidemark.functions.scalars import (
 from tidemark.jobs import analyses
 from tidemark.operators import aggregates, filters, relations
 from tidemark.operators.dedup import first_per_key, flag_duplicates, latest_per_key
-from tidemark.operators.joins import has_at_most, join_valid_version, match_rows
+from tidemark.operators.joins import join_valid_version, match_rows
 from tidemark.plans import marts, monitoring, staging
 from tidemark.sources import sinks, versions
 
@@ -141,10 +141,13 @@ def test_valid_version_same_rows_broadcast_or_shuffled(spark):
         [("HOT", dt.date(2020, 1, 1), None, "base"), ("HOT", dt.date(2024, 6, 1), dt.date(2024, 8, 31), "promo"),
          ("HOT", dt.date(2024, 6, 1), dt.date(2024, 6, 30), "promo"), (None, dt.date(2020, 1, 1), None, "nokey")],
         "code string, valid_from date, valid_to date, name string")
-    runs = [sorted(tuple(r) for r in join_valid_version(facts, versions, "code", "at", ["name"], fact_key="id",
-                                                        broadcast_versions=b).collect())
-            for b in (True, False, None)]
-    assert runs[0] == runs[1] == runs[2]
+    runs, threshold = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for most in (threshold, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+        runs.append(sorted(tuple(r) for r in join_valid_version(facts, versions, "code", "at", ["name"],
+                                                                fact_key="id").collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert runs[0] == runs[1]
     got = dict((r[0], r[-1]) for r in runs[0])
     assert len(got) == 62
     assert got["n1"] is None and got["e1"] is None
@@ -152,11 +155,29 @@ def test_valid_version_same_rows_broadcast_or_shuffled(spark):
     assert {got[f"h{i}"] for i in range(60) if not 6 <= 1 + i % 12 <= 8} == {"base"}
 
 
-def test_has_at_most_bound(spark):
-    df = spark.range(5)
-    assert has_at_most(df, 5) and has_at_most(df, 9)
-    assert not has_at_most(df, 4)
-    assert has_at_most(df.limit(0), 0)
+def test_adopted_table_replaces_the_one_before(spark, tmp_path):
+    sinks.write_table(spark.range(3), "t", f"{tmp_path}/old")
+    sinks.write_table(spark.range(5), "t", f"{tmp_path}/new")
+    sinks.adopt_table(spark, f"{tmp_path}/new/t", f"{tmp_path}/old/t")
+    assert versions.read_table(spark, f"{tmp_path}/old/t").count() == 5
+
+
+def test_flagged_duplicates_of_a_missing_key(spark):
+    rows = [(None, dt.date(2024, 1, 1 + i % 3) if i % 4 else None, i) for i in range(24)] + [("a", None, 99)]
+    got = flag_duplicates(spark.createDataFrame(rows, "k string, d date, id int"), "k", "d", "id").collect()
+    want = sorted((r for r in rows if r[0] is None), key=lambda r: (r[1] is None, r[1] or dt.date.min, r[2]))
+    assert sorted((r.rn, r.id) for r in got if r.k is None) == [(n, r[2]) for n, r in enumerate(want, 1)]
+    assert [(r.rn, r.is_duplicate) for r in got if r.k == "a"] == [(1, False)]
+
+
+def test_malformed_json_and_padded_amounts_are_missing(spark):
+    # the broken texts are made up for this test
+    texts = ['{"make":"x"}', "{'make':'x'}", '{"make":"x"} trailing', '{"make":"x"', None, ' {"make":"x"}\n']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string")
+    got = {r.id: r.make for r in unpack_json(df, "t", {"make": ("make", "string")}).collect()}
+    assert got == {0: "x", 1: None, 2: None, 3: None, 4: None, 5: "x"}
+    fee = spark.createDataFrame([("\t12.50\n",)], "t string").select(safe_decimal("t")).first()[0]
+    assert str(fee) == "12.50"
 
 
 def test_pivot_discovers_sorted_values_and_bounds_them(spark):

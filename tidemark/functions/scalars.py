@@ -88,12 +88,12 @@ def parse_yyyymmdd(col: ColumnOrName) -> Column:
 def safe_decimal(col: ColumnOrName, precision: int = 10, scale: int = 2) -> Column:
     """Read text or a float as ``decimal(precision, scale)``; NULL on junk or overflow.
 
-    Text is trimmed and must be a plain decimal number; extra decimals round
+    Text loses its outer white space and must be a plain decimal number; extra decimals round
     half up. Floats are rounded to ``scale`` places.
     """
     c = _col(col)
     target = f"decimal({precision},{scale})"
-    text = F.trim(c.cast("string"))
+    text = F.btrim(c.cast("string"), F.lit(" \t\n\r\f\v"))
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(target))
 
 
@@ -152,7 +152,9 @@ def unpack_json(
     keys = list(dict.fromkeys(key for _, (key, _t) in items))
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
     tmp = f"__{col}_parsed"
-    parsed = F.from_json(F.col(col), schema)
+    # the parser stops at the end of the first value, so text after it is looked for apart
+    whole = F.col(col).rlike(r"\}\s*$")
+    parsed = F.when(whole, F.from_json(F.col(col), schema, {"allowSingleQuotes": "false"}))
     if strict:
         bad = F.col(col).isNotNull() & F.try_parse_json(F.col(col)).isNull()
         parsed = F.when(bad, F.raise_error(F.concat(F.lit(f"invalid JSON in {col}: "), F.col(col)))).otherwise(parsed)

@@ -24,6 +24,7 @@ from tidemark.operators.dedup import distinct_rows, flag_duplicates
 from tidemark.operators.joins import match_rows
 from tidemark.plans import entities, marts, monitoring
 from tidemark.sources.readers import read_raw
+from tidemark.sources.sinks import write_view
 
 # Regions reported as columns in the monthly incident overview.
 REPORTED_REGIONS = ("central", "north", "east", "south", "west", "islands")
@@ -39,23 +40,23 @@ CONTRACT_FLOOR = "2024-01-01"
 # ----------------------------------------------------------------- staging
 
 def stage_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged CRM customers with address and preferences unpacked."""
-    return staged(spark, raw_dir, "customers")
+    """Staged CRM customers with address and preferences unpacked; published as a view."""
+    return write_view(staged(spark, raw_dir, "customers"), "stg__crm_customers")
 
 
 def stage_contracts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged contracts with the text fee as a decimal."""
-    return staged(spark, raw_dir, "contracts")
+    """Staged contracts with the text fee as a decimal; published as a view."""
+    return write_view(staged(spark, raw_dir, "contracts"), "stg__crm_contracts")
 
 
 def stage_invoices(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged invoices; invalid date text fails the job."""
-    return staged(spark, raw_dir, "invoices")
+    """Staged invoices; invalid date text fails the job. Published as a view."""
+    return write_view(staged(spark, raw_dir, "invoices"), "stg__billing_invoices")
 
 
 def stage_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged payments, every delivered row kept."""
-    return staged(spark, raw_dir, "payments")
+    """Staged payments, every delivered row kept; published as a view."""
+    return write_view(staged(spark, raw_dir, "payments"), "stg__billing_payments")
 
 
 def stage_activations(spark: SparkSession, raw_dir: str) -> DataFrame:

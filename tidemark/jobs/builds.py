@@ -9,7 +9,9 @@ from tidemark.jobs.common import all_staged, output_dir, staged
 from tidemark.operators.checks import failing_rows, run_checks
 from tidemark.plans import entities
 from tidemark.plans.quality import declared_checks, model_frames
-from tidemark.sources.sinks import publish, store_failures_all, write_table, write_tables, write_view
+from tidemark.session import unique_name
+from tidemark.sources.sinks import (adopt_table, publish, store_failures_all, table_path, write_table, write_tables,
+                                    write_view)
 
 MODEL_TABLES = ("customers_enriched", "invoice_settlement", "customer_activations",
                 "incidents_enriched", "customer_360")
@@ -119,15 +121,16 @@ def gated_build(spark: SparkSession, raw_dir: str, location: str | None = None,
                 warn_error: bool = False) -> DataFrame:
     """Build behind a quality gate: publish the model tables only when no check is ``error``.
 
-    Models are built in a run-private staging folder and checked there; only
-    a passing run copies them to ``location``, so a blocked run leaves the
-    published tables exactly as they were.
+    Each run builds and checks its models in a new folder under ``location``. A
+    passing run makes them the published tables without copying their data; a
+    blocked one leaves the published tables exactly as they were.
     """
     out = output_dir(spark, "gated_build", location)
-    staging_dir = output_dir(spark, "gated_build_staging", None)
+    staging_dir = f"{out}/{unique_name('build')}"
     models = build_models(spark, raw_dir, staging_dir)
     summary = _check_run(spark, raw_dir, staging_dir, models, warn_error)
     blocked = summary.where(F.col("status") == "error").limit(1).count() > 0
     if not blocked:
-        write_tables([(models[name], name) for name in MODEL_TABLES], out)
+        for name in MODEL_TABLES:
+            adopt_table(spark, table_path(staging_dir, name), table_path(out, name))
     return summary

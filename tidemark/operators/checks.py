@@ -169,12 +169,7 @@ def failing_rows(c: Check, models: dict[str, DataFrame]) -> DataFrame:
 
 def _count_key_check(c: Check, models: dict[str, DataFrame]) -> DataFrame:
     """Failure count of one key check as a one-row frame (distributed count)."""
-    rows = failing_rows(c, models)
-    if c.kind == "at_least_one":
-        fails = F.count(F.lit(1))
-    else:
-        fails = F.count(F.lit(1))
-    return rows.agg(fails.cast("bigint").alias("failures")).select(
+    return failing_rows(c, models).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
         F.lit(c.model).alias("model"), F.lit(c.kind).alias("check"),
         F.lit(c.column).alias("column"), F.col("failures"))
 
@@ -256,14 +251,14 @@ def run_checks(checks: Sequence[Check], models: dict[str, DataFrame],
     """Summary of a check suite: ``model, check, column, severity, failures, status``.
 
     ``status`` is ``pass`` at zero failures, else the check's severity;
-    ``warn_error`` promotes warnings to errors.
+    ``warn_error`` gives failed warnings the status ``error``.
     """
     spark = models[next(iter(models))].sparkSession
-    sev_rows = [(c.model, c.kind, c.column, "error" if warn_error else c.severity) for c in checks]
+    sev_rows = [(c.model, c.kind, c.column, c.severity) for c in checks]
     severities = spark.createDataFrame(sev_rows, "model string, check string, column string, severity string")
     counts = check_failures(checks, models)
     summary = counts.join(F.broadcast(severities), ["model", "check", "column"], "inner")
     return summary.select(
         "model", "check", "column", "severity", "failures",
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"),
+        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("error") if warn_error else F.col("severity")).alias("status"),
     )

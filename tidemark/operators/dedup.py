@@ -9,6 +9,7 @@ rows does not land whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,9 +47,23 @@ def latest_per_key(df: DataFrame, keys: Cols, order_by: Cols, tiebreak: Cols | N
 
 
 def flag_duplicates(df: DataFrame, keys: Cols, order_by: Cols, tiebreak: Cols | None = None) -> DataFrame:
-    """Keep every row; add ``rn`` (1, 2, ... per key, earliest first) and ``is_duplicate``."""
-    w = _window(keys, order_by, tiebreak, descending=False)
-    return df.withColumn("rn", F.row_number().over(w)).withColumn("is_duplicate", F.col("rn") > 1)
+    """Keep every row; add ``rn`` (1, 2, ... per key, earliest first) and ``is_duplicate``.
+
+    Rows are numbered within a key and order value, after the number of rows with
+    earlier values, so a key with very many rows (such as a missing one) is
+    spread over tasks by its order values.
+    """
+    at = [*_names(keys), *_names(order_by)]
+    order = [F.asc_nulls_last(f"__at{i}") for i in range(len(_names(keys)), len(at))]
+    earlier = (Window.partitionBy(*(f"__at{i}" for i in range(len(_names(keys))))).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    counts = (df.groupBy(*(F.col(c).alias(f"__at{i}") for i, c in enumerate(at))).agg(F.count("*").alias("__n"))
+              .withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__at{i}")) for i, c in enumerate(at)])
+    within = F.row_number().over(_window(at, [], tiebreak or at[:1], descending=False))
+    return (df.withColumn("__rn", within).join(counts, same)
+            .withColumn("rn", (F.col("__rn") + F.col("__before")).cast("int")).withColumn("is_duplicate", F.col("rn") > 1)
+            .drop("__rn", "__before", *(f"__at{i}" for i in range(len(at)))))
 
 
 def distinct_rows(df: DataFrame, keys: Cols | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import moment
+
 ENVIRONMENTS = ("dev", "test", "prod")
 
 

@@ -11,14 +11,6 @@ from tidemark.operators.dedup import first_per_key, latest_per_key
 
 On = str | Sequence[str] | Mapping[str, str]
 
-# Largest version table (rows) that join_valid_version broadcasts when it checks the size itself.
-BROADCAST_VERSION_ROWS = 500_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows; the scan stops one row past the bound."""
-    return df.limit(rows + 1).count() <= rows
-
 
 def _pairs(on: On) -> list[tuple[str, str]]:
     if isinstance(on, str):
@@ -103,20 +95,15 @@ def join_valid_version(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     fact_key: str | Sequence[str] | None = None,
-    broadcast_versions: bool | None = None,
 ) -> DataFrame:
     """Attach the version in force on ``facts.at``: ``valid_from <= at <= valid_to``.
 
     A NULL ``valid_to`` is open-ended. When versions overlap, the one with the
     latest ``valid_from`` wins. Facts without a version keep NULL columns.
     ``fact_key`` (unique per fact row) identifies facts when picking among
-    overlapping versions; it defaults to every fact column.
-    ``broadcast_versions`` True broadcasts the versions, False shuffles both
-    sides on the key. None (the default) counts the versions first and
-    broadcasts them only when they hold at most ``BROADCAST_VERSION_ROWS``
-    rows; then a key holding many of the facts is never gathered into one
-    shuffle partition. Larger version tables take the shuffle join, where
-    adaptive skew splitting handles hot keys.
+    overlapping versions; it defaults to every fact column. Spark broadcasts a
+    version table under its byte threshold, and otherwise splits hot keys of the
+    shuffle join at run time.
     """
     cols = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
     pairs = _pairs(on)
@@ -127,10 +114,6 @@ def join_valid_version(
         F.col(valid_to).alias("__vt"),
         *[F.col(src).alias(dst) for dst, src in cols.items()],
     )
-    if broadcast_versions is None:
-        broadcast_versions = has_at_most(v, BROADCAST_VERSION_ROWS)
-    if broadcast_versions:
-        v = F.broadcast(v)
     cond = None
     for i, (lk, _rk) in enumerate(pairs):
         c = F.col(lk) == F.col(f"__v{i}")

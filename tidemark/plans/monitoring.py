@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import moment
 from tidemark.operators.relations import date_spine
 
 TRAINING_BUCKETS = 14
@@ -146,13 +147,12 @@ def source_freshness(sources: Sequence[tuple[FreshnessRule, DataFrame]],
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def check_history(results: DataFrame, as_of: dt.datetime | str, days_back: int = 7,
-                  max_runs: int = 720) -> DataFrame:
+def check_history(results: DataFrame, as_of: dt.datetime | str, days_back: int = 7) -> DataFrame:
     """Per check over recent runs: the latest status and pass, warn and error counts.
 
     ``results`` is the accumulated log of check and freshness results with
-    ``run_at, model, check, column, status``. Runs in ``(as_of - days_back,
-    as_of]`` count, at most ``max_runs`` per check (the most recent).
+    ``run_at, model, check, column, status``. All runs in ``(as_of - days_back,
+    as_of]`` count.
     """
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
@@ -160,9 +160,7 @@ def check_history(results: DataFrame, as_of: dt.datetime | str, days_back: int =
     keys = ["model", "check", "column"]
     recent = results.where((F.col("run_at") > moment(lo))
                               & (F.col("run_at") <= moment(as_of)))
-    ranked = recent.withColumn("__rn", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(F.desc("run_at")))).where(F.col("__rn") <= max_runs)
-    return ranked.groupBy(*keys).agg(
+    return recent.groupBy(*keys).agg(
         F.max_by("status", "run_at").alias("latest_status"),
         F.max("run_at").alias("latest_run_at"),
         F.count(F.lit(1)).alias("runs"),

@@ -30,5 +30,5 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def unique_name(prefix: str) -> str:
-    """A table name that no other run uses, for per-run scratch tables."""
+    """A name that no other run uses."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,12 @@ def write_tables(items: Sequence[tuple[DataFrame, str]], location: str,
         return {name: f.result() for name, f in futures.items()}
 
 
+def adopt_table(spark: SparkSession, built: str, path: str) -> DataFrame:
+    """Make the table at ``path`` consist of the data of the table at ``built``, without copying it."""
+    before = versions.latest(spark, path)
+    return versions.commit(spark, path, replace(versions.latest(spark, built), number=before.number if before else 0))
+
+
 def store_failures(violations: DataFrame, name: str, location: str) -> DataFrame:
     """Save a check's offending rows as table ``name``."""
     return write_table(violations, name, location, schema="test_failures")

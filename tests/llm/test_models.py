@@ -102,6 +102,26 @@ def test_mixture_follows_its_targets(spark):
     assert mixing.mix(docs.limit(0), mixing.kind_of_text(F.col("text"))).count() == 0
 
 
+def test_odd_documents_do_not_shrink_the_mixture(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id doc_id", "repeat('word ', 20) text", "if(id % 3 = 0, 'hot', concat('s', id % 7)) source", "'en' lang")
+    odd = spark.createDataFrame([(-1, "", "s1", "en"), (-2, None, "s2", "en"), (-3, "one", "rare", "xx")],
+                                "doc_id long, text string, source string, lang string")
+    topic = mixing.kind_of_text(F.col("text"))
+    kept, more = mixing.mix(docs, topic).count(), mixing.mix(docs.union(odd), topic)
+    assert kept > 10_000 and abs(more.count() - kept) < 0.02 * kept
+    assert more.where("doc_id < 0").count() == 3
+
+
+def test_keep_rates():
+    tokens, weights = np.array([1000, 1000, 1, 0.0]), np.array([0.3, 0.699, 0.001, 0])
+    rates = mixing.keep_rates(tokens, weights)
+    lacking = np.maximum(0, weights - tokens * rates / (tokens[0] * rates[0] / weights[0])).sum()
+    assert rates[1] == rates[2] == rates[3] == 1 and math.isclose(lacking, 0.01)
+    assert (mixing.keep_rates(tokens, tokens / tokens.sum()) == 1).all()
+    assert (mixing.keep_rates(np.zeros(2), np.zeros(2)) == 1).all() and len(mixing.keep_rates(np.zeros(0), np.zeros(0))) == 0
+
+
 def test_code_and_probabilities():
     rng = random.Random(5)
     code = context_mixing.Code.of(np.arange(256))

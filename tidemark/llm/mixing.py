@@ -2,7 +2,7 @@
 
 Token weights of (source, language, topic) cells are raked until all three
 marginals meet their targets. Each document is then kept with the probability
-that gives its cell its share.
+that gives its cell its share. Cells too small for their share are kept whole.
 """
 
 from __future__ import annotations
@@ -41,6 +41,24 @@ def rake(tokens: np.ndarray, groups: Sequence[np.ndarray], targets: Sequence[np.
     return weights
 
 
+def keep_rates(tokens: np.ndarray, weights: np.ndarray, missing: float = 0.01) -> np.ndarray:
+    """The share of each cell to keep, so that kept tokens are in proportion to ``weights``.
+
+    The sample is made as large as possible while cells that are kept whole and
+    still fall short lack at most ``missing`` of it. A cell's say is thus bounded
+    by its weight, and one odd document cannot shrink the sample. Cells without
+    tokens have no target and are kept whole.
+    """
+    ratio = np.divide(weights, tokens, out=np.zeros(len(tokens)), where=tokens > 0)
+    order = np.argsort(-ratio)[:np.count_nonzero(ratio)]
+    if not len(order):
+        return np.ones(len(tokens))
+    weight, held = np.cumsum(weights[order]), np.cumsum(tokens[order])
+    short = np.flatnonzero(weight - held * ratio[order] <= missing)[-1]
+    size = 1 / ratio[order[-1]] if short == len(order) - 1 else held[short] / (weight[short] - missing)
+    return np.where(tokens > 0, np.minimum(size * ratio, 1), 1)
+
+
 def _count(text: Column, char: str) -> Column:
     """How often a character occurs in a text."""
     return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
@@ -57,11 +75,11 @@ def kind_of_text(text: Column) -> Column:
 def probabilities(docs: DataFrame, topic: Column, power: float = 0.8) -> DataFrame:
     """One row per cell of ``docs(text, source, lang)``: its tokens, target share and sampling probability.
 
-    Targets are tempered token shares of each marginal. The cell that is shortest
-    of its target is kept whole, and all others in proportion. Nulls form a
-    group of their own. Tokens are counted by spaces.
+    Targets are tempered token shares of each marginal, and ``keep_rates`` turns
+    them into probabilities. Nulls form a group of their own. Tokens are counted
+    by spaces; an empty text has none.
     """
-    tokens = F.coalesce(_count(F.col("text"), " "), F.lit(0)) + 1
+    tokens = F.when(F.length("text") > 0, _count(F.col("text"), " ") + 1).otherwise(0)
     cells = (docs.select(F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
                          topic.alias("topic"), tokens.alias("tokens"))
              .groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")))
@@ -73,9 +91,8 @@ def probabilities(docs: DataFrame, topic: Column, power: float = 0.8) -> DataFra
         groups.append(np.array([values[r[name]] for r in found], int))
         targets.append(tempered(np.bincount(groups[-1], tokens, len(values)), power))
     weights = rake(tokens, groups, targets)
-    ratio = weights / np.maximum(tokens, 1)
-    kept = ratio / max(ratio.max(initial=0), 1e-300)
-    rows = [(r.source, r.lang, r.topic, int(r.tokens), int(r.docs), float(w), float(p)) for r, w, p in zip(found, weights, kept)]
+    rows = [(r.source, r.lang, r.topic, int(r.tokens), int(r.docs), float(w), float(p))
+            for r, w, p in zip(found, weights, keep_rates(tokens, weights))]
     return docs.sparkSession.createDataFrame(
         rows, "source string, lang string, topic string, tokens long, docs long, target double, probability double")
 

@@ -66,6 +66,16 @@ def test_benchmark_passages_are_found_also_paraphrased(spark):
     assert decontamination.contaminated(docs.limit(0), found).count() == 0
 
 
+def test_exact_copies_are_found_in_a_large_benchmark(spark):
+    rng = random.Random(8)
+    items = [(i, prose(rng, rng.randint(12, 40))) for i in range(3000)]
+    rows = [(i, f"{prose(rng, rng.randint(0, 60))} {items[i * 15][1]} {prose(rng, 60)}") for i in range(200)]
+    docs = spark.createDataFrame(rows + [(1000 + i, prose(rng, 150)) for i in range(100)], "doc_id long, text string")
+    found = decontamination.fit(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id: r.item_ids for r in decontamination.contaminated(docs, found).where("contaminated").collect()}
+    assert got == {i: [i * 15] for i in range(200)}
+
+
 def test_common_subsequence():
     rng = random.Random(3)
     for _ in range(200):

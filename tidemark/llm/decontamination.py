@@ -3,6 +3,8 @@
 A randomised SVD of the benchmark's TF-IDF passages gives a latent space. Every
 stretch of every document is compared with all passages by cosine there, and
 what is near is checked by longest common subsequence and by the passage's answer.
+Both sides are scaled to unit length within the latent space, so a copy stays near
+its passage however many passages share the dimensions.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ TERMS = 1 << 16
 _SPLIT = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 #: Words in a block; documents are compared in stretches of so many consecutive blocks.
 BLOCK, BLOCKS = 8, 3
+#: Stretches searched at once.
+WINDOW = 64
 _BASE = 0x01000193
 
 
@@ -95,9 +99,11 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
 class Benchmark:
     """Benchmark passages, ready to be searched for in documents.
 
-    Row ``place[t]`` of ``nearness`` is what one occurrence of term ``t`` adds to the dot
-    product of a stretch with each passage in the latent space. The last row, zero,
-    stands for terms that no passage has.
+    Row ``place[t]`` of ``space`` is what one occurrence of term ``t`` adds to a stretch's
+    vector in the latent space. The last row, zero, stands for terms that no passage
+    has. ``vectors`` has a column of unit length for each passage. The passages with
+    term ``place[t]`` are ``holders[starts[place[t]]:starts[place[t] + 1]]``, one entry
+    per occurrence.
     """
 
     ids: list[int]
@@ -105,17 +111,31 @@ class Benchmark:
     answers: list[set[bytes]]
     idf: np.ndarray
     place: np.ndarray
-    nearness: np.ndarray
+    space: np.ndarray
+    vectors: np.ndarray
+    holders: np.ndarray
+    starts: np.ndarray
     min_cosine: float = 0.45
     min_common: float = 0.7
 
+    def __post_init__(self) -> None:
+        self.sizes = np.array([len(w) for w in self.words])
+        self.margin = -(-int(self.sizes.max(initial=0)) // BLOCK)
+
+    def possible(self, places: np.ndarray) -> np.ndarray:
+        """Passages that can have enough words in common with a text of these terms, in whatever order."""
+        places = np.unique(places)
+        begin, n = self.starts[places], self.starts[places + 1] - self.starts[places]
+        entries = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.flatnonzero(np.bincount(self.holders[entries], minlength=len(self.ids)) >= self.min_common * self.sizes - 1e-6)
+
     def find(self, text: str | None) -> dict[int, float]:
         """Passages in a text: for each id the share of its words found in order."""
         t = terms(text)
         if not len(t) or not self.ids:
             return {}
         blocks = -(-len(t) // BLOCK)
-        place = np.full(max(blocks, BLOCKS) * BLOCK, len(self.nearness) - 1)
+        place = np.full(max(blocks, BLOCKS) * BLOCK, len(self.space) - 1)
         place[:len(t)] = self.place[t]
         energy = np.zeros(len(place), np.float32)
         energy[:len(t)] = self.idf[t] ** 2
@@ -124,18 +144,23 @@ class Benchmark:
         energy = energy.reshape(-1, BLOCK)
         total = stretches(energy.sum(axis=1))
         # a stretch is no nearer to any passage than the share of its weight in benchmark terms allows
-        near = stretches((energy * (place < len(self.nearness) - 1)).sum(axis=1)) > self.min_cosine ** 2 * total
+        near = stretches((energy * (place < len(self.space) - 1)).sum(axis=1)) > self.min_cosine ** 2 * total
         hits: dict[int, float] = {}
         found: list[bytes] = []
-        for first in range(0, len(near), 2048):
-            part = np.flatnonzero(near[first:first + 2048]) + first
+        for first in range(0, len(near), WINDOW):
+            part = np.flatnonzero(near[first:first + WINDOW]) + first
             if not len(part):
                 continue
+            items = self.possible(place[max(0, part[0] - self.margin):part[-1] + BLOCKS + self.margin])
+            if not len(items):
+                continue
             used = np.unique(part[:, None] + np.arange(BLOCKS))
-            dots = np.zeros((used[-1] - first + 1, len(self.ids)), np.float32)
-            dots[used - first] = self.nearness[place[used]].sum(axis=1)
-            cosines = sum(dots[part - first + i] for i in range(BLOCKS)) / np.sqrt(total[part])[:, None]
-            for n, item in zip(*np.nonzero(cosines > self.min_cosine)):
+            blocks = np.zeros((used[-1] - first + 1, self.space.shape[1]), np.float32)
+            blocks[used - first] = self.space[place[used]].sum(axis=1)
+            latent = sum(blocks[part - first + i] for i in range(BLOCKS))
+            cosines = latent @ self.vectors[:, items] / np.maximum(np.linalg.norm(latent, axis=1), 1e-12)[:, None]
+            for n, i in zip(*np.nonzero(cosines > self.min_cosine)):
+                item = items[i]
                 if hits.get(self.ids[item], 0) == 1:
                     continue
                 found = found or words(text)
@@ -175,10 +200,14 @@ def fit(docs: DataFrame, benchmark: DataFrame, size: int = 256, answer_words: in
         t = terms(r.text)
         v = idf[t] @ space[place[t]]
         vectors[i] = v / (np.linalg.norm(v) or 1)
-    nearness = np.vstack([idf[used][:, None] * (space @ vectors.T), np.zeros((1, len(rows)))]).astype(np.float32)
+    held = [place[terms(r.text)] for r in rows]
+    order = np.argsort(np.concatenate([np.zeros(0, int), *held]), kind="stable")
+    holders = np.repeat(np.arange(len(rows)), [len(h) for h in held])[order]
+    starts = np.append(0, np.cumsum(np.bincount(np.concatenate([np.zeros(0, int), *held]), minlength=len(used) + 1)))
+    by_term = np.vstack([idf[used][:, None] * space, np.zeros((1, space.shape[1]))]).astype(np.float32)
     rare = lambda found: set(sorted(set(found), key=lambda w: (-idf[terms(w.decode(errors="replace"))].sum(), w))[:answer_words])
     return Benchmark([r.item_id for r in rows], [words(r.text) for r in rows],
-                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, place, nearness)
+                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, place, by_term, vectors.T.copy(), holders, starts)
 
 
 def contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:

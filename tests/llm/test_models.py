@@ -76,6 +76,23 @@ def test_exact_copies_are_found_in_a_large_benchmark(spark):
     assert got == {i: [i * 15] for i in range(200)}
 
 
+def test_long_passages_are_found(spark):
+    rng = random.Random(9)
+    items = [(i, prose(rng, (49, 150, 3000)[i % 3])) for i in range(400)]
+    rows = [(i, f"{prose(rng, rng.randint(0, 60))} {items[i * 10][1]} {prose(rng, 60)}") for i in range(40)]
+    docs = spark.createDataFrame(rows + [(1000 + i, prose(rng, 700)) for i in range(40)], "doc_id long, text string")
+    found = decontamination.fit(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id: r.item_ids for r in decontamination.contaminated(docs, found).where("contaminated").collect()}
+    assert got == {i: [i * 10] for i in range(40)}
+
+
+def test_pieces_cover_a_passage():
+    for n in range(1, 200):
+        found = decontamination.pieces([b"%d" % i for i in range(n)])
+        assert {w for p in found for w in p} == {b"%d" % i for i in range(n)}
+        assert max(map(len, found)) <= 48 and min(map(len, found)) >= min(n, 16)
+
+
 def test_common_subsequence():
     rng = random.Random(3)
     for _ in range(200):

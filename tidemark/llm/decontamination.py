@@ -4,7 +4,8 @@ A randomised SVD of the benchmark's TF-IDF passages gives a latent space. Every
 stretch of every document is compared with all passages by cosine there, and
 what is near is checked by longest common subsequence and by the passage's answer.
 Both sides are scaled to unit length within the latent space, so a copy stays near
-its passage however many passages share the dimensions.
+its passage however many passages share the dimensions. Long passages are compared
+in overlapping pieces, as a stretch is never near to a much longer text.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ TERMS = 1 << 16
 _SPLIT = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 #: Words in a block; documents are compared in stretches of so many consecutive blocks.
 BLOCK, BLOCKS = 8, 3
+#: Words in a piece of a passage; passages of up to one and a half pieces stay whole.
+PIECE = 32
 #: Stretches searched at once.
 WINDOW = 64
 _BASE = 0x01000193
@@ -83,6 +86,13 @@ def latent_space(texts: DataFrame, weights: np.ndarray, place: np.ndarray, size:
     return basis @ vectors[:, leading[values[leading] > 1e-5 * max(values.max(), 1e-12)]]
 
 
+def pieces(passage: list[bytes]) -> list[list[bytes]]:
+    """A passage's words in pieces that overlap by half."""
+    if len(passage) <= PIECE * 3 // 2:
+        return [passage]
+    return [passage[i:i + PIECE] for i in range(0, len(passage) - PIECE // 2, PIECE // 2)]
+
+
 def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     """Length of the longest common subsequence of two word lists, one machine step per word of ``b``."""
     places: dict[bytes, int] = {}
@@ -101,7 +111,8 @@ class Benchmark:
 
     Row ``place[t]`` of ``space`` is what one occurrence of term ``t`` adds to a stretch's
     vector in the latent space. The last row, zero, stands for terms that no passage
-    has. ``vectors`` has a column of unit length for each passage. The passages with
+    has. ``vectors`` has a column of unit length for each piece of a passage, and
+    ``owners`` tells which passage that is. The passages with
     term ``place[t]`` are ``holders[starts[place[t]]:starts[place[t] + 1]]``, one entry
     per occurrence.
     """
@@ -113,6 +124,7 @@ class Benchmark:
     place: np.ndarray
     space: np.ndarray
     vectors: np.ndarray
+    owners: np.ndarray
     holders: np.ndarray
     starts: np.ndarray
     min_cosine: float = 0.45
@@ -152,15 +164,16 @@ class Benchmark:
             if not len(part):
                 continue
             items = self.possible(place[max(0, part[0] - self.margin):part[-1] + BLOCKS + self.margin])
-            if not len(items):
+            parts = np.flatnonzero(np.isin(self.owners, items))
+            if not len(parts):
                 continue
             used = np.unique(part[:, None] + np.arange(BLOCKS))
             blocks = np.zeros((used[-1] - first + 1, self.space.shape[1]), np.float32)
             blocks[used - first] = self.space[place[used]].sum(axis=1)
             latent = sum(blocks[part - first + i] for i in range(BLOCKS))
-            cosines = latent @ self.vectors[:, items] / np.maximum(np.linalg.norm(latent, axis=1), 1e-12)[:, None]
-            for n, i in zip(*np.nonzero(cosines > self.min_cosine)):
-                item = items[i]
+            cosines = latent @ self.vectors[:, parts] / np.maximum(np.linalg.norm(latent, axis=1), 1e-12)[:, None]
+            n, i = np.nonzero(cosines > self.min_cosine)
+            for n, item in dict.fromkeys(zip(n.tolist(), self.owners[parts[i]].tolist())):
                 if hits.get(self.ids[item], 0) == 1:
                     continue
                 found = found or words(text)
@@ -191,13 +204,15 @@ def fit(docs: DataFrame, benchmark: DataFrame, size: int = 256, answer_words: in
     items = benchmark.where("item_id is not null").select(F.col("text").cast("string"), F.col("item_id").cast("long"),
                                                           answer.cast("string").alias("answer"))
     rows = [r for r in items.distinct().orderBy("item_id", "text").collect() if words(r.text)]
+    cut = [(i, b" ".join(piece).decode()) for i, r in enumerate(rows) for piece in pieces(words(r.text))]
     used = np.unique(np.concatenate([np.zeros(0, np.int64), *(terms(r.text) for r in rows)]))
     place = np.full(TERMS, len(used), np.int32)
     place[used] = np.arange(len(used))
-    space = latent_space(items.select("text"), idf[used], place, size) if rows else np.zeros((0, 1))
-    vectors = np.zeros((len(rows), space.shape[1]), np.float32)
-    for i, r in enumerate(rows):
-        t = terms(r.text)
+    texts = docs.sparkSession.createDataFrame([(text,) for _, text in cut], "text string")
+    space = latent_space(texts, idf[used], place, size) if rows else np.zeros((0, 1))
+    vectors = np.zeros((len(cut), space.shape[1]), np.float32)
+    for i, (_, text) in enumerate(cut):
+        t = terms(text)
         v = idf[t] @ space[place[t]]
         vectors[i] = v / (np.linalg.norm(v) or 1)
     held = [place[terms(r.text)] for r in rows]
@@ -207,7 +222,8 @@ def fit(docs: DataFrame, benchmark: DataFrame, size: int = 256, answer_words: in
     by_term = np.vstack([idf[used][:, None] * space, np.zeros((1, space.shape[1]))]).astype(np.float32)
     rare = lambda found: set(sorted(set(found), key=lambda w: (-idf[terms(w.decode(errors="replace"))].sum(), w))[:answer_words])
     return Benchmark([r.item_id for r in rows], [words(r.text) for r in rows],
-                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, place, by_term, vectors.T.copy(), holders, starts)
+                     [set(words(r.answer)) or rare(words(r.text)) for r in rows], idf, place, by_term, vectors.T.copy(),
+                     np.array([i for i, _ in cut], int), holders, starts)
 
 
 def contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, html_text, line_dedup, lm_scoring, mixing, simhash,
-                          sketches, token_files, toxicity, warc)
+from tidemark.llm import (centroids, decontamination, divergence, html_text, line_dedup, lm_scoring, mixing, packing,
+                          simhash, sketches, token_files, toxicity, warc)
 from tidemark.session import run_dir
 
 
@@ -78,3 +78,19 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in each document."""
     docs = table(spark, folder, "documents")
     return decontamination.contaminated(docs, decontamination.fit(docs, table(spark, folder, "benchmark")))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty exact clusters of all 64-dimensional embeddings."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"), dims=64, clusters=40, rounds=5, seed=2)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their use of its words."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into windows of 4096 tokens and list the pieces in them."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.piece_digests(packing.pack(table(spark, folder, "documents"), tokenizer))

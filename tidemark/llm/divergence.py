@@ -149,6 +149,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50)
     block = Window.partitionBy("lang", "block")
     kept = stored(by_term.join(langs, "lang")
                   .withColumn("block", F.pmod(F.xxhash64("term"), F.ceil(F.col("vocabulary") / TERMS)))
+                  .repartition("lang", "block")  # else a language's terms all stay in one task
                   .withColumn("place", (F.row_number().over(block.orderBy(F.desc("lang_n"), "term")) - 1))
                   .withColumn("terms", F.count("*").over(block).cast("int")), "kept_terms")
     used = counts.join(kept, ["lang", "term"])

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from tidemark.jobs import builds
 from tidemark.jobs.common import all_staged
-from tidemark.operators.checks import Check, failing_rows, run_checks
+from tidemark.operators.checks import Check, failing_rows, run_checks, summarize, violations
 from tidemark.plans.quality import declared_checks, model_frames
+from tidemark.sources import catalog, sinks
 
 
 @pytest.mark.parametrize("subset", ["sf0.001", "odd"])
@@ -39,12 +41,48 @@ def test_warn_error_promotes_warnings(spark):
     assert strict == {"unique": "error", "not_null": "error", "accepted_values": "error"}
 
 
+def test_stored_failures_of_made_up_rows(spark, tmp_path):
+    """Every kind of check on a table made up for the test, with its offending rows stated."""
+    rows = [("a", "C1", "x", -1, 5, "open"), ("b", "C9", "x", -1, 2, "credited"), ("b", None, "y", 0, 0, None), (None, "C9", " ", None, None, "open")]
+    t = spark.createDataFrame(rows, "id string, cust string, kind string, amount int, top int, status string")
+    models = {"t": t.union(t.limit(0)), "p": spark.createDataFrame([("C1",), ("C1",), (None,)], "cust string")}
+    checks = [Check("t", "not_null", "id"), Check("t", "unique", "id"), Check("t", "accepted_values", "kind", params={"values": ("x",)}),
+              Check("t", "relationships", "cust", "warn", {"to": "p", "field": "cust"}), Check("t", "positive", "amount"),
+              Check("t", "expression_is_true", "top", params={"expression": ">= amount + 1"}), Check("t", "is_positive_or_credited", "amount"),
+              Check("t", "unique_combination_of_columns", "status,kind"), Check("t", "not_empty_string", "kind"), Check("p", "unique", "cust"),
+              Check("p", "at_least_one", "cust"), Check("t", "unique_combination_of_columns", "id,cust")]
+    want = {0: [(None, None, 1)], 1: [(None, "b", 2)], 2: [(None, "y", 1), (None, " ", 1)], 3: [("b", "C9", 1), (None, "C9", 1)],
+            4: [("a", "-1", 1), ("b", "-1", 1), ("b", "0", 1)], 5: [("b", "0", 1)], 6: [("a", "-1", 1)], 8: [(None, " ", 1)], 9: [(None, "C1", 2)]}
+    names = {i: f"{i}_{c.failures_name}" for i, c in enumerate(checks)}
+    counts = sinks.store_failures(violations(checks, models), names, str(tmp_path))
+    assert counts == {names[i]: len(found) for i, found in want.items()}
+    for i, found in want.items():
+        got = [tuple(r) for r in sinks.read_failures(spark, str(tmp_path), names[i]).select("row_id", "value", "n_records").collect()]
+        assert sorted(got, key=str) == sorted(found, key=str), checks[i]
+    assert {r["check"]: r["failures"] for r in run_checks(checks[4:7], models).collect()} == {
+        "positive": 3, "expression_is_true": 1, "is_positive_or_credited": 1}
+    # a later run leaves no table of a check that passes now
+    assert sinks.store_failures(violations(checks[:2], models).where("check = 1"), names, str(tmp_path)) == {names[1]: 1}
+    assert list(catalog.listed(spark, str(tmp_path), sinks.FAILURES)) == [names[1]]
+    assert sinks.store_failures(violations(checks[:1], {"t": t.where("id = 'a'")}), names, str(tmp_path)) == {}
+
+
+def test_a_row_that_fails_twice_is_stored_twice(spark):
+    t = spark.createDataFrame([(None, 1)] * 3 + [("a", 1)], "id string, n int")
+    found = violations([Check("t", "not_null", "id"), Check("t", "unique", "n")], {"t": t}).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(0, None, None, 1)] * 3 + [(1, None, "1", 4)], key=str)
+
+
+def test_run_log_replaces_a_run_and_keeps_the_others(spark, tmp_path):
+    checks = [Check("t", "not_null", "a"), Check("t", "unique", "a")]
+    for day, failures in ((1, {0: 4}), (2, {0: 1, 1: 2}), (1, {0: 3}), (2, {0: 1, 1: 2})):
+        log = builds.log_quality_run(summarize(spark, checks, failures), dt.datetime(2024, 1, day), str(tmp_path))
+    got = sorted((r.run_at.day, r.check, r.failures, r.previous_status, r.failures_change) for r in builds.quality_changes(log).collect())
+    assert got == [(1, "not_null", 3, None, None), (1, "unique", 0, None, None), (2, "not_null", 1, "error", -2), (2, "unique", 2, "pass", 2)]
+
+
 def test_gate_blocks_on_error_and_leaves_tables(spark, data_dir, tmp_path):
-    raw_dir = os.path.join(data_dir, "sf0.001")
-    out = str(tmp_path / "published")
+    raw_dir, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "published")
     summary = builds.gated_build(spark, raw_dir, out).collect()
-    blocked = any(r["status"] == "error" for r in summary)
-    assert os.path.isdir(os.path.join(out, "customer_360")) == (not blocked)
-    strict = builds.gated_build(spark, raw_dir, str(tmp_path / "strict"), warn_error=True).collect()
-    if any(r["failures"] > 0 for r in strict):
-        assert not os.path.isdir(os.path.join(str(tmp_path / "strict"), "customer_360"))
+    assert any(r["status"] == "error" for r in summary)
+    assert catalog.listed(spark, out, "prod") == {}

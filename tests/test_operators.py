@@ -25,7 +25,8 @@ from tidemark.operators import aggregates, filters, relations
 from tidemark.operators.dedup import first_per_key, flag_duplicates, latest_per_key
 from tidemark.operators.joins import join_valid_version, match_rows
 from tidemark.plans import marts, monitoring, staging
-from tidemark.sources import sinks, versions
+from tidemark.sources import catalog, sinks, versions
+from tidemark.sources.readers import read_model
 
 FAILS = (PySparkException, Py4JJavaError)
 
@@ -155,11 +156,20 @@ def test_valid_version_same_rows_broadcast_or_shuffled(spark):
     assert {got[f"h{i}"] for i in range(60) if not 6 <= 1 + i % 12 <= 8} == {"base"}
 
 
-def test_adopted_table_replaces_the_one_before(spark, tmp_path):
-    sinks.write_table(spark.range(3), "t", f"{tmp_path}/old")
-    sinks.write_table(spark.range(5), "t", f"{tmp_path}/new")
-    sinks.adopt_table(spark, f"{tmp_path}/new/t", f"{tmp_path}/old/t")
-    assert versions.read_table(spark, f"{tmp_path}/old/t").count() == 5
+def test_catalog_switches_tables_together(spark, tmp_path):
+    loc = str(tmp_path)
+    for n in (3, 5):
+        for name in ("a", "b"):
+            sinks.write_table(spark.range(n), name, f"{loc}/run{n}")
+        catalog.switch(spark, loc, "prod", {name: ("main", catalog.built(spark, f"{loc}/run{n}/{name}")) for name in ("a", "b")})
+    sinks.write_table(spark.range(9), "a", f"{loc}/run9")
+    with pytest.raises(FileNotFoundError):  # stopped before the second table was built
+        catalog.switch(spark, loc, "prod", {name: ("main", catalog.built(spark, f"{loc}/run9/{name}")) for name in ("a", "b")})
+    assert [read_model(spark, name, loc).count() for name in ("a", "b")] == [5, 5]
+    catalog.switch(spark, loc, "prod", {"a": ("marts", catalog.built(spark, f"{loc}/run9/a"))})
+    assert catalog.listed(spark, loc, "prod") == {"a": "marts", "b": "main"}
+    with pytest.raises(FileNotFoundError):
+        read_model(spark, "a", loc, "test")
 
 
 def test_flagged_duplicates_of_a_missing_key(spark):
@@ -356,25 +366,96 @@ def test_stream_settlement_late_earlier_payment_wins(spark, tmp_path):
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == \
         sorted(map(tuple, want.collect()), key=str)
     assert {r["invoice_id"]: r["payment_id"] for r in got.collect()} == {"I1": "P3", "I2": "P2", "I3": None}
+    # invoices that arrive or change later are settled at the start of the next run
+    later = invoices.where("invoice_id != 'I2'").unionByName(spark.createDataFrame(
+        [("nope", "C9", None, None, None, "new"), ("I2", "C2", None, None, None, "paid")], "invoice_id string, customer_id string, invoice_date date, "
+        "due_date date, amount_eur decimal(10,2), status string"))
+    got = streaming_invoice_settlement(spark, later, stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == \
+        sorted(map(tuple, invoice_settlement(later, every).collect()), key=str)
 
 
-def test_bucketed_upsert_rewrites_touched_buckets_only(spark, tmp_path):
-    loc = str(tmp_path)
+def test_settlement_is_current_after_each_batch(spark, tmp_path, monkeypatch):
+    from tidemark.plans.entities import invoice_settlement
+    from tidemark.streaming import incremental
+
+    schema = "payment_id string, invoice_ref string, paid_on date, amount decimal(10,2), method string"
+    invoices = spark.range(30).selectExpr("concat('I', id) invoice_id", "'C' customer_id", "'open' status")
+    feed, out, seen = str(tmp_path / "feed"), str(tmp_path / "out"), []
+    for n in range(3):
+        rows = [(f"P{n}-{i}", f"I{i}", dt.date(2024, 1, 9 - n), None, "card") for i in range(n * 5, n * 5 + 8)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+    merge = incremental.replace_rows
+
+    def watched(*args, **kwargs):
+        table = merge(*args, **kwargs)
+        seen.append({r["invoice_id"]: r["payment_id"] for r in table.collect()})
+        return table
+
+    monkeypatch.setattr(incremental, "replace_rows", watched)
+    stream = incremental.file_stream(spark, feed, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+    incremental.streaming_invoice_settlement(spark, invoices, stream, out, str(tmp_path / "ckpt"))
+    assert [sum(p is not None for p in table.values()) for table in seen] == [0, 8, 13, 18]
+    assert all(len(table) == 30 for table in seen)
+    want = invoice_settlement(invoices, spark.read.schema(schema).parquet(feed))
+    assert seen[-1] == {r["invoice_id"]: r["payment_id"] for r in want.collect()}
+
+
+def test_merged_table_splits_the_buckets_it_touches(spark, tmp_path):
     schema = "id string, resolved timestamp_ntz, v string"
-    first = [(f"k{i}", None, "open") for i in range(40)]
-    b1 = spark.createDataFrame(first, schema)
-    sinks.incremental_upsert(b1, "tbl", loc, "id", "resolved", buckets=4)
-    before = set(versions.latest(spark, f"{loc}/tbl").parts)
-    assert len(before) == 4
-    b2 = spark.createDataFrame([("k3", ts("2024-01-02 00:00:00"), "done"), ("new", None, "n")], schema)
-    out = sinks.incremental_upsert(b2, "tbl", loc, "id", "resolved", buckets=64)
-    rows = out.collect()
-    got = {r["id"]: r["v"] for r in rows}
+
+    def upsert(rows):
+        return sinks.incremental_upsert(spark.createDataFrame(rows, schema), "tbl", str(tmp_path), "id", "resolved", bucket_rows=10)
+
+    def parts():
+        return versions.latest(spark, f"{tmp_path}/tbl").parts
+
+    upsert([(f"k{i}", None, "open") for i in range(8)])
+    assert [p.depth for p in parts()] == [0]
+    upsert([(f"k{i}", None, "open") for i in range(8, 40)])
+    first = parts()
+    assert {p.depth for p in first} == {2} and len(first) == 4 and 36 <= sum(p.rows for p in first) <= 44
+    # one key touches one bucket, which alone is split once the table has grown
+    upsert([("k3", ts("2024-01-02 00:00:00"), "done")] + [("k3", None, "late")] * 60)
+    grown = parts()
+    assert len(set(first) & set(grown)) == 3 and {p.depth for p in set(grown) - set(first)} == {4}
+    out = upsert([("new", None, "n"), (None, None, "no key")])
+    assert len(set(grown) & set(parts())) >= len(grown) - 2
+    got = [(r["id"], r["v"]) for r in out.collect()]
     assert out.columns == ["id", "resolved", "v"]
-    assert 2 <= len(before & set(versions.latest(spark, f"{loc}/tbl").parts)) < 4
-    assert len(got) == 41 and got["k3"] == "done" and got["new"] == "n" and got["k7"] == "open"
-    again = sinks.incremental_upsert(b2, "tbl", loc, "id", "resolved")
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
+    assert sorted(got, key=str) == sorted([*((f"k{i}", "done" if i == 3 else "open") for i in range(40)), ("new", "n"), (None, "no key")], key=str)
+    # every stored row lies in the bucket that its part names
+    for p in parts():
+        held = versions.read(spark, versions.Version(out.schema, (p,)))
+        assert {r[0] for r in held.select(sinks.key_bucket(["id"], p.depth)).distinct().collect()} == {p.bucket}
+
+
+def test_replacing_rows_of_a_key_with_several(spark, tmp_path):
+    path, schema = f"{tmp_path}/t", "k string, v int"
+    sinks.replace_rows(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], schema), path, "k", bucket_rows=1)
+    out = sinks.replace_rows(spark.createDataFrame([("a", 5), (None, 6), (None, 7)], schema), path, "k", bucket_rows=1)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([("a", 5), ("b", 3), (None, 6), (None, 7)], key=str)
+
+
+def test_superseded_data_is_removed_and_kept_versions_stay(spark, tmp_path):
+    path = f"{tmp_path}/t"
+    for n in range(4):
+        sinks.replace_rows(spark.range(n, n + 2).toDF("id"), path, "id", bucket_rows=1)
+    history = [versions.Version.of(versions._load(spark, path, n)) for n in range(1, 5)]
+    needed = {p.folder for v in history[-2:] for p in v.parts}
+    gone = versions.remove_superseded(spark, path, keep=2)
+    assert gone and set(gone) == {p.folder for v in history[:-2] for p in v.parts} - needed
+    assert not any(os.path.exists(folder) for folder in gone)
+    assert sorted(r[0] for r in versions.read(spark, history[-2]).collect()) == [0, 1, 2, 3]
+    assert sorted(r[0] for r in versions.read_table(spark, path).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_data_of_other_runs_is_never_removed(spark, tmp_path, monkeypatch):
+    for n in range(3):
+        sinks.write_table(spark.range(n), "t", str(tmp_path))
+    monkeypatch.setattr(versions, "_made", set())
+    assert versions.remove_superseded(spark, f"{tmp_path}/t") == []
+    assert len([n for n in os.listdir(f"{tmp_path}/t") if n.startswith("data-")]) == 3
 
 
 def test_write_records_row_count_in_run_log(spark, tmp_path):

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import moment
 from tidemark.jobs.common import all_staged, output_dir, staged
-from tidemark.operators.checks import failing_rows, run_checks
+from tidemark.operators.checks import summarize, violations
 from tidemark.plans import entities
 from tidemark.plans.quality import declared_checks, model_frames
 from tidemark.session import unique_name
-from tidemark.sources.sinks import (adopt_table, publish, store_failures_all, table_path, write_table, write_tables,
-                                    write_view)
+from tidemark.sources import catalog
+from tidemark.sources.sinks import (FAILURES, generate_schema_name, publish, read_failures, replace_part, store_failures, table_path,
+                                    write_table, write_tables, write_view)
 
-MODEL_TABLES = ("customers_enriched", "invoice_settlement", "customer_activations",
-                "incidents_enriched", "customer_360")
+CHECKED_TABLES = ("customers_enriched", "invoice_settlement", "customer_activations", "incidents_enriched")
+MODEL_TABLES = (*CHECKED_TABLES, "customer_360")
 
 
 def build_invoice_settlement(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
@@ -71,9 +77,9 @@ def build_incidents_enriched(spark: SparkSession, raw_dir: str, location: str |
     return write_table(entities.incidents_enriched(incidents, enriched), "incidents_enriched", out)
 
 
-def build_models(spark: SparkSession, raw_dir: str, location: str,
+def build_models(spark: SparkSession, raw_dir: str, location: str, names: Sequence[str] = MODEL_TABLES,
                  run_log: str | None = None) -> dict[str, DataFrame]:
-    """Build and store the four entity models and the customer mart under ``location``.
+    """Build and store the entity models and the customer mart, or those in ``names``, under ``location``.
 
     With ``run_log``, each model's row count is appended to that folder as it
     is written, for the row-count history.
@@ -89,48 +95,77 @@ def build_models(spark: SparkSession, raw_dir: str, location: str,
         (entities.customer_activations(s["customers"], s["activations"]), "customer_activations"),
     ], location, run_log=run_log)
     enriched = first["customers_enriched"]
-    second = write_tables([
+    second = write_tables([(df, name) for df, name in (
         (entities.incidents_enriched(s["incidents"], enriched), "incidents_enriched"),
         (entities.customer_360(enriched), "customer_360"),
-    ], location, run_log=run_log)
+    ) if name in names], location, run_log=run_log)
     return {**first, **second}
 
 
 def _check_run(spark: SparkSession, raw_dir: str, location: str, models: dict[str, DataFrame],
                warn_error: bool = False) -> DataFrame:
-    """Run the declared checks, store each failing check's rows, return the stored summary."""
-    frames = model_frames(all_staged(spark, raw_dir), models)
+    """Run the declared checks, store the rows that fail each, return the summary."""
     checks = declared_checks()
-    summary = write_table(run_checks(checks, frames, warn_error), "check_results", location)
-    failing = {(r["model"], r["check"], r["column"])
-               for r in summary.where(F.col("failures") > 0).select("model", "check", "column").collect()}
-    store_failures_all([(failing_rows(c, frames), c.failures_name) for c in checks
-                        if (c.model, c.kind, c.column) in failing], location)
-    return summary
+    found = violations(checks, model_frames(all_staged(spark, raw_dir), models))
+    counts = store_failures(found, {i: c.failures_name for i, c in enumerate(checks)}, location)
+    return summarize(spark, checks, {i: counts.get(c.failures_name, 0) for i, c in enumerate(checks)}, warn_error)
 
 
 def run_quality_suite(spark: SparkSession, raw_dir: str, location: str | None = None,
                       warn_error: bool = False) -> DataFrame:
     """The declared check run: one summary row per check, failing rows stored as tables."""
     out = output_dir(spark, "quality_suite", location)
-    models = build_models(spark, raw_dir, f"{out}/models")
+    models = build_models(spark, raw_dir, f"{out}/models", CHECKED_TABLES)
     return _check_run(spark, raw_dir, out, models, warn_error)
 
 
+def quality_failures(spark: SparkSession, location: str) -> DataFrame:
+    """The offending rows that the last check run under ``location`` stored, one table per failing check.
+
+    ``row_id`` is the failing row's value in the model's first column. Checks of
+    values have none, and ``n_records`` counts the rows that hold the value.
+    """
+    failing = catalog.listed(spark, location, FAILURES)
+    tables = [read_failures(spark, location, c.failures_name).select(
+        F.lit(c.model).alias("model"), F.lit(c.kind).alias("check"), F.lit(c.column).alias("column"), "row_id", "value", "n_records")
+        for c in declared_checks() if c.failures_name in failing]
+    none = spark.createDataFrame([], "model string, check string, column string, row_id string, value string, n_records bigint")
+    return reduce(DataFrame.union, tables, none)
+
+
+def run_quality_suite_failures(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Run the declared checks, then read back the rows they stored."""
+    out = output_dir(spark, "quality_suite", location)
+    run_quality_suite(spark, raw_dir, out)
+    return quality_failures(spark, out)
+
+
+def log_quality_run(summary: DataFrame, run_at: dt.datetime, location: str) -> DataFrame:
+    """Keep a run's summary in the log of runs; storing the run again replaces its rows."""
+    return replace_part(summary.select(moment(run_at).alias("run_at"), "*"), table_path(location, "quality_log"), run_at.isoformat())
+
+
+def quality_changes(log: DataFrame) -> DataFrame:
+    """The log of check runs with each check's status in the run before and the change in failures."""
+    runs = Window.partitionBy("model", "check", "column").orderBy("run_at")
+    return log.select("*", F.lag("status").over(runs).alias("previous_status"),
+                      (F.col("failures") - F.lag("failures").over(runs)).alias("failures_change"))
+
+
 def gated_build(spark: SparkSession, raw_dir: str, location: str | None = None,
-                warn_error: bool = False) -> DataFrame:
+                warn_error: bool = False, target: str = "prod") -> DataFrame:
     """Build behind a quality gate: publish the model tables only when no check is ``error``.
 
     Each run builds and checks its models in a new folder under ``location``. A
-    passing run makes them the published tables without copying their data; a
-    blocked one leaves the published tables exactly as they were.
+    passing run publishes all five for ``target`` in one step, without copying their
+    data, so no reader and no crash sees tables of two builds. A blocked run leaves
+    the published tables exactly as they were.
     """
     out = output_dir(spark, "gated_build", location)
     staging_dir = f"{out}/{unique_name('build')}"
-    models = build_models(spark, raw_dir, staging_dir)
-    summary = _check_run(spark, raw_dir, staging_dir, models, warn_error)
-    blocked = summary.where(F.col("status") == "error").limit(1).count() > 0
-    if not blocked:
-        for name in MODEL_TABLES:
-            adopt_table(spark, table_path(staging_dir, name), table_path(out, name))
+    summary = _check_run(spark, raw_dir, staging_dir, build_models(spark, raw_dir, staging_dir), warn_error)
+    if summary.where(F.col("status") == "error").isEmpty():
+        catalog.switch(spark, out, target, {
+            name: (generate_schema_name("main", target, "marts" if name == "customer_360" else None),
+                   catalog.built(spark, table_path(staging_dir, name))) for name in MODEL_TABLES})
     return summary

@@ -4,11 +4,9 @@ A check returns its offending rows and passes when none come back. NULL
 handling follows SQL constraints: an unknown value is no violation, unless
 the check is about NULLs.
 
-:func:`run_checks` evaluates a whole suite without one scan per check: all
-row-level checks on the same table fuse into one aggregate of ``count_if``
-columns; the ``unique`` and ``accepted_values`` checks of a table fuse into
-one scan and one shuffle of ``(check, value)`` pairs; only relationships and
-combinations add a shuffle of their own.
+:func:`violations` finds the offending rows of a whole suite at once: each table
+is scanned one time for all its checks, and every row is tagged with the checks
+that it fails or whose values it holds. A summary only counts what was found.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 # ---------------------------------------------------------------- row checks
@@ -123,7 +120,7 @@ class Check:
 
 
 def _row_condition(c: Check) -> Column | None:
-    """Per-row failure condition for checks that count rows; None for key checks."""
+    """Per-row failure condition of checks that look at one row alone; None for others."""
     col = F.col(c.column.split(",")[0])
     if c.kind == "not_null":
         return col.isNull()
@@ -167,98 +164,75 @@ def failing_rows(c: Check, models: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown check kind {c.kind!r}")
 
 
-def _count_key_check(c: Check, models: dict[str, DataFrame]) -> DataFrame:
-    """Failure count of one key check as a one-row frame (distributed count)."""
-    return failing_rows(c, models).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(c.model).alias("model"), F.lit(c.kind).alias("check"),
-        F.lit(c.column).alias("column"), F.col("failures"))
+#: Kinds that look at how often a value occurs, not at single rows.
+_VALUE_KINDS = ("unique", "accepted_values", "unique_combination_of_columns")
 
 
-_SUMMARY = T.StructType([
-    T.StructField("model", T.StringType()), T.StructField("check", T.StringType()),
-    T.StructField("column", T.StringType()), T.StructField("failures", T.LongType()),
-])
-
-
-_VALUE_KINDS = ("unique", "accepted_values")
-
-
-def _value_check_counts(items: list[tuple[int, Check]], df: DataFrame) -> DataFrame:
-    """Failure counts of a table's unique and accepted-values checks in one pass.
-
-    Each row emits a ``(check, value)`` pair per check whose value is
-    relevant (non-NULL; outside the list for accepted values), so one scan
-    and one shuffle serve all of them. The pairs are counted with a map-side
-    partial aggregate, so a value repeated in a third of the rows travels as
-    one row per task. Returns ``(i, failures)`` for checks with failures.
-    """
-    entries = []
-    for i, c in items:
-        col = F.col(c.column)
-        keep = col.isNotNull()
+def _tag(i: int, c: Check, key: str) -> Column:
+    """What check ``i`` notes of a row that concerns it; NULL for other rows."""
+    columns = c.column.split(",")
+    held = F.array(*[F.col(name).cast("string") for name in columns]).alias("held")
+    if c.kind in _VALUE_KINDS:
+        concerned = F.lit(True) if len(columns) > 1 else F.col(c.column).isNotNull()
         if c.kind == "accepted_values":
-            keep = keep & ~col.isin(list(c.params["values"]))
-        entries.append(F.when(keep, F.struct(F.lit(i).alias("i"), col.cast("string").alias("v"))))
-    pairs = df.select(F.explode(F.array_compact(F.array(*entries))).alias("p")).select("p.i", "p.v")
-    accepted = [i for i, c in items if c.kind == "accepted_values"]
-    per_value = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
-    failing = per_value.where((F.col("n") > 1) | F.col("i").isin(accepted)) if accepted else \
-        per_value.where(F.col("n") > 1)
-    return failing.groupBy("i").agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-
-
-def check_failures(checks: Sequence[Check], models: dict[str, DataFrame]) -> DataFrame:
-    """One row per check with its failure count.
-
-    Row checks of the same model are fused into a single aggregate and then
-    unpivoted; unique and accepted-values checks of a model share one
-    aggregate of value pairs; other key checks each contribute a one-row count.
+            concerned &= ~F.col(c.column).isin(list(c.params["values"]))
+        row_id, row = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    else:
+        concerned = (F.col(c.column).isNotNull() & F.col(f"__parent{i}").isNull() if c.kind == "relationships"
+                     else _row_condition(c))
+        # a row of its own, also among equal ones
+        row_id, row = F.col(key).cast("string"), F.monotonically_increasing_id()
+    return F.when(concerned, F.struct(F.lit(i).alias("check"), row.alias("row"), row_id.alias("row_id"), held))
+
+
+def _table_violations(items: list[tuple[int, Check]], models: dict[str, DataFrame]) -> DataFrame:
+    """The offending rows and values of all checks on one table, in one scan and one shuffle."""
+    df = models[items[0][1].model]
+    key = df.columns[0]
+    for i, c in items:
+        if c.kind == "relationships":
+            parents = models[c.params["to"]].select(F.col(c.params["field"]).alias(f"__parent{i}")).distinct()
+            df = df.join(parents, F.col(c.column) == F.col(f"__parent{i}"), "left")
+    tagged = df.select(F.explode(F.array(*[_tag(i, c, key) for i, c in items])).alias("t")).where("t is not null").select("t.*")
+    counted = tagged.groupBy("check", "row", "row_id", "held").agg(F.count("*").alias("n_records"))
+    repeats = [i for i, c in items if c.kind in ("unique", "unique_combination_of_columns")]
+    return counted.where((F.col("n_records") > 1) | ~F.col("check").isin(repeats)).select(
+        "check", "row_id", F.when(F.size("held") > 1, F.array_join("held", ",", "")).otherwise(F.col("held")[0]).alias("value"), "n_records")
+
+
+def violations(checks: Sequence[Check], models: dict[str, DataFrame]) -> DataFrame:
+    """``check, row_id, value, n_records``: what fails each check, by its place in ``checks``.
+
+    Checks of single rows give one row per failing row: the value of the table's
+    first column, the tested value, and 1. Checks of values give one row per failing
+    value with the number of rows that hold it. Custom and other one-off checks give
+    their own rows as JSON in ``value``.
     """
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[tuple[int, Check, Column]]] = {}
-    values_by_model: dict[str, list[tuple[int, Check]]] = {}
+    by_model: dict[str, list[tuple[int, Check]]] = {}
+    parts = []
     for i, c in enumerate(checks):
-        cond = _row_condition(c)
-        if cond is not None:
-            by_model.setdefault(c.model, []).append((i, c, cond))
-        elif c.kind in _VALUE_KINDS:
-            values_by_model.setdefault(c.model, []).append((i, c))
+        if c.kind in _VALUE_KINDS or c.kind == "relationships" or _row_condition(c) is not None:
+            by_model.setdefault(c.model, []).append((i, c))
         else:
-            parts.append(_count_key_check(c, models))
-    for model, items in by_model.items():
-        agg = models[model].agg(*[F.count_if(cond).cast("bigint").alias(f"c{i}") for i, _c, cond in items])
-        stacked = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(c.model).alias("model"), F.lit(c.kind).alias("check"),
-                     F.lit(c.column).alias("column"), F.col(f"c{i}").alias("failures"))
-            for i, c, _cond in items])).alias("r")).select("r.*")
-        parts.append(stacked)
-    if values_by_model:
-        spark = models[next(iter(models))].sparkSession
-        listed = spark.createDataFrame(
-            [(i, c.model, c.kind, c.column) for items in values_by_model.values() for i, c in items],
-            "i int, model string, check string, column string")
-        counts = reduce(lambda a, b: a.unionByName(b),
-                        [_value_check_counts(items, models[m]) for m, items in values_by_model.items()])
-        parts.append(listed.join(F.broadcast(counts), "i", "left").select(
-            "model", "check", "column", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
-    if not parts:
-        return models[next(iter(models))].sparkSession.createDataFrame([], _SUMMARY)
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def run_checks(checks: Sequence[Check], models: dict[str, DataFrame],
-               warn_error: bool = False) -> DataFrame:
-    """Summary of a check suite: ``model, check, column, severity, failures, status``.
+            parts.append(failing_rows(c, models).select(
+                F.lit(i).alias("check"), F.lit(None).cast("string").alias("row_id"),
+                F.to_json(F.struct("*")).alias("value"), F.lit(1).cast("bigint").alias("n_records")))
+    return reduce(DataFrame.union, [*(_table_violations(items, models) for items in by_model.values()), *parts])
+
 
+def summarize(spark: SparkSession, checks: Sequence[Check], failures: dict[int, int], warn_error: bool = False) -> DataFrame:
+    """Summary of a check run: ``model, check, column, severity, failures, status``.
+
+    ``failures`` counts the offending rows by the check's place in ``checks``.
     ``status`` is ``pass`` at zero failures, else the check's severity;
     ``warn_error`` gives failed warnings the status ``error``.
     """
-    spark = models[next(iter(models))].sparkSession
-    sev_rows = [(c.model, c.kind, c.column, c.severity) for c in checks]
-    severities = spark.createDataFrame(sev_rows, "model string, check string, column string, severity string")
-    counts = check_failures(checks, models)
-    summary = counts.join(F.broadcast(severities), ["model", "check", "column"], "inner")
-    return summary.select(
-        "model", "check", "column", "severity", "failures",
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("error") if warn_error else F.col("severity")).alias("status"),
-    )
+    rows = [(c.model, c.kind, c.column, c.severity, failures.get(i, 0),
+             "pass" if not failures.get(i) else "error" if warn_error else c.severity) for i, c in enumerate(checks)]
+    return spark.createDataFrame(rows, "model string, check string, column string, severity string, failures bigint, status string")
+
+
+def run_checks(checks: Sequence[Check], models: dict[str, DataFrame], warn_error: bool = False) -> DataFrame:
+    """:func:`summarize` a check suite without storing the offending rows."""
+    counts = violations(checks, models).groupBy("check").count().collect()
+    return summarize(models[next(iter(models))].sparkSession, checks, dict(counts), warn_error)

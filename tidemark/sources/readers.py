@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.sources.schemas import RAW_SCHEMAS, SOURCES
-from tidemark.sources.sinks import table_path
-from tidemark.sources.versions import read_table
+from tidemark.sources import catalog
 
 
 def read_raw(spark: SparkSession, raw_dir: str, table: str,
@@ -38,12 +37,12 @@ def read_source(spark: SparkSession, raw_dir: str, group: str, table: str,
     return read_raw(spark, raw_dir, stored, RAW_SCHEMAS.get(stored))
 
 
-def read_model(spark: SparkSession, name: str, location: str | None = None, schema: str | None = None) -> DataFrame:
-    """Read a built model: the table written under ``location``, else a session view.
+def read_model(spark: SparkSession, name: str, location: str | None = None, target: str = "prod") -> DataFrame:
+    """Read a built model: the table published as ``name`` for ``target``, or without ``location`` a session view.
 
-    ``schema`` is the one it was published to, see :func:`tidemark.sources.sinks.generate_schema_name`.
+    The target's catalog knows the schema, so callers need not.
     """
-    return read_table(spark, table_path(location, name, schema)) if location is not None else spark.table(name)
+    return catalog.find(spark, location, target, name)[1] if location is not None else spark.table(name)
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType,

@@ -9,18 +9,22 @@ downstream work starts from the stored files instead of recomputing the lineage.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import latest_per_key
-from tidemark.sources import versions
+from tidemark.sources import catalog, versions
+from tidemark.sources.versions import Part, Version
 
-#: Key buckets of a new merged table. Choose so many that one bucket's rows fit a task.
-BUCKETS = 16
+#: Rows of a merged table per key bucket, on average; buckets beyond it are split when next written.
+BUCKET_ROWS = 2_000_000
+#: Where the offending rows of check runs are kept.
+FAILURES = "test_failures"
 
 
 def table_path(location: str, name: str, schema: str | None = None) -> str:
@@ -57,7 +61,7 @@ def write_table(df: DataFrame, name: str, location: str, partition_by: Sequence[
             "model string, run_at timestamp_ntz, row_count bigint",
         ).write.mode("append").parquet(run_log)
     before = versions.latest(spark, path)
-    return versions.commit(spark, path, versions.Version(df.schema, ((0, folder),), number=before.number if before else 0))
+    return versions.commit(spark, path, Version(df.schema, (Part(folder),), before.number if before else 0))
 
 
 def write_tables(items: Sequence[tuple[DataFrame, str]], location: str,
@@ -77,21 +81,27 @@ def write_tables(items: Sequence[tuple[DataFrame, str]], location: str,
         return {name: f.result() for name, f in futures.items()}
 
 
-def adopt_table(spark: SparkSession, built: str, path: str) -> DataFrame:
-    """Make the table at ``path`` consist of the data of the table at ``built``, without copying it."""
-    before = versions.latest(spark, path)
-    return versions.commit(spark, path, replace(versions.latest(spark, built), number=before.number if before else 0))
-
+def store_failures(rows: DataFrame, tables: Mapping[int, str], location: str) -> dict[str, int]:
+    """Store the offending rows of a check run as one table per failing check.
 
-def store_failures(violations: DataFrame, name: str, location: str) -> DataFrame:
-    """Save a check's offending rows as table ``name``."""
-    return write_table(violations, name, location, schema="test_failures")
+    ``rows`` has the number of its check in column ``check``, and ``tables`` names
+    the table of each number. All are written at once. They replace the tables of
+    the run before, so a check that passes has none. Returns the rows of each table.
+    """
+    spark = rows.sparkSession
+    folder = versions.new_folder(f"{location.rstrip('/')}/{FAILURES}")
+    rows.hint("rebalance", "check").write.partitionBy("check").parquet(folder)
+    found = [int(name.split("=")[1]) for name in versions.names(spark, folder) if name.startswith("check=")]
+    counts = spark.read.schema("check int").parquet(folder).groupBy("check").count().collect() if found else []
+    schema = rows.drop("check").schema
+    parts = {tables[n]: ("", Version(schema, (Part(f"{folder}/check={n}", count),))) for n, count in counts}
+    catalog.switch(spark, location, FAILURES, parts, only=True)
+    return {name: version.parts[0].rows for name, (_, version) in parts.items()}
 
 
-def store_failures_all(items: Sequence[tuple[DataFrame, str]], location: str,
-                       max_parallel: int = 4) -> dict[str, DataFrame]:
-    """Store several checks' offending rows at once (see :func:`write_tables`)."""
-    return write_tables(items, f"{location.rstrip('/')}/test_failures", max_parallel)
+def read_failures(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The offending rows of one failing check of the last run."""
+    return catalog.find(spark, location, FAILURES, table)[1]
 
 
 def generate_schema_name(default_schema: str, target: str, custom_schema: str | None = None,
@@ -114,9 +124,16 @@ def generate_schema_name(default_schema: str, target: str, custom_schema: str |
 
 def publish(df: DataFrame, name: str, location: str, target: str, default_schema: str = "main",
             custom_schema: str | None = None, is_seed: bool = False) -> DataFrame:
-    """Write ``df`` as a table in the schema :func:`generate_schema_name` picks, and as a view of its name."""
-    schema = generate_schema_name(default_schema, target, custom_schema, is_seed)
-    return write_view(write_table(df, name, location, schema=schema), name)
+    """Store ``df`` for ``target`` in the schema :func:`generate_schema_name` picks, and list it in the catalog.
+
+    :func:`tidemark.sources.readers.read_model` then finds it by name and target.
+    Tables of other targets are never touched. Also makes a view of its name.
+    """
+    schema, spark = generate_schema_name(default_schema, target, custom_schema, is_seed), df.sparkSession
+    path = f"{location.rstrip('/')}/{target}"
+    write_table(df, name, path, schema=schema)
+    catalog.switch(spark, location, target, {name: (schema, catalog.built(spark, table_path(path, name, schema)))})
+    return write_view(catalog.find(spark, location, target, name)[1], name)
 
 
 def incremental_append(df: DataFrame, name: str, location: str, cursor: str,
@@ -141,51 +158,79 @@ def incremental_append(df: DataFrame, name: str, location: str, cursor: str,
         df = df.select(*before.schema.names)
     folder = versions.new_folder(path)
     df.write.parquet(folder)
-    return versions.commit(spark, path, versions.Version(df.schema, (*kept, (0, folder)), number=before.number if before else 0))
+    return versions.commit(spark, path, Version(df.schema, (*kept, Part(folder)), before.number if before else 0))
+
+
+def replace_part(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Store ``df`` as the part ``name`` of the table at ``path``, in place of the one stored before, if any."""
+    spark, folder = df.sparkSession, versions.new_folder(path)
+    df.write.parquet(folder)
+    before = versions.latest(spark, path)
+    kept = [part for part in before.parts if part.name != name] if before else []
+    return versions.commit(spark, path, Version(df.schema, (*kept, Part(folder, name=name)), before.number if before else 0))
 
 
-def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
-    """Bucket ``0..buckets-1`` of a row's key (xxhash64); the same key always lands in one bucket."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def key_bucket(keys: Sequence[str], depth: int) -> Column:
+    """The last ``depth`` bits of the hash of a row's key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << depth))
 
 
-def merge_rows(df: DataFrame, path: str, keys: str | Sequence[str], pick: Callable[[DataFrame], DataFrame],
-               full_refresh: bool = False, buckets: int = BUCKETS) -> DataFrame:
-    """Merge ``df`` into the table at ``path``, of whose rows ``pick`` keeps one per key.
+def merge_rows(df: DataFrame, path: str, keys: str | Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame],
+               full_refresh: bool = False, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Replace the stored rows of the keys' buckets by ``merge(stored, incoming)``.
 
-    ``pick`` also sees ``__incoming``, 1 for rows of ``df`` and 0 for stored ones.
-    Rows are stored by a hash bucket of their key, and only the buckets that
-    ``df`` touches are read and written anew. ``buckets`` is fixed when the table
-    is created. Only the touched bucket numbers reach the Spark driver.
+    Rows are stored by buckets of the hash of their key. Only buckets that ``df``
+    has keys for are read and written anew. Once a table holds more than
+    ``bucket_rows`` rows a bucket, the buckets written are split, each into as many
+    as it takes; the others wait until they are next touched. Rows of a key stay in
+    one bucket, which several tasks write if it is large. Of the data, only the
+    numbers and sizes of touched buckets reach the Spark driver.
     """
     spark, keys = df.sparkSession, [keys] if isinstance(keys, str) else list(keys)
     before = versions.latest(spark, path)
-    current = None if full_refresh else before
-    n, schema = (current.buckets, current.schema) if current else (buckets, df.schema)
-    rows, kept = df.select(*schema.names, F.lit(1).alias("__incoming")), []
-    if current:
-        touched = {r[0] for r in df.select(key_bucket(keys, n)).distinct().collect()}
-        kept = [p for p in current.parts if p[0] not in touched]
-        old = versions.Version(schema, tuple(p for p in current.parts if p[0] in touched))
-        rows = versions.read(spark, old).withColumn("__incoming", F.lit(0)).unionByName(rows)
-    folder = versions.new_folder(path)
-    (pick(rows).select(*schema.names, key_bucket(keys, n).alias("__bucket")).repartition("__bucket")
-     .write.partitionBy("__bucket").parquet(folder))
-    new = [(int(name.split("=")[1]), f"{folder}/{name}") for name in versions.names(spark, folder) if name.startswith("__bucket=")]
-    return versions.commit(spark, path, versions.Version(schema, (*kept, *new), n, before.number if before else 0))
+    stored = before.parts if before and not full_refresh else ()
+    schema = before.schema if stored else df.schema
+    incoming = df.select(*schema.names).persist()
+    try:
+        deepest = max((part.depth for part in stored), default=0)
+        arrived = dict(incoming.groupBy(key_bucket(keys, deepest)).count().collect())
+        touched = {(depth, n % (1 << depth)) for depth in {part.depth for part in stored} for n in arrived}
+        old = tuple(part for part in stored if (part.depth, part.bucket) in touched)
+        rows = sum(part.rows for part in stored) + sum(arrived.values())
+        depth = max([math.ceil(math.log2(max(1, rows / bucket_rows))), *(part.depth for part in old)])
+        folder, written = versions.new_folder(path), Observation()
+        (merge(versions.read(spark, Version(schema, old)), incoming).select(*schema.names, key_bucket(keys, depth).alias("__bucket"))
+         .hint("rebalance", "__bucket").observe(written, F.count("*").alias("rows"))
+         .write.partitionBy("__bucket").parquet(folder))
+    finally:
+        incoming.unpersist()
+    found = [name for name in versions.names(spark, folder) if name.startswith("__bucket=")]
+    new = [Part(f"{folder}/{name}", math.ceil(written.get["rows"] / len(found)), depth, int(name.split("=")[1])) for name in found]
+    kept = [part for part in stored if part not in old]
+    return versions.commit(spark, path, Version(schema, (*kept, *new), before.number if before else 0))
 
 
 def incremental_upsert(df: DataFrame, name: str, location: str, keys: str | Sequence[str],
-                       order_by: str, full_refresh: bool = False, buckets: int = BUCKETS) -> DataFrame:
+                       order_by: str, full_refresh: bool = False, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Merge ``df`` into the target: per key the row with the greatest ``order_by`` wins.
 
     A NULL ``order_by`` loses to any value; on a tie the incoming row wins.
     See :func:`merge_rows` for how the target is stored.
     """
-    return merge_rows(df, table_path(location, name), keys,
-                      lambda rows: latest_per_key(rows, keys, [order_by, "__incoming"]), full_refresh, buckets)
+    def latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        rows = stored.withColumn("__incoming", F.lit(0)).unionByName(incoming.withColumn("__incoming", F.lit(1)))
+        return latest_per_key(rows, keys, [order_by, "__incoming"])
+
+    return merge_rows(df, table_path(location, name), keys, latest, full_refresh, bucket_rows)
+
+
+def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Replace all stored rows of the keys in ``df`` with ``df``'s rows; add new keys. NULL is a key like any other."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
 
+    def swap(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        new = incoming.select(*[F.col(k).alias(f"__new_{k}") for k in keys]).distinct()
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__new_{k}")) for k in keys])
+        return stored.join(new, same, "left_anti").unionByName(incoming)
 
-def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], buckets: int = BUCKETS) -> DataFrame:
-    """Replace the stored rows of the keys in ``df``, one row each, with ``df``'s rows; add new keys."""
-    return merge_rows(df, path, keys, lambda rows: latest_per_key(rows, keys, "__incoming"), buckets=buckets)
+    return merge_rows(df, path, keys, swap, bucket_rows=bucket_rows)

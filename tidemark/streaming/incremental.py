@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.dedup import first_per_key
+from tidemark.operators.joins import match_rows
+from tidemark.operators.relations import compare_relations
 from tidemark.plans.entities import invoice_settlement
 from tidemark.sources import versions
-from tidemark.sources.sinks import merge_rows, replace_rows, write_table
+from tidemark.sources.sinks import merge_rows, replace_rows
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -47,28 +49,51 @@ def incremental_stream(source: DataFrame, transform: Callable[[DataFrame], DataF
     return spark.read.schema(out_schema).parquet(target_dir)
 
 
+def _changed_invoices(invoices: DataFrame, settled: DataFrame | None) -> DataFrame:
+    """Ids of invoices that the stored settlement lacks or shows otherwise."""
+    if settled is None:
+        return invoices.select("invoice_id").distinct()
+    both = compare_relations(invoices, settled, summarize=False)
+    return both.where(~F.col("in_b") | ~F.col("in_a")).select("invoice_id").distinct()
+
+
 def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payments_stream: DataFrame,
                                  target_dir: str, checkpoint: str) -> DataFrame:
-    """Bring invoice settlement up to date with the payments that arrived as a stream.
-
-    Each micro-batch is merged into a stored table of the earliest payment per
-    invoice, which is the only state: repeating a batch changes nothing, and an
-    earlier payment that arrives late replaces the one stored. The settlement is
-    then built from that table and the invoices as they are now, so it equals the
-    batch settlement whatever order invoices and payments arrive in.
+    """Keep a settlement table current after each micro-batch of payments that arrive as a stream.
+
+    The only state is a stored table of the earliest payment per invoice. A
+    micro-batch is merged into it, and then the settlement rows of the invoices that
+    the batch pays are replaced, so the work follows the batch and not the table.
+    Repeating a batch changes nothing, and an earlier payment that arrives late
+    replaces the one stored. Before the stream starts, invoices that are new or
+    changed since the last run are settled with the payments known so far.
     """
-    earliest = f"{target_dir.rstrip('/')}/earliest_payments"
-    pick = lambda rows: first_per_key(rows, "invoice_ref", "paid_on", "payment_id")
+    base = target_dir.rstrip("/")
+    earliest, settlement = f"{base}/earliest_payments", f"{base}/invoice_settlement"
+
+    def first_payments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return first_per_key(stored.unionByName(incoming), "invoice_ref", "paid_on", "payment_id")
+
+    def settle(ids: DataFrame) -> None:
+        known = versions.latest(spark, earliest)
+        payments = versions.read(spark, known) if known else spark.createDataFrame([], payments_stream.schema)
+        touched = match_rows(invoices, ids, "invoice_id")
+        replace_rows(invoice_settlement(touched, match_rows(payments, ids, {"invoice_ref": "invoice_id"})), settlement, "invoice_id")
+        for path in (earliest, settlement):
+            versions.remove_superseded(spark, path, keep=2)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_rows(batch.where("invoice_ref is not null"), earliest, "invoice_ref", pick)
+        paid = batch.where("invoice_ref is not null").persist()
+        merge_rows(paid, earliest, "invoice_ref", first_payments)
+        settle(paid.select(F.col("invoice_ref").alias("invoice_id")).distinct())
+        paid.unpersist()
 
+    before = versions.latest(spark, settlement)
+    settle(_changed_invoices(invoices, versions.read(spark, before) if before else None))
     query = (payments_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    payments = (versions.read_table(spark, earliest) if versions.latest(spark, earliest)
-                else spark.createDataFrame([], payments_stream.schema))
-    return write_table(invoice_settlement(invoices, payments), "invoice_settlement", target_dir)
+    return versions.read_table(spark, settlement)
 
 
 def daily_counts_stream(spark: SparkSession, events_stream: DataFrame, time_col: str, group_col: str,

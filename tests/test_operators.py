@@ -239,10 +239,10 @@ def test_unknown_environment_rejected_before_reading(spark):
     with pytest.raises(ValueError):
         filters.filter_recent(df, "t", "staging", as_of="2024-12-31 00:00:00")
     with pytest.raises(ValueError):
-        filters.filter_recent_checked(df, "t", "DEPLOY_ENV", environ={"DEPLOY_ENV": "qa"},
+        filters.filter_recent_checked(lambda: pytest.fail("opened"), "t", "DEPLOY_ENV", environ={"DEPLOY_ENV": "qa"},
                                       allowed=("dev", "test", "prod", "ci"))
     with pytest.raises(ValueError):
-        filters.filter_recent_checked(df, "t", "DEPLOY_ENV", ci_days=0, environ={"DEPLOY_ENV": "ci"},
+        filters.filter_recent_checked(lambda: pytest.fail("opened"), "t", "DEPLOY_ENV", ci_days=0, environ={"DEPLOY_ENV": "ci"},
                                       allowed=("dev", "test", "prod", "ci"))
     kept = filters.filter_recent(df, "t", "prod", as_of="2024-12-31 00:00:00")
     assert kept.count() == 1

@@ -152,9 +152,11 @@ def unpack_json(
     keys = list(dict.fromkeys(key for _, (key, _t) in items))
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys])
     tmp = f"__{col}_parsed"
-    # the parser stops at the end of the first value, so text after it is looked for apart
-    whole = F.col(col).rlike(r"\}\s*$")
-    parsed = F.when(whole, F.from_json(F.col(col), schema, {"allowSingleQuotes": "false"}))
+    # the parser stops at the end of the first value, so that one is put in a list, which more text would break
+    listed = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # text that itself ends the list breaks an object around it instead
+    closes = F.col(col).rlike(r"[}\]]\s*\]") & F.try_parse_json(F.concat(F.lit('{"v":'), F.col(col), F.lit("}"))).isNull()
+    parsed = F.when((F.size(listed) == 1) & ~closes, listed[0])
     if strict:
         bad = F.col(col).isNotNull() & F.try_parse_json(F.col(col)).isNull()
         parsed = F.when(bad, F.raise_error(F.concat(F.lit(f"invalid JSON in {col}: "), F.col(col)))).otherwise(parsed)

@@ -34,6 +34,8 @@ CORE_REGIONS = ("central", "north")
 ORDER_AMOUNT_STATUSES = ("paid", "refunded", "cancelled")
 # Defaults for preferences left empty by the CRM.
 PREFERENCE_DEFAULTS = {"language": "nl", "use_paperless": False, "is_marketing_enabled": False}
+# Payment methods reported as columns, in lower case.
+PAYMENT_METHODS = ("bank_transfer", "card", "credit_card", "direct_debit", "gift_card", "ideal")
 CONTRACT_FLOOR = "2024-01-01"
 
 
@@ -183,7 +185,7 @@ def recent_incidents_checked_env(spark: SparkSession, raw_dir: str,
     """
     env = environ if environ is not None else os.environ
     return filters.filter_recent_checked(
-        staged(spark, raw_dir, "incidents"), "reported_at", "DEPLOY_ENV", dev_days=7,
+        lambda: staged(spark, raw_dir, "incidents"), "reported_at", "DEPLOY_ENV", dev_days=7,
         test_days=30, ci_days=1, allowed=("dev", "test", "prod", "ci"), as_of=REPORT_AS_OF,
         environ=env)
 
@@ -411,3 +413,13 @@ def invoice_aging(spark: SparkSession, raw_dir: str) -> DataFrame:
 def monthly_recurring_fee(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Recurring monthly contract fees per product category, month by month."""
     return marts.monthly_recurring_fee(staged(spark, raw_dir, "contracts"), staged(spark, raw_dir, "products"))
+
+
+def invoice_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reconcile every invoice with the money received on it, for refunds and collections."""
+    return marts.invoice_reconciliation(staged(spark, raw_dir, "invoices"), staged(spark, raw_dir, "payments"))
+
+
+def late_payment_share_by_method(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of payments received after the due date, per month and payment method."""
+    return marts.late_payment_share_by_method(staged(spark, raw_dir, "invoices"), staged(spark, raw_dir, "payments"), PAYMENT_METHODS)

@@ -561,3 +561,72 @@ SELECT m.category, m.fee_month, CAST(c.change_eur AS DECIMAL(20,2)) AS change_eu
                AND (d.end_date IS NULL OR date_trunc('month', d.end_date) + INTERVAL 1 MONTH > m.fee_month))
             AS DECIMAL(20,2)) AS recurring_fee_eur
 FROM change_months m JOIN changes c ON c.category IS NOT DISTINCT FROM m.category AND c.fee_month = m.fee_month"""
+
+# ------------------------------------------------------------ change feeds
+
+SNAPSHOT_CUSTOMERS = """
+WITH feed AS (SELECT DISTINCT * FROM crm_customer_changes),
+marked AS (
+  SELECT *, row_number() OVER w AS n,
+         hash(full_name, email, phone, status, created_at, address, preferences)
+           IS NOT DISTINCT FROM lag(hash(full_name, email, phone, status, created_at, address, preferences)) OVER w AS same
+  FROM feed WINDOW w AS (PARTITION BY custID ORDER BY changed_at)
+)
+SELECT custID AS customer_id, full_name, email, phone, status, created_at, address, preferences,
+       changed_at AS valid_from, lead(changed_at) OVER v AS valid_to, lead(changed_at) OVER v IS NULL AS is_current
+FROM marked WHERE n = 1 OR NOT same WINDOW v AS (PARTITION BY custID ORDER BY changed_at)"""
+
+
+def _customer_360_at(day: str) -> str:
+    """The customer mart from the last change of each record before ``day``."""
+    state = ("SELECT * EXCLUDE (changed_at) FROM {0} WHERE changed_at < TIMESTAMP '{2}' "
+             "QUALIFY row_number() OVER (PARTITION BY {1} ORDER BY changed_at DESC) = 1")
+    return f"""SELECT DATE '{day}' AS as_of_date, * FROM (
+WITH crm_customers AS ({state.format('crm_customer_changes', 'custID', day)}),
+crm_contracts AS ({state.format('crm_contract_changes', 'contract_id', day)}),
+stg_customers AS ({STAGE_CUSTOMERS}), stg_contracts AS ({STAGE_CONTRACTS}), {_CUSTOMERS_ENRICHED}
+SELECT * FROM customers_enriched)"""
+
+
+CUSTOMER_360_HISTORY = " UNION ALL ".join(map(_customer_360_at, ("2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01")))
+
+MONTHLY_STATUS_FLOW = """
+WITH borders AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH)) AS at),
+states AS (
+  SELECT b.at, f.custID, arg_max(coalesce(f.status, chr(0)), f.changed_at) AS status
+  FROM borders b JOIN crm_customer_changes f ON f.changed_at <= b.at GROUP BY ALL
+)
+SELECT CAST(s.at - INTERVAL 1 MONTH AS DATE) AS month, p.custID IS NULL AS is_new, nullif(p.status, chr(0)) AS from_status,
+       nullif(s.status, chr(0)) AS to_status, count(*) AS customers
+FROM states s LEFT JOIN states p ON p.custID = s.custID AND p.at = s.at - INTERVAL 1 MONTH
+WHERE s.at > TIMESTAMP '2024-01-01' GROUP BY ALL"""
+
+CUSTOMER_360_BY_ENVIRONMENT = f"""
+SELECT 'prod' AS target, 'main_marts' AS schema_name, * FROM ({BUILD_CUSTOMER_360})
+UNION ALL
+SELECT 'test', 'main', * FROM (
+  WITH {_STAGED.replace('stg_contracts AS', 'every_contract AS')},
+  stg_contracts AS (SELECT * FROM every_contract WHERE start_date >= DATE '2022-01-01'), {_CUSTOMERS_ENRICHED}
+  SELECT * FROM customers_enriched)"""
+
+INVOICE_RECONCILIATION = f"""WITH {_STAGED},
+received AS (
+  SELECT invoice_ref, count(*) AS payments, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS received_eur
+  FROM (SELECT DISTINCT * FROM stg_payments) GROUP BY invoice_ref
+)
+SELECT i.invoice_id, i.customer_id, i.amount_eur, i.status, coalesce(r.payments, 0) AS payments,
+       coalesce(r.received_eur, 0) AS received_eur, i.amount_eur - coalesce(r.received_eur, 0) AS balance_eur,
+       CASE WHEN i.status = 'credited' THEN 'credited' WHEN i.amount_eur IS NULL THEN 'unknown'
+            WHEN r.payments IS NULL THEN 'unpaid' WHEN i.amount_eur > r.received_eur THEN 'underpaid'
+            WHEN i.amount_eur < r.received_eur THEN 'overpaid' ELSE 'settled' END AS outcome
+FROM stg_invoices i LEFT JOIN received r ON r.invoice_ref = i.invoice_id"""
+
+LATE_PAYMENT_SHARE_BY_METHOD = f"""WITH {_STAGED}, paid AS (
+  SELECT CAST(date_trunc('month', paid_on) AS DATE) AS paid_month, lower(method) AS method,
+         CAST(paid_on > due_date AS INT) AS late
+  FROM (SELECT DISTINCT * FROM stg_payments) p JOIN stg_invoices i ON i.invoice_id = p.invoice_ref
+  WHERE paid_on IS NOT NULL AND due_date IS NOT NULL
+)
+SELECT paid_month, {", ".join(f"avg(late) FILTER (method = '{m}') AS {m}" for m in
+                              ("bank_transfer", "card", "credit_card", "direct_debit", "gift_card", "ideal"))}
+FROM paid GROUP BY paid_month"""

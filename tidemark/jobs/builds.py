@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalars import moment
 from tidemark.jobs.common import all_staged, output_dir, staged
 from tidemark.operators.checks import summarize, violations
+from tidemark.operators.relations import changed_rows
 from tidemark.plans import entities
 from tidemark.plans.quality import declared_checks, model_frames
 from tidemark.session import unique_name
@@ -56,6 +57,22 @@ def build_customer_360(spark: SparkSession, raw_dir: str, location: str | None =
                    custom_schema=custom_schema)
 
 
+def customer_360_by_environment(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the customer mart for test and production, then read each back by name and target.
+
+    The test mart picks only among contracts started since 2022. The result adds the
+    ``target`` and the ``schema_name`` that its naming rule chose.
+    """
+    out = output_dir(spark, "customer_360_by_environment", location)
+    customers, contracts = staged(spark, raw_dir, "customers"), staged(spark, raw_dir, "contracts")
+    for target, since in (("test", "2022-01-01"), ("prod", None)):
+        mart = entities.customer_360(entities.customers_enriched(customers, contracts, since))
+        publish(mart, "customer_360", out, target, custom_schema="marts")
+    found = [(target, *catalog.find(spark, out, target, "customer_360")) for target in ("test", "prod")]
+    return reduce(DataFrame.union, [table.select(F.lit(target).alias("target"), F.lit(schema).alias("schema_name"), "*")
+                                    for target, schema, table in found])
+
+
 def build_customer_activations(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Each customer with the latest activation and its device unpacked; written as a table."""
     out = output_dir(spark, "customer_activations", location)
@@ -169,3 +186,20 @@ def gated_build(spark: SparkSession, raw_dir: str, location: str | None = None,
             name: (generate_schema_name("main", target, "marts" if name == "customer_360" else None),
                    catalog.built(spark, table_path(staging_dir, name))) for name in MODEL_TABLES})
     return summary
+
+
+def gated_rebuild(spark: SparkSession, passing_dir: str, blocked_dir: str, location: str | None = None) -> DataFrame:
+    """Build behind the gate from two states of the raw tables, and report what the second, blocked build changed.
+
+    One row per published table: its rows, the rows that only the table before or
+    after the second build has (repeats included), and the checks that blocked it.
+    """
+    out = output_dir(spark, "gated_rebuild", location)
+    gated_build(spark, passing_dir, out)
+    before = {name: catalog.find(spark, out, "prod", name)[1] for name in catalog.listed(spark, out, "prod")}
+    blocking = gated_build(spark, blocked_dir, out).where("status = 'error'").count()
+    return reduce(DataFrame.union, [
+        changed_rows(table, catalog.find(spark, out, "prod", name)[1]).select(
+            F.lit(name).alias("table_name"), F.col("rows_b").alias("published_rows"), "changed_rows",
+            F.lit(blocking).cast("bigint").alias("blocking_checks"))
+        for name, table in before.items()])

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import staging
 from tidemark.session import run_dir
-from tidemark.sources.readers import read_raw
+from tidemark.sources.readers import read_source
 
-# Staged table name -> (raw table, staging function).
+# Staged table name -> (source group, its table, staging function).
 STAGED = {
-    "customers": ("crm_customers", staging.stage_customers),
-    "contracts": ("crm_contracts", staging.stage_contracts),
-    "invoices": ("billing_invoices", staging.stage_invoices),
-    "payments": ("billing_payments", staging.stage_payments),
-    "activations": ("network_service_activations", staging.stage_activations),
-    "incidents": ("network_incidents", staging.stage_incidents),
-    "products": ("catalog_products", staging.stage_products),
-    "shop_orders": ("shop_orders", staging.stage_orders),
-    "shop_supplies": ("shop_supplies", staging.stage_supplies),
+    "customers": ("crm", "customers", staging.stage_customers),
+    "contracts": ("crm", "contracts", staging.stage_contracts),
+    "invoices": ("billing", "invoices", staging.stage_invoices),
+    "payments": ("billing", "payments", staging.stage_payments),
+    "activations": ("network", "service_activations", staging.stage_activations),
+    "incidents": ("network", "incidents", staging.stage_incidents),
+    "products": ("catalog", "products", staging.stage_products),
+    "shop_orders": ("shop", "orders", staging.stage_orders),
+    "shop_supplies": ("shop", "supplies", staging.stage_supplies),
 }
 
 # Fixed evaluation times of the reports, so reruns give the same answer.
@@ -28,8 +28,8 @@ YEAR_END_AS_OF = "2025-01-01 00:00:00"
 
 def staged(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """The staged form of one raw table (lazy; nothing is read yet)."""
-    raw_name, fn = STAGED[name]
-    return fn(read_raw(spark, raw_dir, raw_name))
+    group, table, fn = STAGED[name]
+    return fn(read_source(spark, raw_dir, group, table))
 
 
 def all_staged(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:

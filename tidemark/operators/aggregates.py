@@ -60,14 +60,14 @@ def count_by_period(df: DataFrame, time_col: str, col: str, values: Sequence[Any
 
 def pivot(df: DataFrame, keys: str | Sequence[str], col: str, agg: Column | str,
           values: Sequence[Any] | None = None) -> DataFrame:
-    """Rows to columns with any aggregate of one column.
-
-    Without ``values`` the distinct non-NULL values are discovered (one small
-    distinct job) and sorted. The values become columns, so like Spark's own
-    pivot the discovery stops past ``spark.sql.pivotMaxValues`` and fails
-    rather than bring an unbounded set to the driver. Each cell is the
-    aggregate over the matching rows only, NULL when none match, computed as
-    one conditional aggregate per value in a single hash aggregation.
+    """Rows to columns with any aggregate, such as a sum or a ratio of two counts.
+
+    ``agg`` is an aggregate expression, as a ``Column`` or SQL text. Each cell is the
+    aggregate over the matching rows only, NULL when none match. Spark first
+    aggregates by key and value, then moves the results to columns, so a hot key is
+    combined in the map tasks. Without ``values`` the distinct non-NULL values are
+    discovered and sorted; past ``spark.sql.pivotMaxValues`` that fails rather than
+    bring an unbounded set to the driver.
     """
     if values is None:
         most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
@@ -75,13 +75,8 @@ def pivot(df: DataFrame, keys: str | Sequence[str], col: str, agg: Column | str,
         if len(found) > most:
             raise ValueError(f"pivot column {col!r} has more than {most} distinct values; pass values")
         values = sorted(r[0] for r in found)
-    if isinstance(agg, str):
-        fn, arg = re.fullmatch(r"(\w+)\((\w+)\)", agg).groups()
-    else:
-        raise TypeError("agg must be given as 'function(column)', e.g. 'sum(subtotal)'")
-    fn_impl = getattr(F, fn)
-    aggs = [fn_impl(F.when(F.col(col) == F.lit(v), F.col(arg))).alias(str(v)) for v in values]
-    return df.groupBy(*_names(keys)).agg(*aggs)
+    cells = df.groupBy(*_names(keys)).pivot(col, list(values)).agg(F.expr(agg) if isinstance(agg, str) else agg)
+    return cells.select(*_names(keys), *[F.col(f"`{v}`") for v in values])
 
 
 def active_fee_total(contracts: DataFrame, key: str = "customer_id", fee: str = "monthly_fee_eur",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -78,7 +78,7 @@ def filter_recent(df: DataFrame, date_col: str, env: str = "dev", dev_days: int
     return df.where(F.col(date_col) >= cutoff.cast("timestamp_ntz"))
 
 
-def filter_recent_checked(df: DataFrame, date_col: str, env_var: str, dev_days: int = 7,
+def filter_recent_checked(table: Callable[[], DataFrame], date_col: str, env_var: str, dev_days: int = 7,
                           test_days: int = 30, ci_days: int = 1,
                           allowed: Sequence[str] = ("dev", "test", "prod"),
                           as_of: dt.datetime | str | None = None,
@@ -86,8 +86,8 @@ def filter_recent_checked(df: DataFrame, date_col: str, env_var: str, dev_days:
     """:func:`filter_recent` with the environment read from variable ``env_var``.
 
     The value must be in ``allowed`` and every day count a positive integer;
-    ``ci`` gets a ``ci_days`` window when allowed. Checks run before any data
-    is read.
+    ``ci`` gets a ``ci_days`` window when allowed. ``table`` opens the data, which
+    happens only once all checks have passed.
     """
     env = (environ if environ is not None else os.environ).get(env_var)
     if env is None or env not in allowed:
@@ -96,7 +96,7 @@ def filter_recent_checked(df: DataFrame, date_col: str, env_var: str, dev_days:
         if isinstance(n, bool) or not isinstance(n, int) or n <= 0:
             raise ValueError(f"{label} must be a positive integer, got {n!r}")
     extra = {"ci": ci_days} if "ci" in allowed else {}
-    return filter_recent(df, date_col, env, dev_days, test_days, as_of, extra)
+    return filter_recent(table(), date_col, env, dev_days, test_days, as_of, extra)
 
 
 def limit_for_env(df: DataFrame, env: str, n: int = 500, envs: Sequence[str] = ("dev",),

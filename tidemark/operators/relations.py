@@ -50,18 +50,25 @@ def compare_relations(a: DataFrame, b: DataFrame, exclude: Sequence[str] = (),
     return rows.groupBy("in_a", "in_b").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def changed_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row: ``rows_a``, ``rows_b`` and ``changed_rows``, the rows that only one side has, repeats included."""
+    both = a.withColumn("__side", F.lit(-1)).unionByName(b.withColumn("__side", F.lit(1)))
+    counted = both.groupBy(*a.columns).agg(F.count_if(F.col("__side") < 0).alias("__a"), F.count_if(F.col("__side") > 0).alias("__b"))
+    sums = {"rows_a": F.col("__a"), "rows_b": F.col("__b"), "changed_rows": F.abs(F.col("__a") - F.col("__b"))}
+    return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()])
+
+
 def generate_series(spark: SparkSession, start: int | dt.date, stop: int | dt.date, step: int = 1,
                     name: str = "value") -> DataFrame:
-    """Numbers or dates from ``start`` to ``stop``, both ends included.
+    """Numbers or dates from ``start`` up or down to ``stop``, both ends included.
 
     Dates step by ``step`` days. The rows are generated on the executors by
     ``spark.range``, so a long calendar never passes through the driver.
     """
     if isinstance(start, dt.date):
-        n = (stop - start).days
-        days = spark.range(0, n + 1, step)
-        return days.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
-    return spark.range(start, stop + 1, step).withColumnRenamed("id", name)
+        return generate_series(spark, 0, (stop - start).days, step, "__day").select(
+            F.date_add(F.lit(start), F.col("__day").cast("int")).alias(name))
+    return spark.range(start, stop + (1 if step > 0 else -1), step).withColumnRenamed("id", name)
 
 
 def date_spine(df: DataFrame, time_col: str, name: str = "date_day") -> DataFrame:

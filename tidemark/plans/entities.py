@@ -10,12 +10,13 @@ one row, not all of them, through the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import lowercase, minutes_between, unpack_json
-from tidemark.operators.filters import active_contracts, limit_for_env
+from tidemark.operators.filters import active_contracts, limit_for_env, select_except
 from tidemark.operators.joins import enrich, enrich_with_one
 from tidemark.plans.staging import DEVICE_FIELDS
 
@@ -34,20 +35,21 @@ CONTRACT_COLUMNS = {
 
 def customers_enriched(customers: DataFrame, contracts: DataFrame,
                        min_start_date: dt.date | str | None = None, env: str = "prod",
-                       dev_limit: int = 500) -> DataFrame:
+                       dev_limit: int = 500, per: Sequence[str] = ()) -> DataFrame:
     """One row per customer with the latest active contract by ``start_date``.
 
+    Columns ``per`` of both inputs keep several states apart, such as dates.
     ``min_start_date`` filters contracts before the pick. In ``dev`` the
     result is capped to the ``dev_limit`` lowest customer IDs.
     """
     base = customers.select(
-        *CUSTOMER_COLUMNS,
+        *per, *CUSTOMER_COLUMNS,
         F.col("language").alias("preferred_language"),
         F.col("use_paperless").alias("paperless_billing"),
         F.col("is_marketing_enabled").alias("marketing_opt_in"),
     )
     active = active_contracts(contracts, min_start_date)
-    out = enrich_with_one(base, active, {"customer_id": "customer_id"}, "start_date",
+    out = enrich_with_one(base, active, ["customer_id", *per], "start_date",
                           CONTRACT_COLUMNS, latest=True, tiebreak="contract_id")
     return limit_for_env(out, env, dev_limit, ("dev",), order_by="customer_id")
 
@@ -89,4 +91,4 @@ def incidents_enriched(incidents: DataFrame, customers_enriched_df: DataFrame) -
 
 def customer_360(customers_enriched_df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     """The customer mart: every column of the enriched customer model but ``exclude``."""
-    return customers_enriched_df.drop(*[c for c in exclude if c in customers_enriched_df.columns])
+    return select_except(customers_enriched_df, exclude)

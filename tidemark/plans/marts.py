@@ -8,13 +8,15 @@ map-side partial aggregates absorb hot customers before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import minutes_between, moment, period_start
-from tidemark.operators.dedup import latest_per_key
-from tidemark.operators.joins import join_valid_version
+from tidemark.operators.aggregates import pivot
+from tidemark.operators.dedup import distinct_rows, latest_per_key
+from tidemark.operators.joins import enrich, join_valid_version
 
 ASOF = dt.datetime | dt.date | str
 
@@ -281,3 +283,37 @@ def monthly_recurring_fee(contracts: DataFrame, products: DataFrame) -> DataFram
         "category", F.col("month").alias("fee_month"),
         F.col("change_eur").cast("decimal(20,2)").alias("change_eur"),
         F.sum("change_eur").over(running).cast("decimal(20,2)").alias("recurring_fee_eur"))
+
+
+def invoice_reconciliation(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every invoice with all money received on it, and what that makes of it.
+
+    A payment delivered twice counts once. Payments are summed per invoice before the
+    join. The outcome is ``credited``, ``unknown`` (no amount), ``unpaid``,
+    ``underpaid``, ``overpaid`` or ``settled``, whichever comes first.
+    """
+    received = distinct_rows(payments.where("invoice_ref is not null")).groupBy("invoice_ref").agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("received_eur"))
+    out = enrich(invoices.select("invoice_id", "customer_id", "amount_eur", "status"), received,
+                 {"invoice_id": "invoice_ref"}, ["payments", "received_eur"])
+    zero = F.lit(0).cast("decimal(20,2)")
+    out = out.withColumns({"payments": F.coalesce("payments", F.lit(0).cast("bigint")),
+                           "received_eur": F.coalesce(F.col("received_eur").cast("decimal(20,2)"), zero)})
+    balance = (F.col("amount_eur") - F.col("received_eur")).cast("decimal(20,2)")
+    return out.withColumn("balance_eur", balance).withColumn(
+        "outcome", F.when(F.col("status") == "credited", "credited").when(F.col("amount_eur").isNull(), "unknown")
+        .when(F.col("payments") == 0, "unpaid").when(F.col("balance_eur") > 0, "underpaid")
+        .when(F.col("balance_eur") < 0, "overpaid").otherwise("settled"))
+
+
+def late_payment_share_by_method(invoices: DataFrame, payments: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """Share of each month's payments received after the due date, one column per payment method.
+
+    Payments delivered twice count once, and those without a date or due date do not
+    count. Letter case of the method plays no part.
+    """
+    due = invoices.where("due_date is not null").select("invoice_id", "due_date")
+    paid = enrich(distinct_rows(payments.where("paid_on is not null")), due, {"invoice_ref": "invoice_id"}, ["due_date"], how="inner")
+    paid = paid.select(period_start("paid_on", "month").cast("date").alias("paid_month"), F.lower("method").alias("method"),
+                       (F.col("paid_on") > F.col("due_date")).alias("late"))
+    return pivot(paid, "paid_month", "method", F.count_if("late") / F.count("late"), methods)

@@ -39,9 +39,10 @@ DEVICE_FIELDS = {
 }
 
 
-def stage_customers(raw: DataFrame) -> DataFrame:
-    """Customers: ``custID`` becomes ``customer_id``; address and preferences unpacked."""
+def stage_customers(raw: DataFrame, *also: str) -> DataFrame:
+    """Customers: ``custID`` becomes ``customer_id``; address and preferences unpacked; columns ``also`` kept."""
     base = raw.select(
+        *also,
         F.col("custID").alias("customer_id"), "full_name", "email", "phone", "status",
         F.col("created_at").cast("date").alias("created_at"), "address", "preferences",
     )
@@ -49,9 +50,10 @@ def stage_customers(raw: DataFrame) -> DataFrame:
     return unpack_json(out, "preferences", PREFERENCE_FIELDS)
 
 
-def stage_contracts(raw: DataFrame) -> DataFrame:
-    """Contracts: ``cust_id`` becomes ``customer_id``; the text fee a ``decimal(10,2)``."""
+def stage_contracts(raw: DataFrame, *also: str) -> DataFrame:
+    """Contracts: ``cust_id`` becomes ``customer_id``; the text fee a ``decimal(10,2)``; columns ``also`` kept."""
     return raw.select(
+        *also,
         "contract_id",
         F.col("cust_id").alias("customer_id"),
         "product_code",

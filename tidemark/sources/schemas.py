@@ -27,6 +27,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("contract_id", S), ("cust_id", S), ("product_code", S), ("start_date", D),
         ("end_date", D), ("monthly_fee", S), ("status", S),
     ),
+    "crm_customer_changes": _schema(
+        ("custID", S), ("full_name", S), ("email", S), ("phone", S), ("status", S),
+        ("created_at", D), ("address", S), ("preferences", S), ("changed_at", TS),
+    ),
+    "crm_contract_changes": _schema(
+        ("contract_id", S), ("cust_id", S), ("product_code", S), ("start_date", D),
+        ("end_date", D), ("monthly_fee", S), ("status", S), ("changed_at", TS),
+    ),
     # Billing
     "billing_invoices": _schema(
         ("InvoiceID", S), ("customer_id", S), ("invoice_date", S), ("due_date", S),

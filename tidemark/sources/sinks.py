@@ -127,13 +127,13 @@ def publish(df: DataFrame, name: str, location: str, target: str, default_schema
     """Store ``df`` for ``target`` in the schema :func:`generate_schema_name` picks, and list it in the catalog.
 
     :func:`tidemark.sources.readers.read_model` then finds it by name and target.
-    Tables of other targets are never touched. Also makes a view of its name.
+    Tables of other targets are never touched.
     """
     schema, spark = generate_schema_name(default_schema, target, custom_schema, is_seed), df.sparkSession
     path = f"{location.rstrip('/')}/{target}"
     write_table(df, name, path, schema=schema)
     catalog.switch(spark, location, target, {name: (schema, catalog.built(spark, table_path(path, name, schema)))})
-    return write_view(catalog.find(spark, location, target, name)[1], name)
+    return catalog.find(spark, location, target, name)[1]
 
 
 def incremental_append(df: DataFrame, name: str, location: str, cursor: str,
@@ -175,6 +175,29 @@ def key_bucket(keys: Sequence[str], depth: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(1 << depth))
 
 
+def _same(keys: Sequence[str], others: Sequence[str]) -> Column:
+    """Whether keys agree, NULL with NULL."""
+    return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(o)) for k, o in zip(keys, others)])
+
+
+def _touched(df: DataFrame, parts: Sequence[Part], keys: Sequence[str]) -> tuple[tuple[Part, ...], int]:
+    """The parts whose buckets hold keys of ``df``, and the number of rows of ``df``."""
+    deepest = max((part.depth for part in parts), default=0)
+    arrived = dict(df.groupBy(key_bucket(keys, deepest)).count().collect())
+    buckets = {(depth, n % (1 << depth)) for depth in {part.depth for part in parts} for n in arrived}
+    return tuple(part for part in parts if (part.depth, part.bucket) in buckets), sum(arrived.values())
+
+
+def stored_rows(ids: DataFrame, path: str, key: str) -> DataFrame | None:
+    """Rows of the merged table at ``path`` whose ``key`` is in ``ids``, from their buckets alone; None without a table."""
+    before, column = versions.latest(ids.sparkSession, path), ids.columns[0]
+    if before is None:
+        return None
+    wanted = ids.select(F.col(column).alias(key)).distinct()
+    held = versions.read(ids.sparkSession, Version(before.schema, _touched(wanted, before.parts, [key])[0]))
+    return held.join(wanted.withColumnRenamed(key, "__wanted"), _same([key], ["__wanted"]), "left_semi")
+
+
 def merge_rows(df: DataFrame, path: str, keys: str | Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame],
                full_refresh: bool = False, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Replace the stored rows of the keys' buckets by ``merge(stored, incoming)``.
@@ -192,11 +215,8 @@ def merge_rows(df: DataFrame, path: str, keys: str | Sequence[str], merge: Calla
     schema = before.schema if stored else df.schema
     incoming = df.select(*schema.names).persist()
     try:
-        deepest = max((part.depth for part in stored), default=0)
-        arrived = dict(incoming.groupBy(key_bucket(keys, deepest)).count().collect())
-        touched = {(depth, n % (1 << depth)) for depth in {part.depth for part in stored} for n in arrived}
-        old = tuple(part for part in stored if (part.depth, part.bucket) in touched)
-        rows = sum(part.rows for part in stored) + sum(arrived.values())
+        old, arrived = _touched(incoming, stored, keys)
+        rows = sum(part.rows for part in stored) + arrived
         depth = max([math.ceil(math.log2(max(1, rows / bucket_rows))), *(part.depth for part in old)])
         folder, written = versions.new_folder(path), Observation()
         (merge(versions.read(spark, Version(schema, old)), incoming).select(*schema.names, key_bucket(keys, depth).alias("__bucket"))
@@ -230,7 +250,6 @@ def replace_rows(df: DataFrame, path: str, keys: str | Sequence[str], bucket_row
 
     def swap(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         new = incoming.select(*[F.col(k).alias(f"__new_{k}") for k in keys]).distinct()
-        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__new_{k}")) for k in keys])
-        return stored.join(new, same, "left_anti").unionByName(incoming)
+        return stored.join(new, _same(keys, new.columns), "left_anti").unionByName(incoming)
 
     return merge_rows(df, path, keys, swap, bucket_rows=bucket_rows)

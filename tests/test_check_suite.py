@@ -19,7 +19,7 @@ def test_fused_counts_equal_single_checks(spark, data_dir, subset, tmp_path):
     raw_dir = os.path.join(data_dir, subset)
     if not os.path.isdir(raw_dir):
         pytest.skip(f"{raw_dir} is missing")
-    models = builds.build_models(spark, raw_dir, str(tmp_path))
+    models = builds.build_models(all_staged(spark, raw_dir), str(tmp_path))
     frames = model_frames(all_staged(spark, raw_dir), models)
     checks = declared_checks()
     assert len(checks) == 40
@@ -86,3 +86,20 @@ def test_gate_blocks_on_error_and_leaves_tables(spark, data_dir, tmp_path):
     summary = builds.gated_build(spark, raw_dir, out).collect()
     assert any(r["status"] == "error" for r in summary)
     assert catalog.listed(spark, out, "prod") == {}
+
+
+def test_quarantine_sets_faulty_rows_aside_and_publishes_the_rest(spark, data_dir, tmp_path):
+    raw_dir, out = os.path.join(data_dir, "sf0.001"), str(tmp_path)
+    aside = builds.quarantined_build(spark, raw_dir, out).collect()
+    invoices = {r.invoice_id: r for r in all_staged(spark, raw_dir)["invoices"].collect()}
+    want = {}
+    for key, r in invoices.items():
+        bad = [c for c, fails in (("amount_eur", r.amount_eur is not None and r.amount_eur < 0 and r.status not in (None, "credited")),
+                                  ("customer_id", r.customer_id is None),
+                                  ("due_date", r.due_date is not None and r.invoice_date is not None and r.due_date < r.invoice_date)) if fails]
+        if bad:
+            want[key] = ",".join(bad)
+    assert want and {r.row_id: r.failed_columns for r in aside if r.model == "stg__billing_invoices"} == want
+    assert len(catalog.listed(spark, out, "prod")) == 5
+    assert catalog.find(spark, out, "prod", "invoice_settlement")[1].count() == len(invoices) - len(want)
+    assert len({(r.model, r.row_id) for r in aside}) == len(aside)

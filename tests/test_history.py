@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 from tidemark.jobs import history
 from tidemark.operators.history import states_at, validity_ranges
+from tidemark.plans import churn
 
 SCHEMA = "k string, v string, w int, at timestamp_ntz"
 
@@ -85,3 +87,37 @@ def test_mart_follows_a_contract_to_its_new_holder(spark, tmp_path):
     assert merge(2, [], [("K", "B", "active")]) == {"A": ("a", None), "B": ("b", "K")}
     assert merge(3, [("C", "c"), ("A", "a2")], []) == {"A": ("a2", None), "B": ("b", "K"), "C": ("c", "L")}
     assert merge(4, [], [("K", "B", "terminated"), ("M", None, "active")]) == {"A": ("a2", None), "B": ("b", None), "C": ("c", "L")}
+
+
+def test_churn_scores_beat_a_single_score_and_stay_within_bounds(spark):
+    """Made-up customers of which suspended ones leave far more often."""
+    rng, day = random.Random(5), dt.datetime
+    moments = [day(2024, 4, 1), day(2024, 7, 1), day(2024, 10, 1)]
+    changes, outcome = [], {}
+    for i in range(3000):
+        status = rng.choice(["active", "active", "suspended", None])
+        changes.append((f"C{i}", status, day(2024, 1, 1)))
+        for month in (4, 7, 10):
+            if rng.random() < (0.3 if status == "suspended" else 0.02):
+                changes.append((f"C{i}", "terminated", day(2024, month, 9)))
+                outcome[f"C{i}"] = month
+                break
+    customers = spark.createDataFrame(changes + changes[:50], "custID string, status string, changed_at timestamp_ntz")
+    contracts = spark.createDataFrame([("K", "C1", "active", day(2024, 1, 1))], "contract_id string, cust_id string, status string, changed_at timestamp_ntz")
+    incidents = spark.createDataFrame([("I", "C2", day(2024, 6, 1))], "inc_id string, customer_ref string, reported_at timestamp_ntz")
+    before = customers.where("changed_at < '2024-10-01'")
+    got = {r.customer_id: r.churn_score for r in churn.churn_scores(before, contracts, incidents, moments).collect()}
+    assert set(got) == {f"C{i}" for i in range(3000) if outcome.get(f"C{i}") not in (4, 7)}
+    left = {c: outcome.get(c) == 10 for c in got}
+    share = sum(left.values()) / len(left)
+
+    def loss(score):
+        return -sum(math.log(score(c) if gone else 1 - score(c)) for c, gone in left.items()) / len(left)
+
+    assert loss(got.get) < 0.9 * loss(lambda _: share)
+    # what happens later changes no score
+    assert {r.customer_id: r.churn_score for r in churn.churn_scores(customers, contracts, incidents, moments).collect()} == got
+    stayed = churn.churn_scores(customers.where("status = 'active'"), contracts, incidents, moments).collect()
+    assert stayed and all(0 < r.churn_score < 0.01 for r in stayed)
+    new = churn.churn_scores(spark.createDataFrame([("N", None, day(2024, 9, 1))], customers.schema), contracts, incidents, moments).collect()
+    assert [tuple(r) for r in new] == [("N", None, 0.5)]

@@ -423,3 +423,29 @@ def invoice_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 def late_payment_share_by_method(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of payments received after the due date, per month and payment method."""
     return marts.late_payment_share_by_method(staged(spark, raw_dir, "invoices"), staged(spark, raw_dir, "payments"), PAYMENT_METHODS)
+
+
+def billing_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Months of 2022 to 2024 in which a customer had a running contract but got no invoice."""
+    return marts.billing_gaps(staged(spark, raw_dir, "contracts"), staged(spark, raw_dir, "invoices"), "2022-01-01", "2024-12-01")
+
+
+def customer_account_statement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Charges, receipts and balance of every customer by date."""
+    return marts.customer_account_statement(staged(spark, raw_dir, "invoices"), staged(spark, raw_dir, "payments"))
+
+
+def customer_downtime(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Hours each customer was without service up to the end of 2024."""
+    return marts.customer_downtime(staged(spark, raw_dir, "incidents"), YEAR_END_AS_OF)
+
+
+def incidents_at_report_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Incidents with the customer's details as they stood when the incident was reported."""
+    return marts.incidents_at_report_time(staged(spark, raw_dir, "incidents"), read_raw(spark, raw_dir, "crm_customer_changes"),
+                                          read_raw(spark, raw_dir, "crm_contract_changes"))
+
+
+def linked_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer accounts grouped by shared e-mail addresses and phone numbers."""
+    return marts.linked_customers(read_raw(spark, raw_dir, "crm_customer_changes"))

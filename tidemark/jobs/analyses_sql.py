@@ -630,3 +630,81 @@ LATE_PAYMENT_SHARE_BY_METHOD = f"""WITH {_STAGED}, paid AS (
 SELECT paid_month, {", ".join(f"avg(late) FILTER (method = '{m}') AS {m}" for m in
                               ("bank_transfer", "card", "credit_card", "direct_debit", "gift_card", "ideal"))}
 FROM paid GROUP BY paid_month"""
+
+BILLING_GAPS = f"""WITH {_STAGED},
+months AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+unbilled AS (
+  SELECT c.customer_id, m.month, sum(c.monthly_fee_eur) AS fee
+  FROM months m JOIN stg_contracts c
+    ON date_trunc('month', c.start_date) <= m.month AND (c.end_date IS NULL OR date_trunc('month', c.end_date) >= m.month)
+  WHERE c.customer_id IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM stg_invoices i WHERE i.customer_id = c.customer_id AND date_trunc('month', i.invoice_date) = m.month)
+  GROUP BY ALL
+),
+runs AS (
+  SELECT *, datediff('month', DATE '2022-01-01', month) - row_number() OVER (PARTITION BY customer_id ORDER BY month) AS run FROM unbilled
+)
+SELECT customer_id, min(month) AS first_month, max(month) AS last_month, count(*) AS months, coalesce(sum(fee), 0) AS missed_fee_eur
+FROM runs GROUP BY customer_id, run"""
+
+BUILD_SHOP_ORDERS = f"""
+SELECT o.*,
+  (SELECT count(*) FROM shop_order_items i WHERE i.order_id = o.order_id) AS items,
+  coalesce((SELECT sum(p.price) FROM shop_order_items i JOIN shop_products p ON p.id = i.product_id WHERE i.order_id = o.order_id), 0) / 100 AS items_revenue,
+  coalesce((SELECT sum(s.cost) FROM shop_order_items i JOIN shop_supplies s ON s.product_id = i.product_id WHERE i.order_id = o.order_id), 0) / 100 AS supply_cost,
+  coalesce((SELECT sum(amount) FROM shop_payments p WHERE p.order_id = o.order_id), 0) / 100 AS amount_paid,
+  CASE WHEN o.customer_id IS NOT NULL THEN rank() OVER (PARTITION BY o.customer_id ORDER BY o.ordered_at) END AS customer_order_number
+FROM ({STAGE_SHOP_ORDERS}) o"""
+
+CUSTOMER_ACCOUNT_STATEMENT = f"""WITH {_STAGED},
+items AS (
+  SELECT customer_id, invoice_date AS entry_date, amount_eur AS charged, 0 AS received FROM stg_invoices WHERE amount_eur IS NOT NULL
+  UNION ALL
+  SELECT i.customer_id, p.paid_on, 0, p.amount FROM (SELECT DISTINCT * FROM stg_payments) p
+  JOIN (SELECT DISTINCT invoice_id, customer_id FROM stg_invoices) i ON i.invoice_id = p.invoice_ref WHERE p.amount IS NOT NULL
+),
+daily AS (SELECT customer_id, entry_date, sum(charged) AS charged_eur, sum(received) AS received_eur
+          FROM items WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT *, sum(charged_eur - received_eur) OVER (PARTITION BY customer_id ORDER BY entry_date NULLS LAST) AS balance_eur FROM daily"""
+
+CUSTOMER_DOWNTIME = f"""WITH {_STAGED}, {_CURRENT},
+down AS (
+  SELECT customer_id, reported_at AS a, coalesce(resolved_at, TIMESTAMP '2025-01-01') AS b FROM current
+  WHERE customer_id IS NOT NULL AND lower(type) IN ('outage', 'no_service')
+),
+marked AS (SELECT *, CASE WHEN a <= max(b) OVER (PARTITION BY customer_id ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                          THEN 0 ELSE 1 END AS opens FROM down WHERE b > a),
+parts AS (SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS part FROM marked),
+joined AS (SELECT customer_id, date_diff('microsecond', min(a), max(b)) / 3.6e9 AS hours FROM parts GROUP BY customer_id, part)
+SELECT d.customer_id, count(*) AS incidents, coalesce((SELECT sum(hours) FROM joined j WHERE j.customer_id = d.customer_id), 0) AS downtime_hours,
+       coalesce((SELECT max(hours) FROM joined j WHERE j.customer_id = d.customer_id), 0) AS longest_hours
+FROM down d GROUP BY d.customer_id"""
+
+INCIDENTS_AT_REPORT_TIME = f"""WITH {_STAGED}, {_CURRENT},
+people AS (
+  SELECT i.incident_id, arg_max(struct_pack(n := f.full_name, s := f.status), f.changed_at) AS state
+  FROM current i JOIN crm_customer_changes f ON f.custID = i.customer_id AND f.changed_at <= i.reported_at GROUP BY ALL
+),
+versions AS (SELECT *, lead(changed_at) OVER (PARTITION BY contract_id ORDER BY changed_at) AS until
+             FROM (SELECT DISTINCT * FROM crm_contract_changes))
+SELECT i.*, p.state.n AS customer_name, p.state.s AS customer_status,
+       CASE WHEN p.incident_id IS NOT NULL AND EXISTS (
+         SELECT 1 FROM versions v WHERE v.cust_id = i.customer_id AND v.status = 'active' AND v.changed_at <= i.reported_at
+           AND (v.until IS NULL OR v.until > i.reported_at)) THEN 'active' END AS contract_status,
+       {_MINUTES} AS resolution_time_minutes
+FROM current i LEFT JOIN people p ON p.incident_id = i.incident_id"""
+
+LINKED_CUSTOMERS = """WITH RECURSIVE
+details AS (
+  SELECT DISTINCT custID AS customer_id, 'e' || lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS detail FROM crm_customer_changes
+  UNION
+  SELECT DISTINCT custID, 'p' || regexp_replace(regexp_replace(phone, '[^0-9]', '', 'g'), '^31', '0') FROM crm_customer_changes
+),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM details a JOIN details b ON a.detail = b.detail AND length(a.detail) > 1),
+reached AS (
+  SELECT DISTINCT custID AS a, custID AS b FROM crm_customer_changes
+  UNION
+  SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+),
+groups AS (SELECT a AS customer_id, min(b) AS group_id FROM reached GROUP BY a)
+SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""

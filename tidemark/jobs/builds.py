@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import moment
 from tidemark.jobs.common import all_staged, output_dir, staged
-from tidemark.operators.checks import summarize, violations
+from tidemark.operators.checks import faulty_columns, summarize, violations
+from tidemark.operators.dedup import distinct_rows
 from tidemark.operators.relations import changed_rows
-from tidemark.plans import entities
-from tidemark.plans.quality import declared_checks, model_frames
+from tidemark.plans import entities, marts
+from tidemark.plans.quality import STAGED_MODELS, blocking_checks, declared_checks, model_frames
 from tidemark.session import unique_name
 from tidemark.sources import catalog
+from tidemark.sources.readers import read_raw
 from tidemark.sources.sinks import (FAILURES, generate_schema_name, publish, read_failures, replace_part, store_failures, table_path,
                                     write_table, write_tables, write_view)
 
@@ -94,9 +96,16 @@ def build_incidents_enriched(spark: SparkSession, raw_dir: str, location: str |
     return write_table(entities.incidents_enriched(incidents, enriched), "incidents_enriched", out)
 
 
-def build_models(spark: SparkSession, raw_dir: str, location: str, names: Sequence[str] = MODEL_TABLES,
+def build_shop_orders(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Web-shop orders with items, revenue, supply cost, money paid and order number; written as a table."""
+    raw = {name: read_raw(spark, raw_dir, f"shop_{name}") for name in ("order_items", "products", "supplies", "payments")}
+    return write_table(marts.shop_orders(staged(spark, raw_dir, "shop_orders"), *raw.values()), "shop_orders",
+                       output_dir(spark, "shop_orders", location))
+
+
+def build_models(s: dict[str, DataFrame], location: str, names: Sequence[str] = MODEL_TABLES,
                  run_log: str | None = None) -> dict[str, DataFrame]:
-    """Build and store the entity models and the customer mart, or those in ``names``, under ``location``.
+    """Build and store the entity models and the customer mart, or those in ``names``, from staged tables ``s``.
 
     With ``run_log``, each model's row count is appended to that folder as it
     is written, for the row-count history.
@@ -105,7 +114,6 @@ def build_models(spark: SparkSession, raw_dir: str, location: str, names: Sequen
     first the enriched customers, settlement and activations, then the two
     models read from the stored enriched customers.
     """
-    s = all_staged(spark, raw_dir)
     first = write_tables([
         (entities.customers_enriched(s["customers"], s["contracts"]), "customers_enriched"),
         (entities.invoice_settlement(s["invoices"], s["payments"]), "invoice_settlement"),
@@ -119,11 +127,11 @@ def build_models(spark: SparkSession, raw_dir: str, location: str, names: Sequen
     return {**first, **second}
 
 
-def _check_run(spark: SparkSession, raw_dir: str, location: str, models: dict[str, DataFrame],
+def _check_run(spark: SparkSession, tables: dict[str, DataFrame], location: str, models: dict[str, DataFrame],
                warn_error: bool = False) -> DataFrame:
     """Run the declared checks, store the rows that fail each, return the summary."""
     checks = declared_checks()
-    found = violations(checks, model_frames(all_staged(spark, raw_dir), models))
+    found = violations(checks, model_frames(tables, models))
     counts = store_failures(found, {i: c.failures_name for i, c in enumerate(checks)}, location)
     return summarize(spark, checks, {i: counts.get(c.failures_name, 0) for i, c in enumerate(checks)}, warn_error)
 
@@ -132,8 +140,8 @@ def run_quality_suite(spark: SparkSession, raw_dir: str, location: str | None =
                       warn_error: bool = False) -> DataFrame:
     """The declared check run: one summary row per check, failing rows stored as tables."""
     out = output_dir(spark, "quality_suite", location)
-    models = build_models(spark, raw_dir, f"{out}/models", CHECKED_TABLES)
-    return _check_run(spark, raw_dir, out, models, warn_error)
+    tables = all_staged(spark, raw_dir)
+    return _check_run(spark, tables, out, build_models(tables, f"{out}/models", CHECKED_TABLES), warn_error)
 
 
 def quality_failures(spark: SparkSession, location: str) -> DataFrame:
@@ -178,9 +186,13 @@ def gated_build(spark: SparkSession, raw_dir: str, location: str | None = None,
     data, so no reader and no crash sees tables of two builds. A blocked run leaves
     the published tables exactly as they were.
     """
-    out = output_dir(spark, "gated_build", location)
+    return _publish_sound(spark, all_staged(spark, raw_dir), output_dir(spark, "gated_build", location), warn_error, target)
+
+
+def _publish_sound(spark: SparkSession, tables: dict[str, DataFrame], out: str, warn_error: bool = False, target: str = "prod") -> DataFrame:
+    """Build and check the models of staged tables, and publish them if no check is ``error``; returns the summary."""
     staging_dir = f"{out}/{unique_name('build')}"
-    summary = _check_run(spark, raw_dir, staging_dir, build_models(spark, raw_dir, staging_dir), warn_error)
+    summary = _check_run(spark, tables, staging_dir, build_models(tables, staging_dir), warn_error)
     if summary.where(F.col("status") == "error").isEmpty():
         catalog.switch(spark, out, target, {
             name: (generate_schema_name("main", target, "marts" if name == "customer_360" else None),
@@ -203,3 +215,25 @@ def gated_rebuild(spark: SparkSession, passing_dir: str, blocked_dir: str, locat
             F.lit(name).alias("table_name"), F.col("rows_b").alias("published_rows"), "changed_rows",
             F.lit(blocking).cast("bigint").alias("blocking_checks"))
         for name, table in before.items()])
+
+
+def quarantined_build(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the model tables from the sound rows of dirty tables, and set the others aside.
+
+    Repeated payments and superseded incident deliveries go first. A row that fails an
+    error-level check by itself is stored in full under ``quarantine``. The rest must
+    pass the whole check suite. Returns the rows set aside: ``model``, ``row_id`` and
+    the columns that fail, joined by commas.
+    """
+    out, tables = output_dir(spark, "quarantined_build", location), all_staged(spark, raw_dir)
+    tables["payments"] = distinct_rows(tables["payments"], "payment_id")
+    tables["incidents"] = marts.current_incidents(tables["incidents"])
+    faults = {name: faulty_columns(blocking_checks(name)) for name in STAGED_MODELS}
+    aside = write_tables([(tables[name].withColumn("failed_columns", columns).where(F.size("failed_columns") > 0), name)
+                          for name, columns in faults.items()], f"{out}/quarantine")
+    summary = _publish_sound(spark, {name: tables[name].where(F.size(columns) == 0) for name, columns in faults.items()}, out)
+    if not summary.where("status = 'error'").isEmpty():
+        raise RuntimeError("rows fail that only compare badly with others: " + str(summary.where("status = 'error'").collect()))
+    return reduce(DataFrame.union, [
+        aside[name].select(F.lit(model).alias("model"), F.col(tables[name].columns[0]).alias("row_id"), F.array_join("failed_columns", ",").alias("failed_columns"))
+        for name, model in STAGED_MODELS.items()])

@@ -13,7 +13,7 @@ from tidemark.jobs.common import output_dir
 from tidemark.operators.history import states_at, validity_ranges
 from tidemark.operators.joins import match_rows
 from tidemark.operators.relations import compare_relations
-from tidemark.plans import entities
+from tidemark.plans import churn, entities
 from tidemark.plans.staging import stage_contracts, stage_customers
 from tidemark.sources.readers import read_raw
 from tidemark.sources.sinks import incremental_upsert, merge_rows, replace_rows, stored_rows, table_path, write_table
@@ -100,3 +100,9 @@ def monthly_status_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
                           F.lag("status").over(months).alias("from_status"), F.col("status").alias("to_status"))
     return (moves.where(F.col("month") >= F.lit(MONTH_STARTS[0].date())).groupBy("month", "is_new", "from_status", "to_status")
             .agg(F.count("*").alias("customers")))
+
+
+def churn_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chance of each customer to leave in the last quarter of 2024, learned from the two quarters before."""
+    return churn.churn_scores(*[read_raw(spark, raw_dir, name) for name in ("crm_customer_changes", "crm_contract_changes", "network_incidents")],
+                              QUARTER_ENDS[:3])

@@ -220,6 +220,19 @@ def violations(checks: Sequence[Check], models: dict[str, DataFrame]) -> DataFra
     return reduce(DataFrame.union, [*(_table_violations(items, models) for items in by_model.values()), *parts])
 
 
+def faulty_columns(checks: Sequence[Check]) -> Column:
+    """Columns in which a row fails ``checks`` of one table by itself, in alphabetical order; empty for a sound row.
+
+    Checks that compare rows with others find nothing here.
+    """
+    found = []
+    for c in checks:
+        fails = ~F.col(c.column).isin(list(c.params["values"])) if c.kind == "accepted_values" else _row_condition(c)
+        if fails is not None:
+            found.append(F.when(fails, F.lit(c.column)))
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))) if found else F.array().cast("array<string>")
+
+
 def summarize(spark: SparkSession, checks: Sequence[Check], failures: dict[int, int], warn_error: bool = False) -> DataFrame:
     """Summary of a check run: ``model, check, column, severity, failures, status``.
 

@@ -46,7 +46,7 @@ def _neighbour(rows: DataFrame, key: str, at: str, value: Column, previous: bool
     def order(column: str) -> Column:
         return F.asc(column) if previous else F.desc(column)
 
-    rows = rows.withColumn("__month", F.date_trunc("month", at)).withColumn("__value", F.struct(value.alias("v")))
+    rows = rows.withColumn("__month", F.trunc(at, "month")).withColumn("__value", F.struct(value.alias("v")))
     edges = (rows.groupBy(F.col(key).alias("__key"), F.col("__month").alias("__of"))
              .agg((F.max_by if previous else F.min_by)("__value", at).alias("__edge"))
              .withColumn("__beyond", F.lag("__edge").over(Window.partitionBy("__key").orderBy(order("__of")))))

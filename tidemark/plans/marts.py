@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalars import minutes_between, moment, period_start
 from tidemark.operators.aggregates import pivot
 from tidemark.operators.dedup import distinct_rows, latest_per_key
-from tidemark.operators.joins import enrich, join_valid_version
+from tidemark.operators.groups import linked_groups
+from tidemark.operators.history import validity_ranges
+from tidemark.operators.joins import enrich, join_valid_version, match_rows
+from tidemark.operators.timeline import as_of_join, covered_time, running_total
 
 ASOF = dt.datetime | dt.date | str
 
@@ -317,3 +320,104 @@ def late_payment_share_by_method(invoices: DataFrame, payments: DataFrame, metho
     paid = paid.select(period_start("paid_on", "month").cast("date").alias("paid_month"), F.lower("method").alias("method"),
                        (F.col("paid_on") > F.col("due_date")).alias("late"))
     return pivot(paid, "paid_month", "method", F.count_if("late") / F.count("late"), methods)
+
+
+def billing_gaps(contracts: DataFrame, invoices: DataFrame, first: ASOF, last: ASOF) -> DataFrame:
+    """Unbroken runs of months from ``first`` to ``last`` with a running contract but no invoice, per customer.
+
+    A contract runs from its start month through its end month, whatever its status.
+    ``missed_fee_eur`` sums the fees of the contracts running in each month.
+    """
+    start = F.greatest(F.trunc("start_date", "month"), _date(first))
+    stop = F.least(F.coalesce(F.trunc("end_date", "month"), _date(last)), _date(last))
+    running = contracts.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull() & (start <= stop)
+                              & (F.col("end_date").isNull() | (F.trunc("end_date", "month") >= F.trunc("start_date", "month"))))
+    months = (running.select("customer_id", "monthly_fee_eur", F.explode(F.sequence(start, stop, F.expr("interval 1 month"))).alias("month"))
+              .groupBy("customer_id", "month").agg(F.sum("monthly_fee_eur").alias("fee")))
+    billed = invoices.select("customer_id", F.trunc("invoice_date", "month").alias("month"))
+    # within an unbroken run, the month less the number of unbilled months before it is the same
+    before = F.row_number().over(Window.partitionBy("customer_id").orderBy("month"))
+    runs = match_rows(months, billed, ["customer_id", "month"], exists=False).withColumn("run", F.add_months("month", -before))
+    return runs.groupBy("customer_id", "run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("months"),
+        F.coalesce(F.sum("fee"), F.lit(0)).cast("decimal(20,2)").alias("missed_fee_eur")).drop("run")
+
+
+def shop_orders(orders: DataFrame, items: DataFrame, products: DataFrame, supplies: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each web-shop order with its items, their revenue and supply cost, the money paid and the customer's order number.
+
+    Items and payments are summed per order before the join. Simultaneous orders of a
+    customer share a number.
+    """
+    costs = supplies.groupBy("product_id").agg(F.sum("cost").alias("supply_cost"))
+    priced = enrich(enrich(items, products, {"product_id": "id"}, ["price"]), costs, "product_id", ["supply_cost"])
+    sold = priced.groupBy("order_id").agg(F.count("*").alias("items"), F.sum("price").alias("items_revenue"), F.sum("supply_cost").alias("supply_cost"))
+    paid = payments.groupBy("order_id").agg(F.sum("amount").alias("amount_paid"))
+    out = enrich(enrich(orders, sold, "order_id", ["items", "items_revenue", "supply_cost"]), paid, "order_id", ["amount_paid"])
+    placed = orders.where("customer_id is not null").select("customer_id", "ordered_at", F.lit(1).cast("bigint").alias("n"))
+    at = ["customer_id", "ordered_at"]
+    number = enrich(running_total(placed, *at, "n"), placed.groupBy(*at).agg(F.sum("n").alias("together")), at, ["together"])
+    number = number.select(*at, (F.col("n") - F.col("together") + 1).alias("customer_order_number"))
+    money = {c: (F.coalesce(c, F.lit(0)) / 100).cast("decimal(20,2)") for c in ("items_revenue", "supply_cost", "amount_paid")}
+    return enrich(out.withColumns({"items": F.coalesce("items", F.lit(0).cast("bigint")), **money}), number, at, ["customer_order_number"]).select(
+        *orders.columns, "items", *money, "customer_order_number")
+
+
+def customer_account_statement(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each customer was charged and paid on each date, and the balance owed after it; undated items come last.
+
+    Payments delivered twice count once and belong to the customer of their invoice.
+    """
+    owner = invoices.select("invoice_id", "customer_id").distinct()
+    received = enrich(distinct_rows(payments.where("amount is not null")), owner, {"invoice_ref": "invoice_id"}, ["customer_id"], how="inner")
+    items = invoices.where("amount_eur is not null").select("customer_id", F.col("invoice_date").alias("entry_date"), F.col("amount_eur").alias("charged_eur"))
+    items = items.unionByName(received.select("customer_id", F.col("paid_on").alias("entry_date"), F.col("amount").alias("received_eur")), allowMissingColumns=True)
+    sums = {c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)") for c in ("charged_eur", "received_eur")}
+    daily = items.where("customer_id is not null").groupBy("customer_id", "entry_date").agg(*[v.alias(c) for c, v in sums.items()])
+    so_far = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("entry_date"))  # one row per date
+    return daily.withColumn("balance_eur", F.sum(F.col("charged_eur") - F.col("received_eur")).over(so_far).cast("decimal(20,2)"))
+
+
+def customer_downtime(incidents: DataFrame, as_of: ASOF) -> DataFrame:
+    """Hours without service per customer, overlapping incidents counted once, and the longest unbroken part.
+
+    Open incidents last until ``as_of``.
+    """
+    down = current_incidents(incidents).where(F.col("customer_id").isNotNull() & F.lower("type").isin("outage", "no_service"))
+    times = covered_time(down.select("customer_id", "reported_at", F.coalesce("resolved_at", _ts(as_of)).alias("until")), "customer_id", "reported_at", "until")
+    out = enrich(down.groupBy("customer_id").agg(F.count("*").alias("incidents")), times, "customer_id", ["covered", "longest"])
+    return out.select("customer_id", "incidents", *[(F.coalesce(c, F.lit(0)) / 3.6e9).alias(name)
+                                                    for name, c in (("downtime_hours", "covered"), ("longest_hours", "longest"))])
+
+
+def incidents_at_report_time(incidents: DataFrame, customers: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Current incidents with the customer's name and statuses as they stood when the incident was reported.
+
+    ``customers`` and ``contracts`` are change feeds. A customer's contract status is
+    ``active`` while it holds an active contract.
+    """
+    current = current_incidents(incidents)
+    people = customers.dropDuplicates(["custID", "changed_at"]).select(
+        F.col("custID").alias("customer_id"), "changed_at", F.col("full_name").alias("customer_name"), F.col("status").alias("customer_status"))
+    held = validity_ranges(contracts.select("contract_id", "cust_id", "status", "changed_at"), "contract_id", "changed_at")
+    steps = held.where("status = 'active' and cust_id is not null").select(
+        F.col("cust_id").alias("customer_id"), F.explode(F.array(F.struct(F.col("valid_from").alias("changed_at"), F.lit(1).alias("active")),
+                                                                 F.struct(F.col("valid_to").alias("changed_at"), F.lit(-1).alias("active")))).alias("s"))
+    active = running_total(steps.select("customer_id", "s.*").where("changed_at is not null"), "customer_id", "changed_at", "active")
+    out = as_of_join(current, people.withColumn("known", F.lit(True)), "customer_id", "reported_at", "changed_at", ["customer_name", "customer_status", "known"])
+    out = as_of_join(out, active, "customer_id", "reported_at", "changed_at", ["active"])
+    return out.select(*current.columns, "customer_name", "customer_status", F.when(F.col("known") & (F.col("active") > 0), "active").alias("contract_status"),
+                      minutes_between("reported_at", "resolved_at").alias("resolution_time_minutes"))
+
+
+def linked_customers(customers: DataFrame) -> DataFrame:
+    """Customer accounts that ever shared an e-mail address or phone number, grouped, with the size of each group.
+
+    E-mails are compared in lower case without outer white space, phones by their
+    digits with a leading 31 read as 0.
+    """
+    email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
+    phone = F.regexp_replace(F.regexp_replace("phone", "[^0-9]", ""), "^31", "0")
+    details = F.array(*[F.when(c != "", F.concat(F.lit(kind), c)) for kind, c in (("e:", email), ("p:", phone))])
+    groups = linked_groups(customers.select(F.col("custID").alias("customer_id"), F.explode(details).alias("detail")), "customer_id", "detail")
+    return enrich(groups, groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id", ["group_size"])

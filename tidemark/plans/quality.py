@@ -12,6 +12,21 @@ from tidemark.operators.checks import Check
 
 ACCEPTED_CONTRACT_STATUSES = ("active", "suspended", "terminated")
 ACCEPTED_SEVERITIES = ("low", "medium", "high")
+# Staged tables by short name, and what checks call them.
+STAGED_MODELS = {
+    "customers": "stg__crm_customers",
+    "contracts": "stg__crm_contracts",
+    "invoices": "stg__billing_invoices",
+    "payments": "stg__billing_payments",
+    "activations": "stg__network_service_activations",
+    "incidents": "stg__network_incidents",
+    "products": "stg__catalog_products",
+}
+# Models with a row for each row of a staged table, whose columns they carry on.
+CARRIED_ON = {
+    "invoices": "int__billing_invoice_settlement",
+    "incidents": "int__network_incidents_enriched",
+}
 
 
 def _key(model: str, column: str) -> list[Check]:
@@ -60,16 +75,15 @@ def declared_checks() -> list[Check]:
     ]
 
 
+def blocking_checks(name: str) -> list[Check]:
+    """Error-level checks that a row of a staged table must pass, there or in the model that carries it on."""
+    return [c for c in declared_checks() if c.severity == "error" and c.model in (STAGED_MODELS[name], CARRIED_ON.get(name))]
+
+
 def model_frames(staged: dict[str, DataFrame], models: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Map the checked model names to frames: staged tables and entity models by short name."""
     return {
-        "stg__crm_customers": staged["customers"],
-        "stg__crm_contracts": staged["contracts"],
-        "stg__billing_invoices": staged["invoices"],
-        "stg__billing_payments": staged["payments"],
-        "stg__network_service_activations": staged["activations"],
-        "stg__network_incidents": staged["incidents"],
-        "stg__catalog_products": staged["products"],
+        **{model: staged[name] for name, model in STAGED_MODELS.items()},
         "int__customers_enriched": models["customers_enriched"],
         "int__billing_invoice_settlement": models["invoice_settlement"],
         "int__customers_activations": models["customer_activations"],

@@ -3,30 +3,40 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from py4j.protocol import Py4JJavaError
 
 from tidemark.functions.scalars import (
     cents_to_units,
+    is_card_payment,
+    is_present,
+    is_successful_order,
     is_value_in,
+    json_text,
     minutes_between,
     parse_date,
+    parse_yyyymmdd,
+    register_sql_functions,
     safe_decimal,
+    strict_cast,
     to_local_time,
     unpack_json,
 )
 from tidemark.jobs import analyses
-from tidemark.operators import aggregates, filters, relations
+from tidemark.operators import aggregates, checks, filters, relations
 from tidemark.operators.dedup import first_per_key, flag_duplicates, latest_per_key
 from tidemark.operators.joins import join_valid_version, match_rows
+from tidemark.operators.timeline import covered_time
 from tidemark.plans import marts, monitoring, staging
 from tidemark.sources import catalog, sinks, versions
-from tidemark.sources.readers import read_model
+from tidemark.sources.readers import load_seed, read_model
 
 FAILS = (PySparkException, Py4JJavaError)
 
@@ -488,3 +498,84 @@ def test_merge_and_append_need_no_success_marker(spark, tmp_path):
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     assert merged.count() == added.count() == 2
+
+
+def test_json_with_more_text_is_missing(spark):
+    texts = ['{"make":"x"} {}', '{"make":"x"} junk}', '{"make":"x"}}', '{"make":"x"},{"make":"y"}', '{"make":"x"}] [{}', '{"make":"x"} ]',
+             '{"make":"x"', "[]", "null", "", None, "{}", '{"make":null}']
+    whole = ['{"make":"x"}', ' {"make":"x", "a":[{"b":1} ] } \n', '{"a":"} ]","make":"x"}', '{"a":{"make":"z"},"make":"x"}']
+    df = spark.createDataFrame([(t,) for t in texts + whole], "j string")
+    assert [r.m for r in unpack_json(df, "j", {"m": ("make", "string")}).collect()] == [None] * len(texts) + ["x"] * len(whole)
+
+
+def test_single_json_values_and_casts(spark):
+    row = spark.createDataFrame([('{"a":{"b":7},"c":null}', "12", None)], "j string, n string, e string").select(
+        json_text("j", "a.b").alias("b"), json_text("j", "c").alias("c"), json_text("j", "d").alias("d"), strict_cast("n", "int").alias("n"),
+        is_present("n").alias("here"), is_present("e").alias("gone")).first()
+    assert tuple(row) == ("7", None, None, 12, True, False)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        spark.createDataFrame([("x1",)], "n string").select(strict_cast("n", "int")).collect()
+
+
+def test_sql_functions_agree_with_the_columns(spark):
+    register_sql_functions(spark)
+    df = spark.createDataFrame([("20240229", 12345, "paid", "credit_card"), (None, None, None, None)], "d string, c bigint, s string, m string")
+    sql = df.selectExpr("parse_yyyymmdd(d)", "cents_to_units(c)", "is_successful_order(s)", "is_card_payment(m)").collect()
+    own = df.select(parse_yyyymmdd("d"), cents_to_units("c"), is_successful_order("s"), is_card_payment("m")).collect()
+    assert list(map(tuple, sql)) == list(map(tuple, own))
+    assert tuple(own[0]) == (dt.date(2024, 2, 29), decimal.Decimal("123.45"), True, True)
+
+
+def test_projections(spark):
+    df = spark.createDataFrame([("1", " A ", 5)], "id string, name string, junk int")
+    out = filters.standardize(df, {"key": F.col("id").cast("int"), "label": "name"})
+    assert out.columns == ["key", "label"] and tuple(out.first()) == (1, " A ")
+    assert filters.select_except(df, ["junk", "absent"]).columns == ["id", "name"]
+
+
+def test_own_check_runs_like_a_built_in(spark):
+    def too_long(df, col, most):
+        return df.where(F.length(col) > most)
+
+    df = spark.createDataFrame([("ab",), ("abcd",), (None,)], "v string")
+    assert [r.v for r in checks.custom_check(too_long, df, "v", most=3).collect()] == ["abcd"]
+    found = checks.run_checks([checks.Check("t", "custom", "v", "warn", {"fn": too_long, "kwargs": {"most": 1}})], {"t": df}).first()
+    assert (found.failures, found.status) == (2, "warn")
+
+
+def test_series_up_and_down(spark):
+    def series(*args):
+        return [r[0] for r in relations.generate_series(spark, *args).collect()]
+
+    assert series(1, 5, 2) == [1, 3, 5] and series(5, 1, -1) == [5, 4, 3, 2, 1] and series(1, 6, 2) == [1, 3, 5] and series(3, 1) == []
+    a, b = dt.date(2024, 2, 28), dt.date(2024, 3, 1)
+    assert series(a, b) == [a, dt.date(2024, 2, 29), b] and series(b, a, -2) == [b, a] and series(b, b) == [b]
+
+
+def test_pivot_takes_any_aggregate(spark):
+    df = spark.createDataFrame([("a", "x", 1), ("a", "x", 3), ("a", "y", 5), ("b", None, 7)], "k string, s string, v int")
+    out = aggregates.pivot(df, "k", "s", F.sum("v") / F.count("v"), ["x", "y", "z"])
+    assert out.columns == ["k", "x", "y", "z"]
+    assert sorted(map(tuple, out.collect())) == [("a", 2.0, 5.0, None), ("b", None, None, None)]
+
+
+def test_seed_keeps_text_and_types(spark, tmp_path):
+    (tmp_path / "s.csv").write_text('code,name,n,since\n007," padded ",3,2024-02-29\n008,,,\n')
+    schema = spark.createDataFrame([], "code string, name string, n int, since date").schema
+    rows = load_seed(spark, str(tmp_path / "s.csv"), schema).orderBy("code").collect()
+    assert list(map(tuple, rows)) == [("007", " padded ", 3, dt.date(2024, 2, 29)), ("008", None, None, None)]
+    wide = load_seed(spark, str(tmp_path / "s.csv"), schema, {"n": T.StringType()})
+    assert wide.schema["n"].dataType == T.StringType() and [r.n for r in wide.orderBy("code").collect()] == ["3", None]
+
+
+def test_dates_stay_put_in_another_time_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [("a", ts("2024-03-10 02:30:00"), ts("2024-03-31 23:59:00")), ("a", ts("2024-03-31 23:00:00"), ts("2024-04-01 00:30:00"))]
+        df = spark.createDataFrame(rows, "k string, a timestamp_ntz, b timestamp_ntz")
+        assert covered_time(df, "k", "a", "b").first().longest == (ts("2024-04-01 00:30:00") - ts("2024-03-10 02:30:00")) // dt.timedelta(microseconds=1)
+        sinks.incremental_append(df, "t", str(tmp_path), "a")
+        assert sinks.incremental_append(df, "t", str(tmp_path), "a").count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

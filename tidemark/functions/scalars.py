@@ -189,6 +189,13 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("MINUTE", s, e)
 
 
+def wall_clock_micros(col: ColumnOrName) -> Column:
+    """A zoneless time as microseconds since 1970, in which no day is shortened by a session's daylight saving."""
+    c = _col(col)
+    seconds = F.datediff(c.cast("date"), F.lit("1970-01-01")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def lowercase(col: ColumnOrName) -> Column:
     """Lower-case text, keeping spaces."""
     return F.lower(_col(col))

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import wall_clock_micros
+
 
 def running_total(df: DataFrame, key: str, at: str, value: str) -> DataFrame:
     """``key, at, value`` with the sum of ``value`` up to and including each moment; one row per key and moment."""
@@ -68,7 +70,7 @@ def covered_time(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     cut = cut.select(key, "__month", F.greatest(start, "__month").alias(start), F.least(F.col(end), following).alias(end)).where(F.col(start) < F.col(end))
     merged = merge_intervals(cut, [key, "__month"], start, end)
     border = (F.col(start) == F.col("__month")) | (F.col(end) == following)
-    length = F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+    length = wall_clock_micros(end) - wall_clock_micros(start)
     inner = merged.where(~border).groupBy(key).agg(F.sum(length).alias("covered"), F.max(length).alias("longest"))
     outer = merge_intervals(merged.where(border).drop("__month"), [key], start, end).groupBy(key).agg(
         F.sum(length).alias("covered"), F.max(length).alias("longest"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -64,31 +65,36 @@ class Code:
         return cls(pick(lambda step: 1), pick(lambda step: step[0]), pick(lambda step: step[1]))
 
 
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, of which a text of up to ``size`` bytes takes the first."""
+    return tuple(np.cumprod(np.full(size, base, np.uint32), dtype=np.uint32) for base in (_BASE, pow(int(_BASE), -1, 1 << 32)))
+
+
 def _contexts(data: np.ndarray) -> list[np.ndarray]:
     """A hash of each context at each byte; no context reaches into the text before."""
-    n, found = len(data), []
+    n, found = len(data), {}
     starts = np.append(0, np.flatnonzero(data[:-1] == END) + 1)
-    for order in ORDERS:
-        h = np.full(n, order + 1, np.uint32)
-        if order:
-            for back in range(1, order + 1):
-                before = np.full(n, END, np.uint8)
-                before[back:] = data[:-back]
-                for i in range(back):
-                    before[starts[starts + i < n] + i] = END
-                h = h * _BASE + before
-        else:  # a rolling hash of the bytes since the last space or end
-            with np.errstate(over="ignore"):
-                power = np.cumprod(np.full(n + 1, _BASE, np.uint32), dtype=np.uint32)
-                inverse = np.cumprod(np.full(n + 1, pow(int(_BASE), -1, 1 << 32), np.uint32), dtype=np.uint32)
-            sums = np.concatenate(([0], np.cumsum(data * power[:n], dtype=np.uint32))).astype(np.uint32)
-            after = np.zeros(n, np.int64)
-            breaks = np.flatnonzero((data[:-1] == 32) | (data[:-1] == END)) + 1
-            after[breaks] = breaks
-            after = np.maximum.accumulate(after)
-            h += (sums[:n] - sums[after]) * inverse[after]
-        found.append(h * _MIX)
-    return found
+    h = np.full(n, 3, np.uint32)
+    for back in range(1, max(ORDERS) + 1):
+        before = np.full(n, END, np.uint8)
+        before[back:] = data[:-back]
+        for i in range(back):
+            before[starts[starts + i < n] + i] = END
+        h *= _BASE
+        h += before
+        if back in ORDERS:
+            found[back] = h * _MIX
+    # the word so far: a rolling hash of the bytes since the last space or end
+    power, inverse = _powers(1 << n.bit_length())
+    sums = np.zeros(n + 1, np.uint32)
+    np.cumsum(data * power[:n], dtype=np.uint32, out=sums[1:])
+    after = np.zeros(n, np.int64)
+    breaks = np.flatnonzero((data[:-1] == 32) | (data[:-1] == END)) + 1
+    after[breaks] = breaks
+    after = np.maximum.accumulate(after)
+    found[0] = ((sums[:n] - sums[after]) * inverse[after] + np.uint32(1)) * _MIX
+    return [found[order] for order in ORDERS]
 
 
 def _mapped(symbols: np.ndarray, table: bytes, kind: type) -> np.ndarray:
@@ -109,16 +115,15 @@ def _events(data: np.ndarray, code: Code, bounds: np.ndarray):
         yield _mapped(symbols, bits, bool), [((c ^ node) * _MIX) >> _SHIFT for c in contexts], bounds
 
 
-def count(pieces: list[np.ndarray], code: Code, into: np.ndarray) -> None:
+def count(data: np.ndarray, code: Code, into: np.ndarray) -> None:
     """Add the bits of some texts to the counts ``into[context, 2 * slot + bit]``."""
-    keys: list[list[np.ndarray]] = [[] for _ in ORDERS]
-    for data in pieces:
-        for bits, slots, _ in _events(data, code, np.zeros(1, int)):
-            for found, s in zip(keys, slots):
-                found.append(2 * s + bits)
-    for row, found in zip(into, keys):
-        if found:
-            row += np.bincount(np.concatenate(found), minlength=2 * SLOTS)
+    one = into.dtype.type(1)
+    for bits, slots, _ in _events(data, code, np.zeros(1, int)):
+        for row, s in zip(into, slots):
+            at = s.astype(np.intp)  # numpy adds fastest with indices of its own kind
+            at *= 2
+            at += bits
+            np.add.at(row, at, one)
 
 
 def _predictions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

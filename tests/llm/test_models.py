@@ -181,3 +181,23 @@ def test_scores_equal_plain_counts(spark, monkeypatch, frequent):
     assert all(r.score < 0 for r in got)
     assert lm_scoring.score(docs.limit(0), F.lit(False)).count() == 0
     assert lm_scoring.score(docs, F.lit(True)).where("n_known = 0 and score < 0").count() == len(rows)
+
+
+def test_wanted_weights_are_met(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, "word " * 20, str(s), str(l), "x", 1) for i, (s, l) in enumerate(zip(rng.choice(list("abc"), 9000), rng.choice(["en", "de"], 9000)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, cell string, probability int")
+    wanted = {"source": {"a": 0.6, "b": 0.1, "absent": 0.0}, "lang": {"en": 0.7, "de": 0.3}}
+    kept = mixing.mix(docs, F.lit("one"), targets=wanted).toPandas()
+    assert list(kept.columns) == docs.columns and len(kept) > 3000
+    for name, shares in (("source", {"a": 0.6, "b": 0.1, "c": 0.3}), ("lang", wanted["lang"])):
+        found = kept[name].value_counts(normalize=True)
+        assert all(abs(found[value] - share) < 0.03 for value, share in shares.items()), found
+
+
+def test_any_column_names_can_be_mixed(spark):
+    names = ["doc", "topic", "draw", "cell", "probability", "selected", "_cell", "tokens"]
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit(None).cast("string").alias("source"),
+                                  F.lit("en").alias("lang"), *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    kept = mixing.mix(docs, mixing.kind_of_text(F.col("text")))
+    assert kept.columns == docs.columns and kept.count() == 50 and kept.first().asDict()["selected"] == 5

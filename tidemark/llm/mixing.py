@@ -7,7 +7,7 @@ that gives its cell its share. Cells too small for their share are kept whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -72,12 +72,26 @@ def kind_of_text(text: Column) -> Column:
             .when(size < 1000, "short prose").otherwise("long prose"))
 
 
-def probabilities(docs: DataFrame, topic: Column, power: float = 0.8) -> DataFrame:
+#: Wanted token shares by marginal and value, such as ``{"source": {"books": 0.5}, "lang": {"en": 0.7, "de": 0.3}}``.
+Targets = Mapping[str, Mapping[str | None, float]]
+
+
+def wanted_shares(values: Sequence[str | None], usual: np.ndarray, wanted: Mapping[str | None, float]) -> np.ndarray:
+    """Target shares with those in ``wanted`` as given; other values divide the rest in proportion to ``usual``."""
+    given = np.array([wanted.get(v, np.nan) for v in values], float)
+    others = np.where(np.isnan(given), usual, 0)
+    rest = max(0.0, 1 - np.nansum(given))
+    shares = np.nan_to_num(given) + (others * rest / others.sum() if others.sum() else 0)
+    return shares / max(shares.sum(), 1e-300)
+
+
+def probabilities(docs: DataFrame, topic: Column, power: float = 0.8, targets: Targets | None = None) -> DataFrame:
     """One row per cell of ``docs(text, source, lang)``: its tokens, target share and sampling probability.
 
-    Targets are tempered token shares of each marginal, and ``keep_rates`` turns
-    them into probabilities. Nulls form a group of their own. Tokens are counted
-    by spaces; an empty text has none.
+    A marginal's targets are those given in ``targets``, and otherwise its tempered
+    token shares; ``keep_rates`` turns them into probabilities. Nulls form a group of
+    their own. Tokens are counted by spaces; an empty text has none. Wanted values
+    that no document has are left out.
     """
     tokens = F.when(F.length("text") > 0, _count(F.col("text"), " ") + 1).otherwise(0)
     cells = (docs.select(F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
@@ -85,35 +99,35 @@ def probabilities(docs: DataFrame, topic: Column, power: float = 0.8) -> DataFra
              .groupBy(*MARGINALS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")))
     found = cells.orderBy(*MARGINALS).collect()  # one row for each combination that occurs
     tokens = np.array([r.tokens for r in found], float)
-    groups, targets = [], []
+    groups, shares = [], []
     for name in MARGINALS:
         values = {v: i for i, v in enumerate(dict.fromkeys(r[name] for r in found))}
         groups.append(np.array([values[r[name]] for r in found], int))
-        targets.append(tempered(np.bincount(groups[-1], tokens, len(values)), power))
-    weights = rake(tokens, groups, targets)
+        usual = tempered(np.bincount(groups[-1], tokens, len(values)), power)
+        shares.append(wanted_shares(list(values), usual, (targets or {}).get(name, {})))
+    weights = rake(tokens, groups, shares)
     rows = [(r.source, r.lang, r.topic, int(r.tokens), int(r.docs), float(w), float(p))
             for r, w, p in zip(found, weights, keep_rates(tokens, weights))]
     return docs.sparkSession.createDataFrame(
         rows, "source string, lang string, topic string, tokens long, docs long, target double, probability double")
 
 
-def sampled(docs: DataFrame, topic: Column, power: float = 0.8, seed: int = 7) -> DataFrame:
-    """``docs`` with ``_topic``, the cell's ``_probability`` and whether the document is ``_selected``.
+def sampled(docs: DataFrame, topic: Column, power: float = 0.8, seed: int = 7, targets: Targets | None = None) -> DataFrame:
+    """Each document as ``doc``, with its ``topic``, its cell's ``probability`` and whether it is ``selected``.
 
     The draw depends on ``doc_id`` and ``seed`` alone, so it repeats. A document
-    without an id is drawn by its text.
+    without an id is drawn by its text. ``docs`` may have any other columns.
     """
-    cells = probabilities(docs, topic, power)
+    cells = probabilities(docs, topic, power, targets)
     cell = lambda s, l, t: F.xxhash64(F.coalesce(s, F.lit("\0")), F.coalesce(l, F.lit("\0")), F.coalesce(t, F.lit("\0")))
     # as many entries as combinations of source, language and topic
-    by_cell = F.broadcast(cells.select(cell(F.col("source"), F.col("lang"), F.col("topic")).alias("_cell"),
-                                       F.col("probability").alias("_probability")))
-    key = cell(F.col("source").cast("string"), F.col("lang").cast("string"), topic)
+    by_cell = F.broadcast(cells.select(cell(F.col("source"), F.col("lang"), F.col("topic")).alias("cell"), "probability"))
     draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return (docs.withColumn("_topic", topic).withColumn("_cell", key).join(by_cell, "_cell")
-            .withColumn("_selected", draw < F.col("_probability")).drop("_cell"))
+    drawn = docs.select(F.struct("*").alias("doc"), topic.alias("topic"), draw.alias("draw"),
+                        cell(F.col("source").cast("string"), F.col("lang").cast("string"), topic).alias("cell"))
+    return drawn.join(by_cell, "cell").select("doc", "topic", "probability", (F.col("draw") < F.col("probability")).alias("selected"))
 
 
-def mix(docs: DataFrame, topic: Column, power: float = 0.8, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, topic: Column, power: float = 0.8, seed: int = 7, targets: Targets | None = None) -> DataFrame:
     """The selected documents, with the columns of ``docs``."""
-    return sampled(docs, topic, power, seed).where("_selected").select(docs.columns)
+    return sampled(docs, topic, power, seed, targets).where("selected").select("doc.*")

@@ -70,8 +70,7 @@ def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of every document for the target mixture, and whether it is drawn."""
     drawn = mixing.sampled(table(spark, folder, "documents"), mixing.kind_of_text(F.col("text")))
-    return drawn.select("doc_id", "source", "lang", F.col("_topic").alias("topic"),
-                        F.col("_probability").alias("probability"), F.col("_selected").alias("selected"))
+    return drawn.select("doc.doc_id", "doc.source", "doc.lang", "topic", "probability", "selected")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

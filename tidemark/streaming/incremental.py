@@ -19,7 +19,7 @@ from tidemark.operators.joins import match_rows
 from tidemark.operators.relations import compare_relations
 from tidemark.plans.entities import invoice_settlement
 from tidemark.sources import versions
-from tidemark.sources.sinks import merge_rows, replace_rows
+from tidemark.sources.sinks import merge_rows, replace_rows, stored_rows
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -49,21 +49,14 @@ def incremental_stream(source: DataFrame, transform: Callable[[DataFrame], DataF
     return spark.read.schema(out_schema).parquet(target_dir)
 
 
-def _changed_invoices(invoices: DataFrame, settled: DataFrame | None) -> DataFrame:
-    """Ids of invoices that the stored settlement lacks or shows otherwise."""
-    if settled is None:
-        return invoices.select("invoice_id").distinct()
-    both = compare_relations(invoices, settled, summarize=False)
-    return both.where(~F.col("in_b") | ~F.col("in_a")).select("invoice_id").distinct()
-
-
 def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payments_stream: DataFrame,
                                  target_dir: str, checkpoint: str) -> DataFrame:
     """Keep a settlement table current after each micro-batch of payments that arrive as a stream.
 
     The only state is a stored table of the earliest payment per invoice. A
     micro-batch is merged into it, and then the settlement rows of the invoices that
-    the batch pays are replaced, so the work follows the batch and not the table.
+    the batch pays are read, settled anew and replaced, so the work follows the batch
+    and not the tables.
     Repeating a batch changes nothing, and an earlier payment that arrives late
     replaces the one stored. Before the stream starts, invoices that are new or
     changed since the last run are settled with the payments known so far.
@@ -74,22 +67,24 @@ def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payme
     def first_payments(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return first_per_key(stored.unionByName(incoming), "invoice_ref", "paid_on", "payment_id")
 
-    def settle(ids: DataFrame) -> None:
-        known = versions.latest(spark, earliest)
-        payments = versions.read(spark, known) if known else spark.createDataFrame([], payments_stream.schema)
-        touched = match_rows(invoices, ids, "invoice_id")
-        replace_rows(invoice_settlement(touched, match_rows(payments, ids, {"invoice_ref": "invoice_id"})), settlement, "invoice_id")
-        for path in (earliest, settlement):
-            versions.remove_superseded(spark, path, keep=2)
+    def settle(rows: DataFrame, payments: DataFrame | None) -> None:
+        known = payments if payments is not None else spark.createDataFrame([], payments_stream.schema)
+        replace_rows(invoice_settlement(rows, known), settlement, "invoice_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         paid = batch.where("invoice_ref is not null").persist()
         merge_rows(paid, earliest, "invoice_ref", first_payments)
-        settle(paid.select(F.col("invoice_ref").alias("invoice_id")).distinct())
+        ids = paid.select("invoice_ref")
+        settle(stored_rows(ids, settlement, "invoice_id").select(invoices.columns), stored_rows(ids, earliest, "invoice_ref"))
         paid.unpersist()
+        for path in (earliest, settlement):
+            versions.remove_superseded(spark, path, keep=2)
 
-    before = versions.latest(spark, settlement)
-    settle(_changed_invoices(invoices, versions.read(spark, before) if before else None))
+    before, new = versions.latest(spark, settlement), invoices
+    if before:
+        both = compare_relations(invoices, versions.read(spark, before), summarize=False)
+        new = match_rows(invoices, both.where("not in_a or not in_b"), "invoice_id")
+    settle(new, versions.read_table(spark, earliest) if versions.latest(spark, earliest) else None)
     query = (payments_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
              .trigger(availableNow=True).start())
     query.awaitTermination()

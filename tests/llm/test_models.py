@@ -159,11 +159,39 @@ def test_code_and_probabilities():
     data = context_mixing.joined(texts)[0]
     context_mixing.count(data, code, counts)
     model = context_mixing.Model.learn(code, counts, [data])
-    together, alone = model.log10(texts), np.array([model.log10([t])[0] for t in texts])
+    together, alone = model.log10_words(texts), np.concatenate([model.log10_words([t]) for t in texts])
     assert np.allclose(together, alone, rtol=1e-4)
     assert together.sum() > -math.log10(256) * len(data)  # far fewer than 8 bits a byte
 
 
+def test_blended_words():
+    words, starts = [b"a", b"b", b"a", b"a", b"c"], np.array([0, 3])
+    own = lm_scoring.repeated(words, starts)
+    assert own.tolist() == [0, 0, 0.5, 0, 0]
+    spelled, counted = np.array([-3.0, -2, -40, -1, -5]), np.array([0.1, 0, 0, 0.5, 0.2])
+    logs, more = lm_scoring.blend(spelled, own, counted, starts)
+    chances = np.stack([10 ** spelled, own, counted]).T
+    for i, start in enumerate([0, 0, 0, 3, 3]):
+        shares = lm_scoring.BEGIN + sum((c / c.sum() for c in chances[start:i]), np.zeros(3))
+        shares /= shares.sum()
+        assert math.isclose(10 ** logs[i], shares @ chances[i], rel_tol=1e-6)
+        late = logs[i] + math.log10(1 + 10 ** more[i] * 0.25)  # a count found later gives the same as one known at once
+        assert math.isclose(10 ** late, shares @ (chances[i] + [0, 0, 0.25]), rel_tol=1e-6)
+
+
+def test_held_out_texts_are_predicted_better_than_by_word_counts(spark):
+    rng = random.Random(8)
+    new = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    common = [new() for _ in range(400)]
+    docs = []
+    for i in range(300):
+        mine = [new() for _ in range(3)]  # made-up names that one text alone repeats
+        docs.append((i, " ".join(rng.choice(rng.choice([common, common, mine])) for _ in range(60))))
+    scores = lm_scoring.score(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") % 5 == 0)
+    score, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.95 * base
+
+
 @pytest.mark.parametrize("frequent", [5, 1_000_000])
 def test_scores_equal_plain_counts(spark, monkeypatch, frequent):
     monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)

@@ -165,12 +165,13 @@ class Model:
                     weights += (rate * slope / np.maximum(hits, 1) ** 0.5 / 10).astype(np.float32)
         return cls(code, np.stack([_predictions(z, o) for z, o in zip(zeros, ones)]), weights)
 
-    def log10(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 of the probability of each text, given as its words, and of its end."""
-        data, starts = joined(texts)
-        total = np.zeros(len(texts))
+    def log10_words(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Log10 of the probability of each word together with the space or end after it; a text without words is one end."""
+        data, _ = joined(texts)
+        ends = np.flatnonzero((data == 32) | (data == END)) + 1
+        total = np.zeros(len(ends))
         weighted = (self.weights.T[:, :, None] * _LEVELS).reshape(len(ORDERS), -1)  # by context, gate and level
-        for bits, slots, bounds in _events(data, self.code, np.append(starts, len(data))):
+        for bits, slots, bounds in _events(data, self.code, np.append(0, ends)):
             packed = [table.take(s, mode="clip") for table, s in zip(self.tables, slots)]
             gate = (packed[-1] & 0xC0).astype(np.uint16) * 16 + (packed[-2] & 0xC0).astype(np.uint16) * 4
             odds = weighted[0].take(gate + packed[0], mode="clip")

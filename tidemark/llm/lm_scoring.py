@@ -1,7 +1,10 @@
 """Log-probabilities of documents under word counts and under the context-mixing model.
 
-All counts come from the whole training corpus and are summed by Spark. Words
-too rare for every worker to hold are looked up by a join.
+The model spells each word bit by bit and blends that with how often the training
+corpus has the whole word, and how often the document had it so far. The share of
+each adapts along every document. All
+counts come from the whole training corpus and are summed by Spark, so the words
+known grow with it. Words too rare for every worker to hold are looked up by a join.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from tidemark.llm.storage import stored
 FREQUENT = 1_000_000
 #: Characters of text handled at once.
 CHUNK = 250_000
+#: Shares of spelling, the document's own words and the corpus' words when a document begins, as numbers of words seen.
+BEGIN = np.array([2.0, 0.2, 2.0])
 
 
 def _chunks(column: pa.Array) -> Iterator[list[list[bytes]]]:
@@ -67,11 +72,11 @@ def train(texts: DataFrame, sample_texts: int = 1000) -> cm.Model:
     """The context-mixing model of a training corpus, one text column.
 
     Bit counts cover all texts. The byte code and the mixing weights are fitted on
-    at most ``sample_texts`` texts drawn by a hash.
+    at most ``sample_texts`` different texts drawn by a hash.
     """
     rows = texts.count()
     share = max(1, rows // max(sample_texts, 1))
-    drawn = texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(share)) == 0).limit(sample_texts).toArrow()
+    drawn = texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(share)) == 0).distinct().limit(sample_texts).toArrow()
     sample = [cm.joined(chunk)[0] for chunk in _chunks(drawn.column(0))]
     code = cm.Code.of(np.bincount(np.concatenate([*sample, np.zeros(1, np.uint8)]), minlength=256))
 
@@ -83,6 +88,56 @@ def train(texts: DataFrame, sample_texts: int = 1000) -> cm.Model:
     return cm.Model.learn(code, counts, sample)
 
 
+def repeated(words: list[bytes | None], starts: np.ndarray) -> np.ndarray:
+    """For each word the share it has in the words before it in its text; ``starts`` tells where each text begins."""
+    sizes = np.diff(np.append(starts, len(words)))
+    keys = np.fromiter(map(hash, words), np.int64, len(words)) + np.repeat(np.arange(len(starts)) * 0x9E3779B97F4A7C1, sizes)
+    order = np.argsort(keys, kind="stable")
+    places = np.arange(len(words))
+    new = np.append(True, np.diff(keys[order]) != 0)
+    times = np.empty(len(words))
+    times[order] = places - np.maximum.accumulate(np.where(new, places, 0))
+    return times / np.maximum(places - np.repeat(starts, sizes), 1)
+
+
+def blend(spelled: np.ndarray, own: np.ndarray, counted: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probabilities of words predicted in three ways, and what a count can still add.
+
+    ``spelled`` has log10 probabilities; ``own`` and ``counted`` have probabilities, 0
+    for words not seen. Each text begins at one of ``starts``. A prediction's share is
+    how well it has done so far in the text. If a word turns out to have probability
+    ``p`` by its count, ``log10(1 + 10 ** more * p)`` is to be added, ``more`` being the
+    second result.
+    """
+    sizes = np.diff(np.append(starts, len(spelled)))
+    chances = np.stack([10.0 ** np.maximum(spelled, -290), own, counted])
+    done = np.zeros((3, len(spelled) + 1))
+    np.cumsum(chances / chances.sum(axis=0), axis=1, out=done[:, 1:])
+    shares = BEGIN[:, None] + np.maximum(done[:, :-1] - np.repeat(done[:, starts], sizes, axis=1), 0)
+    shares /= shares.sum(axis=0)
+    known = (shares * chances).sum(axis=0)
+    return np.log10(known) + np.minimum(spelled + 290, 0), np.log10(shares[2]) - np.log10(known)
+
+
+class _Counts(dict):
+    """Log10 of one more than the count of each word sent to every worker, by word; NaN for others."""
+
+    def __init__(self, words: np.ndarray, n: np.ndarray) -> None:
+        super().__init__()
+        self.hashed = dict(zip(words.tolist(), np.log10(n + 1.0).tolist()))
+
+    def __missing__(self, word: bytes) -> float:
+        if (value := self.hashed.get(_key(word))) is None:
+            return np.nan
+        self[word] = value
+        return value
+
+
+def _key(word: bytes) -> int:
+    key = xxhash.xxh64_intdigest(word) | 1
+    return key - (1 << 64) if key >> 63 else key
+
+
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` after learning from those not ``held_out``.
 
@@ -91,7 +146,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     - ``n_tokens``: words and the end; ``n_known``: those the training texts have
     - ``train_tokens``: tokens of all training texts
     - ``base_score``: log10 probability by single-word counts with one added to each
-    - ``score``: log10 probability of the text by the context-mixing model
+    - ``score``: log10 probability of the text by the context-mixing model, blended with word counts of the
+      training texts and of the text so far
     - ``bits_per_byte``: the model's code length over the text's bytes
 
     A null text counts as empty. Without training texts the models know nothing
@@ -105,47 +161,56 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     common = frequent.toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (common["word"].to_numpy(), common["n"].to_numpy(), train(train_texts)))
+    ends = common["n"].to_numpy()[common["word"].to_numpy() == 0].sum()
+    spoken, ending = max(total - ends, 1), ends / max(total, 1)
     state: dict = {}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n, model = shared.value
         if not state:
-            state["n"] = dict(zip(words.tolist(), np.log10(n + 1.0).tolist()))
-            state["known"] = {}
-        logs, known, row = state["n"], state["known"], TaskContext.get().partitionId() << 40
+            state["known"] = _Counts(words, n)
+        known, row = state["known"], TaskContext.get().partitionId() << 40
+        end_log = known.hashed.get(0, 0.0)
         for batch in batches:
             at = 0
             for chunk in _chunks(batch.column(1)):
-                out: dict[str, list] = {k: [] for k in ("row", "n_tokens", "n_known", "log_sum", "n_bytes", "rare")}
-                for text in chunk:
-                    found, log_sum, rare = int(0 in logs), logs.get(0, 0.0), []
-                    for word, times in Counter(text).items():
-                        if (value := known.get(word)) is None:
-                            key = xxhash.xxh64_intdigest(word) | 1
-                            key = key - (1 << 64) if key >> 63 else key
-                            if key not in logs:
-                                rare += [key] * times
-                                continue
-                            value = known[word] = logs[key]
-                        found += times
-                        log_sum += times * value
-                    for k, v in zip(out, (row, len(text) + 1, found, log_sum, sum(map(len, text)) + len(text), rare)):
-                        out[k].append(v)
-                    row += 1
+                sizes = np.array([len(text) for text in chunk])
+                flat = [word for text in chunk for word in text or (None,)]  # None: a text without words
+                starts = np.cumsum(np.maximum(sizes, 1)) - np.maximum(sizes, 1)
+                logs = np.array([0.0 if word is None else known[word] for word in flat])
+                rare = np.isnan(logs)
+                logs[rare] = 0
+                # after each word the text ends or goes on; before the first it goes on, or is empty
+                follows = np.full(len(flat), 1 - ending)
+                follows[starts + np.maximum(sizes, 1) - 1] = ending
+                follows[starts[sizes > 0]] *= 1 - ending
+                counted = (10.0 ** logs - 1) / spoken
+                counted[starts[sizes == 0]] = 1
+                spelled, more = blend(model.log10_words(chunk), repeated(flat, starts) * follows, counted * follows, starts)
+                places = np.flatnonzero(rare)
+                lists = pa.array(np.searchsorted(places, np.append(starts, len(flat))), pa.int32())
+                odds = more[places] + np.log10(np.maximum(follows[places], 1e-300) / spoken)
+                found = pa.StructArray.from_arrays([pa.array([_key(flat[i]) for i in places], pa.int64()),
+                                                    pa.array(odds, pa.float32())], ["word", "more"])
+                unknown = np.add.reduceat(rare, starts, dtype=np.int64)
                 part = batch.slice(at, len(chunk))
                 at += len(chunk)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), *(pa.array(out[k], pa.int64()) for k in ("row", "n_tokens", "n_known")),
-                     pa.array(out["log_sum"], pa.float64()), pa.array(out["n_bytes"], pa.int64()),
-                     pa.array(out["rare"], pa.list_(pa.int64())), pa.array(model.log10(chunk))],
+                    [part.column(0), part.column(2), pa.array(np.arange(row, row + len(chunk))), pa.array(sizes + 1),
+                     pa.array(sizes - unknown + (0 in known.hashed)), pa.array(np.add.reduceat(logs, starts) + end_log),
+                     pa.array([sum(map(len, text)) + len(text) for text in chunk], pa.int64()),
+                     pa.ListArray.from_arrays(lists, found), pa.array(np.add.reduceat(spelled, starts))],
                     ["doc_id", "held_out", "row", "n_tokens", "n_known", "log_sum", "n_bytes", "rare", "score"])
+                row += len(chunk)
 
     marked = stored(rows.mapInArrow(work, "doc_id long, held_out boolean, row long, n_tokens long, n_known long, log_sum double,"
-                                          " n_bytes long, rare array<long>, score double"), "lm_scores")
-    rare = (marked.select("row", F.explode("rare").alias("word")).join(counts, "word")
-            .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
-    base = F.col("log_sum") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + kinds + 1))
+                                          " n_bytes long, rare array<struct<word: long, more: float>>, score double"), "lm_scores")
+    rare = (marked.select("row", F.inline("rare")).join(counts, "word")
+            .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("log_more"),
+                                F.sum(F.log10(1 + F.pow(F.lit(10.0), "more") * F.col("n"))).alias("score_more")))
+    base = F.col("log_sum") + F.coalesce("log_more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + kinds + 1))
+    blended = F.col("score") + F.coalesce("score_more", F.lit(0.0))
     return marked.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
-        (-F.col("score") / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), blended.alias("score"),
+        (-blended / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))

@@ -56,27 +56,55 @@ def text_form(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
+def _ranges(docs: DataFrame, rows_per_group: int, most_borders: int = 1000) -> Column:
+    """A number for each row of ``docs(doc_id, key)`` that grows with its place: rows without an id first, then by ``key``.
+
+    About ``rows_per_group`` rows share a number, however the ids are spread: borders
+    are approximate quantiles, and equal slices between two borders divide larger tables.
+    Rows without an id have a hash as key, which equal slices divide.
+    """
+    shares = [i / most_borders for i in range(most_borders)]
+    rows, known, least, most, quantiles = docs.agg(
+        F.count("*"), F.count("doc_id"), F.min("doc_id"), F.max("doc_id"),
+        F.percentile_approx("doc_id", shares, 10 * most_borders)).first()
+    cells = max(1, min(most_borders, known // rows_per_group))
+    slices = max(1, known // (cells * rows_per_group))
+    borders = sorted({least or 0, *(quantiles[i * most_borders // cells] for i in range(cells) if quantiles)}) + [most or 0]
+    steps = [1 << i for i in reversed(range(len(borders).bit_length()))]
+    at = lambda i: F.element_at(F.lit(borders), i)
+    cell = F.aggregate(F.lit(steps), F.lit(1), lambda i, step: F.when(
+        i + step < len(borders), F.when(at(i + step) <= F.col("key"), i + step).otherwise(i)).otherwise(i))
+
+    def slice_of(i: Column) -> Column:
+        low, high = at(i).cast("double"), at(i + 1).cast("double")
+        part = F.floor((F.col("key").cast("double") - low) / F.greatest(high - low, F.lit(1.0)) * slices)
+        return i.cast("long") * slices + F.least(F.greatest(part, F.lit(0)), F.lit(slices - 1))
+
+    without = max(1, (rows - known) // rows_per_group)
+    hashed = F.floor((F.col("key").cast("double") / 2.0 ** 64 + 0.5) * without) - without - 1
+    return F.when(F.col("doc_id").isNull(), hashed).otherwise(_let(cell, slice_of))
+
+
 def with_next_text(docs: DataFrame, rows_per_group: int = 1024) -> tuple[DataFrame, Window]:
     """``(doc_id, text, last)`` and a window in which the next row holds the next document.
 
-    The order is by ``doc_id``, then text, and the first document follows the
-    last. Ids are cut into ranges of about ``rows_per_group`` documents, and the first
-    document of each range is also sent, marked ``last``, to the range before it.
+    The order is by ``doc_id``, then text, and the first document follows the last.
+    Documents without an id come first, by a hash of their text. The order is cut into
+    ranges of about ``rows_per_group`` documents, and the first document of each range
+    is also sent, marked ``last``, to the range before it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    low, high, rows = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * rows_per_group // max(rows, 1))
-    docs = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1)))
+    docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text"))).withColumn("range", _ranges(docs, rows_per_group))
     by_range = Window.orderBy("range")  # one row per range
     everything = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first = docs.groupBy("range").agg(F.min("doc_id").alias("first_id")).select(
-        F.col("range").alias("own"), "first_id",
+    first = docs.groupBy("range").agg(F.min("key").alias("first_key")).select(
+        F.col("range").alias("own"), "first_key",
         F.coalesce(F.lag("range").over(by_range), F.max("range").over(everything)).alias("before"))
-    heads = (docs.join(first, (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-             .groupBy("before", "doc_id").agg(F.min("text").alias("text"))
-             .select("doc_id", "text", F.col("before").alias("range"), F.lit(True).alias("last")))
+    heads = (docs.join(first, (F.col("range") == F.col("own")) & (F.col("key") == F.col("first_key")))
+             .groupBy("before", "doc_id", "key").agg(F.min("text").alias("text"))
+             .select("doc_id", "text", "key", F.col("before").alias("range"), F.lit(True).alias("last")))
     rows = docs.withColumn("last", F.lit(False)).unionByName(heads)
-    return rows, Window.partitionBy("range").orderBy("last", "doc_id", "text")
+    return rows, Window.partitionBy("range").orderBy("last", "key", "text")
 
 
 def fingerprint_edits(docs: DataFrame, k: int = 128) -> DataFrame:
@@ -93,8 +121,8 @@ def fingerprint_edits(docs: DataFrame, k: int = 128) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
     rows = (rows.withColumn("n_chars", F.length("text")).withColumn("next_text", F.lead("text").over(order))
-            .select("range", "last", "doc_id", "text", "n_chars", edited.alias("edited"))
-            .select("range", "last", "doc_id", "text", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+            .select("range", "last", "doc_id", "key", "text", "n_chars", edited.alias("edited"))
+            .select("range", "last", "doc_id", "key", "text", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                     sketch(F.col("text"), k).alias("own"), sketch(F.col("edited"), k).alias("changed"))
             .withColumn("following", F.lead("own").over(order)).where("not last"))
     return rows.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +92,12 @@ def train(texts: DataFrame, sample_texts: int = 1000) -> cm.Model:
 def repeated(words: list[bytes | None], starts: np.ndarray) -> np.ndarray:
     """For each word the share it has in the words before it in its text; ``starts`` tells where each text begins."""
     sizes = np.diff(np.append(starts, len(words)))
+    places, bits = np.arange(len(words)), len(words).bit_length()
     keys = np.fromiter(map(hash, words), np.int64, len(words)) + np.repeat(np.arange(len(starts)) * 0x9E3779B97F4A7C1, sizes)
-    order = np.argsort(keys, kind="stable")
-    places = np.arange(len(words))
-    new = np.append(True, np.diff(keys[order]) != 0)
+    keys = np.sort(keys << bits | places)  # equal words of a text side by side, in order
+    new = np.append(True, np.diff(keys >> bits) != 0)
     times = np.empty(len(words))
-    times[order] = places - np.maximum.accumulate(np.where(new, places, 0))
+    times[keys & (1 << bits) - 1] = places - np.maximum.accumulate(np.where(new, places, 0))
     return times / np.maximum(places - np.repeat(starts, sizes), 1)
 
 
@@ -119,18 +120,27 @@ def blend(spelled: np.ndarray, own: np.ndarray, counted: np.ndarray, starts: np.
     return np.log10(known) + np.minimum(spelled + 290, 0), np.log10(shares[2]) - np.log10(known)
 
 
-class _Counts(dict):
-    """Log10 of one more than the count of each word sent to every worker, by word; NaN for others."""
+class _Counts:
+    """Log10 of one more than the count of each word that every worker has; ``None`` stands for a text without words."""
 
     def __init__(self, words: np.ndarray, n: np.ndarray) -> None:
-        super().__init__()
         self.hashed = dict(zip(words.tolist(), np.log10(n + 1.0).tolist()))
-
-    def __missing__(self, word: bytes) -> float:
-        if (value := self.hashed.get(_key(word))) is None:
-            return np.nan
-        self[word] = value
-        return value
+        self.known: dict[bytes | None, float] = {None: 0.0}
+
+    def find(self, words: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """The logarithm of each word, 0 if its count isn't here, and the places and keys of those words."""
+        logs = np.fromiter(map(self.known.get, words, repeat(np.nan)), np.float64, len(words))
+        places, keys = [], []
+        for i in np.flatnonzero(np.isnan(logs)).tolist():
+            key = _key(words[i])
+            value = self.hashed.get(key)
+            if value is None:
+                places.append(i)
+                keys.append(key)
+                logs[i] = 0
+            else:
+                logs[i] = self.known[words[i]] = value
+        return logs, np.array(places, np.int64), keys
 
 
 def _key(word: bytes) -> int:
@@ -177,9 +187,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 sizes = np.array([len(text) for text in chunk])
                 flat = [word for text in chunk for word in text or (None,)]  # None: a text without words
                 starts = np.cumsum(np.maximum(sizes, 1)) - np.maximum(sizes, 1)
-                logs = np.array([0.0 if word is None else known[word] for word in flat])
-                rare = np.isnan(logs)
-                logs[rare] = 0
+                logs, places, keys = known.find(flat)
                 # after each word the text ends or goes on; before the first it goes on, or is empty
                 follows = np.full(len(flat), 1 - ending)
                 follows[starts + np.maximum(sizes, 1) - 1] = ending
@@ -187,19 +195,17 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 counted = (10.0 ** logs - 1) / spoken
                 counted[starts[sizes == 0]] = 1
                 spelled, more = blend(model.log10_words(chunk), repeated(flat, starts) * follows, counted * follows, starts)
-                places = np.flatnonzero(rare)
-                lists = pa.array(np.searchsorted(places, np.append(starts, len(flat))), pa.int32())
+                lists = np.searchsorted(places, np.append(starts, len(flat)))
                 odds = more[places] + np.log10(np.maximum(follows[places], 1e-300) / spoken)
-                found = pa.StructArray.from_arrays([pa.array([_key(flat[i]) for i in places], pa.int64()),
+                found = pa.StructArray.from_arrays([pa.array(keys, pa.int64()),
                                                     pa.array(odds, pa.float32())], ["word", "more"])
-                unknown = np.add.reduceat(rare, starts, dtype=np.int64)
                 part = batch.slice(at, len(chunk))
                 at += len(chunk)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array(np.arange(row, row + len(chunk))), pa.array(sizes + 1),
-                     pa.array(sizes - unknown + (0 in known.hashed)), pa.array(np.add.reduceat(logs, starts) + end_log),
+                     pa.array(sizes - np.diff(lists) + (0 in known.hashed)), pa.array(np.add.reduceat(logs, starts) + end_log),
                      pa.array([sum(map(len, text)) + len(text) for text in chunk], pa.int64()),
-                     pa.ListArray.from_arrays(lists, found), pa.array(np.add.reduceat(spelled, starts))],
+                     pa.ListArray.from_arrays(pa.array(lists, pa.int32()), found), pa.array(np.add.reduceat(spelled, starts))],
                     ["doc_id", "held_out", "row", "n_tokens", "n_known", "log_sum", "n_bytes", "rare", "score"])
                 row += len(chunk)
 

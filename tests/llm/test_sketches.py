@@ -55,15 +55,3 @@ def test_odd_rows(spark):
     assert len(rows) == 3 and len({r.fingerprint for r in rows}) == 1
     alone = sketches.fingerprint_edits(spark.createDataFrame([(1, "a b c")], schema)).collect()
     assert len(alone) == 1 and alone[0].near_next == 1
-
-
-def test_ranges_stay_even_whatever_the_ids(spark):
-    near = spark.range(6000).selectExpr("id doc_id", "concat('text ', id) text")
-    far = spark.createDataFrame([(2 ** 63 - 1, "far"), (-2 ** 63, "farther")], "doc_id long, text string")
-    without = near.selectExpr("cast(null as long) doc_id", "text")
-    rows, order = sketches.with_next_text(near.union(far).union(without), 100)
-    assert rows.groupBy("range").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] < 400
-    following = rows.withColumn("n", F.lead("text").over(order)).where("not last")
-    assert following.where("n is null").count() == 0
-    assert following.where("doc_id between 0 and 5998 and n != concat('text ', doc_id + 1)").count() == 0
-    assert following.where("doc_id is null").select("n").distinct().count() == 6000

@@ -6,6 +6,9 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from tidemark.jobs import history
 from tidemark.operators.history import states_at, validity_ranges
 from tidemark.plans import churn
@@ -121,3 +124,18 @@ def test_churn_scores_beat_a_single_score_and_stay_within_bounds(spark):
     assert stayed and all(0 < r.churn_score < 0.01 for r in stayed)
     new = churn.churn_scores(spark.createDataFrame([("N", None, day(2024, 9, 1))], customers.schema), contracts, incidents, moments).collect()
     assert [tuple(r) for r in new] == [("N", None, 0.5)]
+
+
+def test_churn_scores_follow_other_work_of_the_session(spark):
+    """Streams and observed metrics leave something in the session that can't be sent to tasks."""
+    assert spark.range(3).observe(Observation(), F.count("*").alias("n")).count() == 3
+    day = dt.datetime
+    customers = spark.createDataFrame([(f"C{i}", status, day(2024, month, 1)) for i in range(8) for status, month in
+                                       [("active", 1)] + [("terminated", 5)] * (i % 4 == 0)],
+                                      "custID string, status string, changed_at timestamp_ntz")
+    contracts = spark.createDataFrame([], "contract_id string, cust_id string, status string, changed_at timestamp_ntz")
+    incidents = spark.createDataFrame([], "inc_id string, customer_ref string, reported_at timestamp_ntz")
+    rows = churn.churn_scores(customers, contracts, incidents, [day(2024, 4, 1), day(2024, 7, 1)]).collect()
+    # no trait differs, so each score is the share that left
+    assert {r.customer_id for r in rows} == {f"C{i}" for i in range(8) if i % 4}
+    assert all(abs(r.churn_score - (8 * 0.25 + 0.5) / 9) < 1e-3 for r in rows)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +54,9 @@ def churn_scores(customers: DataFrame, contracts: DataFrame, incidents: DataFram
     n = past.count()
     chance = F.lit(0.5)
     if n:
-        now = LogisticRegression(regParam=1e-4).fit(past).transform(now)
-        chance = (vector_to_array("probability")[1] * n + 0.5) / (n + 1)
+        model = LogisticRegression(regParam=1e-4).fit(past)
+        # a plain expression: the model holds on to the session, which can't always be sent to tasks
+        odds = sum((F.col(c) * float(w) for c, w in zip(columns, model.coefficients)), F.lit(float(model.intercept)))
+        chance = (n / (1 + F.exp(-odds)) + 0.5) / (n + 1)
     past.unpersist()
     return now.select("customer_id", "status", chance.alias("churn_score"))

@@ -1,5 +1,8 @@
 """Main text of small made-up pages of several layouts."""
 
+import json
+import random
+
 from tidemark.llm import html_text
 
 NAV = '<nav><ul><li><a href="/a">A{0}</a></li><li>B</li></ul></nav>'
@@ -37,3 +40,42 @@ def test_wrapper_matches_every_page_it_was_inferred_from():
     pattern, symbols = html_text.compile_wrapper(wrapper)
     for p in pages:
         assert pattern.fullmatch("".join(symbols[s] for s, _ in html_text.tokens(p)))
+
+
+def test_stepwise_match_is_that_of_the_regular_expression():
+    """Random wrappers made up for the test, on pages that they match and on others."""
+    rng = random.Random(4)
+
+    def items(depth: int) -> list:
+        return [[rng.random() < 0.4, items(depth - 1) if depth and rng.random() < 0.4 else rng.choice(["p", "#m", "#n", "#x"]),
+                 rng.choice([None, "Menu"]), rng.choice([1, 3])] for _ in range(rng.randint(1, 3))]
+
+    def page(items: list) -> list[str]:
+        return [s for optional, what, *_ in items if not optional or rng.random() < 0.6
+                for _ in range(1 if isinstance(what, str) else rng.randint(1, 2)) for s in ([what] if isinstance(what, str) else page(what))]
+
+    matched = 0
+    for _ in range(2000):
+        wrapper = items(2)
+        symbols = page(wrapper)
+        if rng.random() < 0.3:
+            symbols.insert(rng.randint(0, len(symbols)), "p")
+        pattern, chars = html_text.compile_wrapper(wrapper)
+        match = pattern.fullmatch("".join(chars.get(s, " ") for s in symbols))
+        want = match and sorted(a for a, _ in (match.spans("main") if "main" in pattern.groupindex else ()))
+        assert html_text.match_steps(wrapper, symbols) == want, (wrapper, symbols)
+        matched += match is not None
+    assert 1000 < matched < 2000
+
+
+def test_a_slow_match_still_decides(monkeypatch):
+    """A page on which the regular expression runs out of time gets the text that it would have found."""
+    class Slow:
+        groupindex = {"main": 1}
+
+        def fullmatch(self, *_, **__):
+            raise TimeoutError
+
+    monkeypatch.setattr(html_text, "_compiled", lambda wrapper: (Slow(), {}))
+    block = lambda text: [[False, "div", None, 1], [False, "#n", text, 3], [False, "/div", None, 1]]
+    assert html_text.main_text("<div>Menu</div><div>Story</div>", json.dumps(block("Menu") + block(None))) == "Story"

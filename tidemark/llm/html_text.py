@@ -185,6 +185,11 @@ def _slots(items: list) -> Iterator[tuple[str, bool]]:
             yield what, text is None or pages < SHARED_PAGES
 
 
+def _wanted(items: list) -> set[tuple[str, bool]]:
+    """Main text's symbols, each with whether it is a slot."""
+    return {("#m", True), ("#n", ("#n", True) in set(_slots(items)))}
+
+
 def compile_wrapper(items: list) -> tuple[regex.Pattern, dict[str, str]]:
     """The regular expression of a wrapper, group 1 holding main text, and the character of each symbol.
 
@@ -192,7 +197,7 @@ def compile_wrapper(items: list) -> tuple[regex.Pattern, dict[str, str]]:
     differs between the host's pages, or all of it when nothing differs.
     """
     symbols: dict[str, str] = {}
-    wanted = {("#m", True), ("#n", ("#n", True) in set(_slots(items)))}
+    wanted = _wanted(items)
 
     def text(items: list) -> str:
         out = ""
@@ -213,6 +218,52 @@ def _compiled(wrapper: str) -> tuple[regex.Pattern, dict[str, str]]:
     return compile_wrapper(json.loads(wrapper))
 
 
+def match_steps(items: list, page_symbols: list[str]) -> list[int] | None:
+    """Places of main text on a page by the match that the wrapper's regular expression finds; None without a match.
+
+    No step is tried twice at the same place, so the work is bounded by the
+    wrapper's length times the page's, also where a regular expression would
+    go through ever more combinations.
+    """
+    wanted, steps = _wanted(items), []  # a step takes a symbol, (what, main), or goes on at one of two others
+
+    def add(items: list) -> None:
+        for optional, what, shared, pages in items:
+            before = len(steps)
+            if optional:
+                steps.append(None)
+            if isinstance(what, str):
+                steps.append((what, (what, shared is None or pages < SHARED_PAGES) in wanted))
+            else:
+                first = len(steps)
+                add(what)
+                steps.append((first, len(steps) + 1))
+            if optional:
+                steps[before] = (before + 1, len(steps))
+
+    add(items)
+    open_ends: list[tuple[int, int, tuple | None]] = [(0, 0, None)]
+    tried = set()
+    while open_ends:
+        step, at, found = open_ends.pop()
+        if (step, at) in tried:
+            continue
+        tried.add((step, at))
+        if step == len(steps):
+            if at == len(page_symbols):
+                places = []
+                while found:
+                    place, found = found
+                    places.append(place)
+                return places[::-1]
+        elif isinstance(steps[step][0], int):
+            first, second = steps[step]
+            open_ends += [(second, at, found), (first, at, found)]
+        elif at < len(page_symbols) and page_symbols[at] == steps[step][0]:
+            open_ends.append((step + 1, at + 1, (at, found) if steps[step][1] else found))
+    return None
+
+
 def main_text(page: str | None, wrapper: str | None) -> str:
     """Blocks of main text, an empty line between them; a page its wrapper doesn't match is taken by regions."""
     found = tokens(page or "")
@@ -220,10 +271,11 @@ def main_text(page: str | None, wrapper: str | None) -> str:
         pattern, symbols = _compiled(wrapper)
         try:
             match = pattern.fullmatch("".join(symbols.get(s, " ") for s, _ in found), timeout=2)
+            places = match and sorted(a for a, _ in (match.spans("main") if "main" in pattern.groupindex else ()))
         except TimeoutError:
-            match = None
-        if match:
-            return "\n\n".join(found[a][1] for a, _ in sorted(match.spans("main"))) if "main" in pattern.groupindex else ""
+            places = match_steps(json.loads(wrapper), [s for s, _ in found])
+        if places is not None:
+            return "\n\n".join(found[a][1] for a in places)
     return "\n\n".join(t for s, t in found if s in ("#m", "#n"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs import history
 from tidemark.operators.history import states_at, validity_ranges
 from tidemark.plans import churn
+from tidemark.sources.sinks import replace_rows, stored_rows
 
 SCHEMA = "k string, v string, w int, at timestamp_ntz"
 
@@ -139,3 +140,20 @@ def test_churn_scores_follow_other_work_of_the_session(spark):
     # no trait differs, so each score is the share that left
     assert {r.customer_id for r in rows} == {f"C{i}" for i in range(8) if i % 4}
     assert all(abs(r.churn_score - (8 * 0.25 + 0.5) / 9) < 1e-3 for r in rows)
+
+
+def test_rows_found_by_key_are_joined_without_moving_again(spark, tmp_path, capsys):
+    path = str(tmp_path / "kept")
+    replace_rows(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), path, "k")
+    ids = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "id string")
+    assert sorted(r.v for r in stored_rows(ids, path, "k").collect()) == [1, 3]
+    found = stored_rows(ids, path, "k", nulls=False)
+    assert [tuple(r) for r in found.collect()] == [("a", 1)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored_rows(ids, path, "k", nulls=False).join(spark.createDataFrame([("a", "x")], "k string, w string"), "k").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # the stored rows, the ids and the other table are each dealt by key once
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3

@@ -74,8 +74,10 @@ def streaming_invoice_settlement(spark: SparkSession, invoices: DataFrame, payme
     def apply(batch: DataFrame, batch_id: int) -> None:
         paid = batch.where("invoice_ref is not null").persist()
         merge_rows(paid, earliest, "invoice_ref", first_payments)
-        ids = paid.select("invoice_ref")
-        settle(stored_rows(ids, settlement, "invoice_id").select(invoices.columns), stored_rows(ids, earliest, "invoice_ref"))
+        ids = paid.select("invoice_ref").distinct().persist()
+        settle(stored_rows(ids, settlement, "invoice_id", nulls=False).select(invoices.columns),
+               stored_rows(ids, earliest, "invoice_ref", nulls=False))
+        ids.unpersist()
         paid.unpersist()
         for path in (earliest, settlement):
             versions.remove_superseded(spark, path, keep=2)

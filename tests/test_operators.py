@@ -579,3 +579,17 @@ def test_dates_stay_put_in_another_time_zone(spark, tmp_path):
         assert sinks.incremental_append(df, "t", str(tmp_path), "a").count() == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_changed_rows_shuffle_only_tables_that_differ(spark, capsys):
+    schema = "a string, b string, c struct<x: int, y: int>"
+    rows = [("p", None, (1, None)), (None, "p", None), ("q", "r", (None, 1)), ("q", "r", (None, 1))]
+    table = lambda rows: spark.createDataFrame(rows, schema)
+    same = relations.changed_rows(table(rows), table(rows[::-1]).select("c", "b", "a"))
+    assert [tuple(r) for r in same.collect()] == [(4, 4, 0)]
+    same.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    for changed, want in ((rows[:3], (4, 3, 1)), ([(None, "p", (1, None)), *rows[1:]], (4, 4, 2)),
+                          ([("p", None, (None, 1)), *rows[1:]], (4, 4, 2)), ([], (4, 0, 4))):
+        assert [tuple(r) for r in relations.changed_rows(table(rows), table(changed)).collect()] == [want]
+    assert [tuple(r) for r in relations.changed_rows(table([]), table([])).collect()] == [(0, 0, 0)]

@@ -6,8 +6,9 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def union_relations(frames: Sequence[tuple[str, DataFrame]] | Sequence[DataFrame],
@@ -50,8 +51,22 @@ def compare_relations(a: DataFrame, b: DataFrame, exclude: Sequence[str] = (),
     return rows.groupBy("in_a", "in_b").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def _row_sums(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The number of rows and the sums of two hashes of each; a hash passes over NULLs, so they are marked."""
+    nested = {f.name for f in df.schema if isinstance(f.dataType, (T.StructType, T.ArrayType))}
+    parts = [part for c in columns for part in (F.to_json(F.struct(c)) if c in nested else F.col(c), F.col(c).isNull())]
+    return [F.count("*"), *(F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(20,0)")) for seed in (1, 2))]
+
+
 def changed_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: ``rows_a``, ``rows_b`` and ``changed_rows``, the rows that only one side has, repeats included."""
+    """One row: ``rows_a``, ``rows_b`` and ``changed_rows``, the rows that only one side has, repeats included.
+
+    Both sides are summed up first, as a count and the sums of two 64-bit hashes of
+    every row. Only if these differ are the rows shuffled to find those that differ.
+    """
+    sums_a, sums_b = (side.agg(*_row_sums(side, a.columns)).first() for side in (a, b))
+    if sums_a == sums_b:
+        return a.sparkSession.createDataFrame([(sums_a[0], sums_b[0], 0)], "rows_a bigint, rows_b bigint, changed_rows bigint")
     both = a.withColumn("__side", F.lit(-1)).unionByName(b.withColumn("__side", F.lit(1)))
     counted = both.groupBy(*a.columns).agg(F.count_if(F.col("__side") < 0).alias("__a"), F.count_if(F.col("__side") > 0).alias("__b"))
     sums = {"rows_a": F.col("__a"), "rows_b": F.col("__b"), "changed_rows": F.abs(F.col("__a") - F.col("__b"))}

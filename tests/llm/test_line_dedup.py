@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm import line_dedup
 from tidemark.llm.line_dedup import banded_edits, differing_parts, near_lines
 
 
@@ -74,5 +75,33 @@ def test_short_lines_are_linked_too(spark, t):
     assert got == {i: sum(a != b and edits(a, b) <= allowed(min(len(a), len(b))) for b in lines) for i, a in enumerate(lines)}
 
 
+def test_lines_of_one_template_are_linked_without_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 20)
+    rng, lines = random.Random(4), set()
+    base = "".join(rng.choice("abcdefgh ") for _ in range(40))
+    while len(lines) < 190:
+        i = rng.randrange(40)
+        line = base[:i] + "".join(rng.choice("ijklmnop") for _ in range(6)) + base[i:]
+        lines |= {line, changed(rng, line, rng.randint(1, 2))} if rng.random() < 0.2 else {line}
+    lines = sorted(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    links = [sum(a != b and abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2 for b in lines) for a in lines]
+    assert {r.doc_id: r.n_links for r in near_lines(docs).collect()} == dict(enumerate(links))
+    table = docs.select(F.col("doc_id").alias("line_id"), F.col("text").alias("line"), F.length("text").alias("n_chars"))
+    pairs = line_dedup._long_pairs(line_dedup._shared_segments(table, 2), table, 2)
+    assert sum(links) / 2 <= pairs.distinct().count() < 5 * len(lines)
+
+
+@pytest.mark.parametrize("letters", ["ab", "abé"])
+def test_crowded_lines_of_few_letters_lose_no_link(spark, monkeypatch, letters):
+    monkeypatch.setattr(line_dedup, "CROWD", 20)
+    rng = random.Random(5)
+    bases = ["ab" * 8, "a" * 16, "".join(rng.choice(letters) for _ in range(16))]
+    lines = sorted({changed(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(250)})
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: r.n_links for r in near_lines(docs).collect()}
+    assert got == {i: sum(a != b and edits(a, b) <= 2 for b in lines) for i, a in enumerate(lines)}
+
+
 def test_empty_table(spark):
     assert near_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -103,5 +103,14 @@ def test_crowded_lines_of_few_letters_lose_no_link(spark, monkeypatch, letters):
     assert got == {i: sum(a != b and edits(a, b) <= 2 for b in lines) for i, a in enumerate(lines)}
 
 
+def test_no_table_of_keys_or_characters_is_sent_to_every_worker(spark, capsys):
+    lines = spark.createDataFrame([(1, "a line of some length", 21), (2, "a line of same length", 21)], "line_id long, line string, n_chars int")
+    keyed = line_dedup._segments(lines, 2)
+    for joined in (line_dedup._turns(lines), line_dedup._sharing(keyed, 2), line_dedup._short_pairs(lines, 0, 2)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_table(spark):
     assert near_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

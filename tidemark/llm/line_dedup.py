@@ -6,6 +6,10 @@ one are compared by their edit distance. Where very many share one, as lines of
 template do, only those are compared that one or two edits, made where they part
 from the others, turn into the same text. Lines too short for segments are found
 by what is left after a few deletions.
+
+Keys and characters of lines are far more rows than the stored lines they come from,
+and stored lines of one template are far smaller than in memory. Joins of them ask for
+a merge, since Spark would take them for small tables and send them to every worker.
 """
 
 from __future__ import annotations
@@ -80,7 +84,7 @@ def _turns(lines: DataFrame) -> DataFrame:
                      F.substring("part", F.col("i") + 1, F.lit(1)).alias("next")))
     forks = (steps.groupBy("way", "next").agg(F.count("*").alias("n")).groupBy("way")
              .agg(F.max(F.struct("n", "next")).alias("most"), F.count("*").alias("ways")).where("ways > 1").select("way", "most.next"))
-    return (steps.join(forks.withColumnRenamed("next", "most"), "way").where("next != most")
+    return (steps.hint("merge").join(forks.withColumnRenamed("next", "most"), "way").where("next != most")
             .groupBy("line_id").agg(F.collect_list(F.struct("side", "place", "most")).alias("turns")))
 
 
@@ -127,7 +131,7 @@ def _mended(lines: DataFrame) -> DataFrame:
 def _sharing(keyed: DataFrame, t: int) -> DataFrame:
     """``(a, b)``: pairs of lines with a key in common whose lengths differ by at most ``t``."""
     side = lambda name: keyed.select("key", F.col("line_id").alias(name), F.col("n_chars").alias(f"n_{name}"))
-    return side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.abs(F.col("n_a") - F.col("n_b")) <= t)).select("a", "b")
+    return side("a").hint("merge").join(side("b"), "key").where((F.col("a") < F.col("b")) & (F.abs(F.col("n_a") - F.col("n_b")) <= t)).select("a", "b")
 
 
 def _shared_segments(lines: DataFrame, t: int) -> DataFrame:
@@ -218,7 +222,7 @@ def _short_pairs(lines: DataFrame, min_chars: int, t: int) -> DataFrame:
         left = F.array_distinct(F.concat(left, F.flatten(F.transform(left, without_one))))
     short = lines.where(F.col("n_chars").between(max(min_chars, 4), (t + 1) ** 2 + t - 2))
     keyed = lambda side: short.select(F.col("line_id").alias(side), F.explode(left).alias("left"))
-    return keyed("a").join(keyed("b"), "left").where("a < b").select("a", "b")
+    return keyed("a").hint("merge").join(keyed("b"), "left").where("a < b").select("a", "b")
 
 
 def near_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 0) -> DataFrame:
@@ -251,7 +255,7 @@ def near_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 0) -> DataF
         pairs = pairs.union(_short_pairs(some, min_chars, max_edits))
     side = lambda name: some.select(F.col("line_id").alias(name), F.col("line").alias(f"line_{name}"), F.col("doc_id").alias(f"doc_{name}"))
     allowed = allowed_edits(F.least(F.length("line_a"), F.length("line_b")), max_edits)
-    links = (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+    links = (pairs.distinct().join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b")
              .where(F.levenshtein("line_a", "line_b", max_edits).between(F.lit(0), allowed)))
     order = lambda side: F.struct(F.col(f"doc_{side}").isNull(), F.col(f"doc_{side}"), F.col(side))
     ends = links.select(F.explode(F.array(

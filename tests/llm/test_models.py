@@ -164,6 +164,19 @@ def test_code_and_probabilities():
     assert together.sum() > -math.log10(256) * len(data)  # far fewer than 8 bits a byte
 
 
+def test_model_learns_from_every_text(spark):
+    rng = random.Random(11)
+    texts = [prose(rng, 12) for _ in range(1500)] + ["ΩΨ " * 40 + str(i) for i in range(500)]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").repartition(3)
+    model = lm_scoring.train(rows, lm_scoring.word_counts(rows)[1])
+    data = context_mixing.joined([context_mixing.normal(t) for t in [*texts, None]])[0]
+    code = context_mixing.Code.of(np.bincount(data, minlength=256))
+    counts = np.zeros((len(context_mixing.ORDERS), 2 * context_mixing.SLOTS), np.int32)
+    context_mixing.count(data, code, counts)
+    want = context_mixing.Model.learn(code, counts, [data])
+    assert model.code == code and (model.tables == want.tables).all() and np.allclose(model.weights, want.weights, atol=1e-4)
+
+
 def test_blended_words():
     words, starts = [b"a", b"b", b"a", b"a", b"c"], np.array([0, 3])
     own = lm_scoring.repeated(words, starts)

@@ -3,8 +3,9 @@
 Each byte of text is coded as the bits of a prefix code. For every bit, each
 context (the bytes before it, or the word so far) looks up how often 0 and 1
 followed it in the training corpus. The predictions are added as log-odds with
-weights that depend on how well the contexts are known, and the weights are
-refined online, one gradient step after another.
+weights that depend on how well the contexts are known. The weights are a logistic
+regression over all bits of the corpus, of which only the number of bits with each
+combination of predictions is needed.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ _BASE = np.uint32(0x01000193)
 #: Log-odds are kept in 64 steps between -8 and 8, with 2 bits that say how often the context was seen.
 _LEVELS = np.tile(np.linspace(-8, 8, 64, dtype=np.float32), 4)
 _SEEN = np.repeat(np.arange(4, dtype=np.uint8), 64)
+#: Combinations of a bit and its predictions: those of the last two contexts in full, the first without how often it was seen.
+MEETINGS = 1 << 6 + 8 + 8 + 1
 
 
 def normal(text: str | None) -> list[bytes]:
@@ -108,7 +111,8 @@ def _events(data: np.ndarray, code: Code, bounds: np.ndarray):
         kept = _mapped(symbols, reach, bool)
         if not kept.all():
             bounds = np.concatenate(([0], np.cumsum(kept)))[bounds]
-            symbols, contexts = symbols[kept], [c[kept] for c in contexts]
+            places = np.flatnonzero(kept)
+            symbols, contexts = symbols.take(places), [c.take(places) for c in contexts]
         if not len(symbols):
             return
         node = _mapped(symbols, nodes, np.uint8) * _NODE
@@ -120,10 +124,9 @@ def count(data: np.ndarray, code: Code, into: np.ndarray) -> None:
     one = into.dtype.type(1)
     for bits, slots, _ in _events(data, code, np.zeros(1, int)):
         for row, s in zip(into, slots):
-            at = s.astype(np.intp)  # numpy adds fastest with indices of its own kind
-            at *= 2
-            at += bits
-            np.add.at(row, at, one)
+            s *= np.uint32(2)
+            s += bits
+            np.add.at(row, s.astype(np.intp), one)  # numpy adds fastest with indices of its own kind
 
 
 def _predictions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -134,6 +137,50 @@ def _predictions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return level | (np.searchsorted([1, 4, 32], seen, side="right").astype(np.uint8) << 6)
 
 
+def without_one(counts: np.ndarray) -> np.ndarray:
+    """The prediction for each counted bit, ``[context, 2 * slot + bit]``, once that bit is taken out of the counts.
+
+    Weights are fitted to these, so contexts seen only here earn no trust.
+    """
+    left = np.empty(counts.shape, np.uint8)
+    for row, into in zip(counts, left):
+        zeros, ones = row[0::2], row[1::2]
+        into[0::2] = _predictions(np.maximum(zeros - 1, 0), ones)
+        into[1::2] = _predictions(zeros, np.maximum(ones - 1, 0))
+    return left
+
+
+def meet(data: np.ndarray, code: Code, left: np.ndarray, into: np.ndarray) -> None:
+    """Count in ``into`` the bits of some texts by their predictions ``left``; see ``MEETINGS``."""
+    one = into.dtype.type(1)
+    for bits, slots, _ in _events(data, code, np.zeros(1, int)):
+        at = np.zeros(len(bits), np.uint32)
+        for table, s, size in zip(left, slots, (6, 8, 8)):
+            s *= np.uint32(2)
+            s += bits
+            at <<= np.uint32(size)
+            at |= table.take(s, mode="clip") & np.uint8((1 << size) - 1)
+        at *= np.uint32(2)
+        at += bits
+        np.add.at(into, at.astype(np.intp), one)
+
+
+def _weights(odds: np.ndarray, bits: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Logistic regression of ``bits``, each seen ``n`` times, on the log-odds of each context, by Newton's method."""
+    start = weights = np.full(odds.shape[1], 0.4)
+    loss = lambda w: n @ np.logaddexp(0, odds @ w * (1 - 2 * bits)) + ((w - start) ** 2).sum() / 2
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-np.clip(odds @ weights, -30, 30)))
+        slope = odds.T @ (n * (bits - chance)) - (weights - start)
+        step = np.linalg.solve((odds.T * (n * chance * (1 - chance))) @ odds + np.eye(len(weights)), slope)
+        while np.abs(step).max() > 1e-4 and loss(weights + step) > loss(weights):
+            step /= 2
+        weights = weights + step
+        if np.abs(step).max() <= 1e-4:
+            break
+    return weights
+
+
 @dataclass
 class Model:
     """Code, prediction tables and mixing weights; small enough to send to every worker."""
@@ -143,27 +190,21 @@ class Model:
     weights: np.ndarray
 
     @classmethod
-    def learn(cls, code: Code, counts: np.ndarray, sample: list[np.ndarray], rate: float = 0.1) -> Model:
-        """Tables from the counts of the training corpus; weights from ``sample``, texts of that corpus.
-
-        While the weights learn from a bit, that bit is taken out of the counts, so
-        contexts seen only here earn no trust.
-        """
-        zeros, ones = counts[:, 0::2], counts[:, 1::2]
-        weights = np.full((16, len(ORDERS)), 0.4, np.float32)
-        for data in sample:
-            for bits, slots, _ in _events(data, code, np.zeros(1, int)):
-                packed = [_predictions(np.maximum(zeros[c][s] - ~bits, 0), np.maximum(ones[c][s] - bits, 0))
-                          for c, s in enumerate(slots)]
-                odds = np.stack([_LEVELS[p] for p in packed], axis=1)
-                gate = _SEEN[packed[-1]] * 4 + _SEEN[packed[-2]]
-                for a in range(0, len(bits), 2000):
-                    g, x = gate[a:a + 2000], odds[a:a + 2000]
-                    error = bits[a:a + 2000] - 1 / (1 + np.exp(-np.clip((weights[g] * x).sum(axis=1), -30, 30)))
-                    hits = np.bincount(g, minlength=16)[:, None]
-                    slope = np.stack([np.bincount(g, error * x[:, c], 16) for c in range(len(ORDERS))], axis=1)
-                    weights += (rate * slope / np.maximum(hits, 1) ** 0.5 / 10).astype(np.float32)
-        return cls(code, np.stack([_predictions(z, o) for z, o in zip(zeros, ones)]), weights)
+    def of(cls, code: Code, counts: np.ndarray, met: np.ndarray) -> Model:
+        """Tables from the bit counts of the training corpus, weights from how often its bits ``met`` each combination of predictions."""
+        cells = np.flatnonzero(met)
+        packed = [cells >> 17, cells >> 9 & 255, cells >> 1 & 255]
+        odds, gate = np.stack([_LEVELS[p] for p in packed], axis=1).astype(float), _SEEN[packed[-1]] * 4 + _SEEN[packed[-2]]
+        weights = [_weights(odds[gate == g], (cells & 1)[gate == g], met[cells[gate == g]]) for g in range(16)]
+        return cls(code, np.stack([_predictions(row[0::2], row[1::2]) for row in counts]), np.array(weights, np.float32))
+
+    @classmethod
+    def learn(cls, code: Code, counts: np.ndarray, texts: list[np.ndarray]) -> Model:
+        """The model of a training corpus at hand, as ``texts`` and their bit counts."""
+        left, met = without_one(counts), np.zeros(MEETINGS, np.int64)
+        for data in texts:
+            meet(data, code, left, met)
+        return cls.of(code, counts, met)
 
     def log10_words(self, texts: list[list[bytes]]) -> np.ndarray:
         """Log10 of the probability of each word together with the space or end after it; a text without words is one end."""
@@ -180,6 +221,7 @@ class Model:
             odds *= np.float32(1) - np.float32(2) * bits
             np.exp(odds, out=odds)
             odds += np.float32(1)
-            sums = np.concatenate(([0], np.cumsum(np.log(odds, out=odds), dtype=np.float64)))
+            sums = np.zeros(len(odds) + 1)
+            np.cumsum(np.log(odds, out=odds), dtype=np.float64, out=sums[1:])
             total += np.diff(sums[bounds])
         return -total / np.log(10)

@@ -45,48 +45,55 @@ def _chunks(column: pa.Array) -> Iterator[list[list[bytes]]]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of hashed words; key 0 counts texts."""
-    seen, texts = Counter(), 0
+    """Partial counts of hashed words, which are odd; key 0 counts texts, and ``2 * b + 2`` the bytes ``b``."""
+    seen, texts, spelled = Counter(), 0, np.zeros(256, np.int64)
 
     def flush() -> pa.RecordBatch:
         words = np.array([xxhash.xxh64_intdigest(w) | 1 for w in seen], np.uint64).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.append(words, 0)), pa.array([*seen.values(), texts], pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([words, [0], np.arange(256) * 2 + 2])),
+                                           pa.array([*seen.values(), texts, *spelled], pa.int64())], ["word", "n"])
 
     for batch in batches:
         for chunk in _chunks(batch.column(0)):
             texts += len(chunk)
+            spelled += np.bincount(cm.joined(chunk)[0], minlength=256)
             for words in chunk:
                 seen.update(words)
             if len(seen) > 1_000_000:
                 yield flush()
-                seen, texts = Counter(), 0
+                seen, texts, spelled = Counter(), 0, np.zeros(256, np.int64)
     yield flush()
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)``: how often each word, by its hash, occurs; word 0 is the end of a text."""
-    return stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                  .where("n > 0"), "word_counts")
+def word_counts(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``(word, n)``: how often each word, by its hash, occurs, word 0 being the end of a text; and how often each byte does."""
+    counts = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                    .where("n > 0"), "word_counts")
+    is_byte, spelled = (F.col("word") % 2 == 0) & F.col("word").between(2, 512), np.zeros(256, np.int64)
+    for word, n in counts.where(is_byte).collect():
+        spelled[word // 2 - 1] = n
+    return counts.where(~is_byte), spelled
 
 
-def train(texts: DataFrame, sample_texts: int = 1000) -> cm.Model:
-    """The context-mixing model of a training corpus, one text column.
+def train(texts: DataFrame, spelled: np.ndarray) -> cm.Model:
+    """The context-mixing model of a training corpus, one text column, in which each byte is ``spelled`` so often.
 
-    Bit counts cover all texts. The byte code and the mixing weights are fitted on
-    at most ``sample_texts`` different texts drawn by a hash.
+    The byte code, the bit counts and the mixing weights all come from every text.
     """
-    rows = texts.count()
-    share = max(1, rows // max(sample_texts, 1))
-    drawn = texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(share)) == 0).distinct().limit(sample_texts).toArrow()
-    sample = [cm.joined(chunk)[0] for chunk in _chunks(drawn.column(0))]
-    code = cm.Code.of(np.bincount(np.concatenate([*sample, np.zeros(1, np.uint8)]), minlength=256))
+    code = cm.Code.of(spelled)
 
     def count(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for chunk in _chunks(batch.column(0)):
             cm.count(cm.joined(chunk)[0], code, counts)
 
     counts = array_sum(texts, count, (len(cm.ORDERS), 2 * cm.SLOTS), np.int32)
-    return cm.Model.learn(code, counts, sample)
+    left = texts.sparkSession.sparkContext.broadcast(cm.without_one(counts))
+
+    def meet(batch: pa.RecordBatch, met: np.ndarray) -> None:
+        for chunk in _chunks(batch.column(0)):
+            cm.meet(cm.joined(chunk)[0], code, left.value, met)
+
+    return cm.Model.of(code, counts, array_sum(texts, meet, (cm.MEETINGS,), np.int32))
 
 
 def repeated(words: list[bytes | None], starts: np.ndarray) -> np.ndarray:
@@ -165,12 +172,12 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out.alias("held_out"))
     train_texts = rows.where("not held_out").select("text")
-    counts = word_counts(train_texts)
+    counts, spelled = word_counts(train_texts)
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where((F.col("n") * FREQUENT >= total) | (F.col("word") == 0))
     common = frequent.toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (common["word"].to_numpy(), common["n"].to_numpy(), train(train_texts)))
+        (common["word"].to_numpy(), common["n"].to_numpy(), train(train_texts, spelled)))
     ends = common["n"].to_numpy()[common["word"].to_numpy() == 0].sum()
     spoken, ending = max(total - ends, 1), ends / max(total, 1)
     state: dict = {}

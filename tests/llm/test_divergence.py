@@ -63,3 +63,11 @@ def test_block_products_are_split_without_loss(monkeypatch):
 
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_frequencies_are_exact_at_any_size(spark):
+    rows = [(n, total, kept) for n in (0, 1, 9 * 10**9 - 1, 9 * 10**9, 2**62) for total in (2**62, 10**18, 10**18 - 1, n + 7)
+            for kept in (1, 3, 10**17 - 1, 10**17) if total >= n]
+    priced = spark.createDataFrame(rows, "n long, total long, kept long").select("*", divergence.frequency("n", "total", "kept")).collect()
+    assert len(priced) == len(rows)
+    assert all(p == 1 + 10**9 * (n + 5) // (total + 5 * kept) for n, total, kept, p in priced)

@@ -70,12 +70,14 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 def frequency(n: Column | str, total: Column | str, vocabulary: Column | str) -> Column:
     """``1 + floor(10^9 * (n + 5) / (total + 5 * vocabulary))``, exact at any size."""
-    def whole(c: Column | str) -> Column:
-        return (F.col(c) if isinstance(c, str) else c).cast("decimal(20,0)")
+    n, total, vocabulary = (F.col(c) if isinstance(c, str) else c for c in (n, total, vocabulary))
 
-    share = F.call_function("div", (whole(n) + 5).cast("decimal(21,0)") * F.lit(10**9).cast("decimal(10,0)"),
-                            whole(total) + whole(vocabulary) * 5)
-    return F.lit(1) + share
+    def share(kind: str) -> Column:
+        return F.call_function("div", (n.cast(kind) + 5) * F.lit(10**9).cast(kind), total.cast(kind) + vocabulary.cast(kind) * 5)
+
+    # whole numbers are many times faster than decimals, and hold all but the largest counts
+    small = (n < 9 * 10**9) & (total < 10**18) & (vocabulary < 10**17)
+    return F.lit(1) + F.when(small, share("long")).otherwise(share("decimal(20,0)"))
 
 
 def _one_hot(counts: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

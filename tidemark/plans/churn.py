@@ -47,9 +47,9 @@ def churn_scores(customers: DataFrame, contracts: DataFrame, incidents: DataFram
     """
     known = customer_traits(customers, contracts, incidents, moments).where(F.coalesce(F.col("status") != GONE, F.lit(True)))
     columns = [f"t{i}" for i in range(len(STATUSES) + 3)]
-    rows = VectorAssembler(inputCols=columns, outputCol="features").transform(
-        known.select("*", *[F.col("traits")[i].alias(c) for i, c in enumerate(columns)]))
-    past = rows.where("left is not null").select("features", F.col("left").cast("double").alias("label")).persist()
+    rows = known.select("*", *[F.col("traits")[i].alias(c) for i, c in enumerate(columns)])
+    past = (VectorAssembler(inputCols=columns, outputCol="features").transform(rows.where("left is not null"))
+            .select("features", F.col("left").cast("double").alias("label")).persist())
     now = rows.where(F.col("as_of") == F.lit(str(moments[-1])).cast("timestamp_ntz"))
     n = past.count()
     chance = F.lit(0.5)

@@ -12,6 +12,7 @@ from tidemark.jobs.common import all_staged
 from tidemark.operators.checks import Check, failing_rows, run_checks, summarize, violations
 from tidemark.plans.quality import declared_checks, model_frames
 from tidemark.sources import catalog, sinks
+from tidemark.sources.schemas import RAW_SCHEMAS
 
 
 @pytest.mark.parametrize("subset", ["sf0.001", "odd"])
@@ -81,6 +82,23 @@ def test_run_log_replaces_a_run_and_keeps_the_others(spark, tmp_path):
     assert got == [(1, "not_null", 3, None, None), (1, "unique", 0, None, None), (2, "not_null", 1, "error", -2), (2, "unique", 2, "pass", 2)]
 
 
+def test_each_past_run_sees_rows_dated_before_it_or_undated(spark, tmp_path):
+    """Made-up customers of whom one comes a second time in March."""
+    customers = [("A", dt.date(2024, 1, 1)), ("B", None), ("A", dt.date(2024, 3, 1))]
+    for table in ("crm_customers", "crm_contracts", "billing_invoices", "billing_payments", "network_service_activations",
+                  "network_incidents", "catalog_products"):
+        schema = RAW_SCHEMAS[table]
+        rows = [tuple({"custID": c, "created_at": day, "phone": "1"}.get(name) for name in schema.names)
+                for c, day in customers] if table == "crm_customers" else []
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/raw/{table}.parquet")
+    moments = [dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)]
+    log = builds.quality_history(spark, f"{tmp_path}/raw", moments, f"{tmp_path}/out")
+    found = {(r.run_at, r.check, r.column): (r.failures, r.failures_change) for r in log.where("model = 'stg__crm_customers'").collect()}
+    assert [found[at, "not_null", "email"] for at in moments] == [(1, None), (2, 1), (3, 1)]
+    assert [found[at, "unique", "customer_id"] for at in moments] == [(0, None), (0, 0), (1, 1)]
+    assert log.count() == 3 * len(declared_checks())
+
+
 def test_gate_blocks_on_error_and_leaves_tables(spark, data_dir, tmp_path):
     raw_dir, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "published")
     summary = builds.gated_build(spark, raw_dir, out).collect()

@@ -24,6 +24,9 @@ from tidemark.sources.sinks import (FAILURES, generate_schema_name, publish, rea
 
 CHECKED_TABLES = ("customers_enriched", "invoice_settlement", "customer_activations", "incidents_enriched")
 MODEL_TABLES = (*CHECKED_TABLES, "customer_360")
+#: When a row of each staged table came to be.
+DATED = {"customers": "created_at", "contracts": "start_date", "invoices": "invoice_date", "payments": "paid_on",
+         "activations": "activated_at", "incidents": "reported_at", "products": "valid_from"}
 
 
 def build_invoice_settlement(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
@@ -139,8 +142,11 @@ def _check_run(spark: SparkSession, tables: dict[str, DataFrame], location: str,
 def run_quality_suite(spark: SparkSession, raw_dir: str, location: str | None = None,
                       warn_error: bool = False) -> DataFrame:
     """The declared check run: one summary row per check, failing rows stored as tables."""
-    out = output_dir(spark, "quality_suite", location)
-    tables = all_staged(spark, raw_dir)
+    return _suite(spark, all_staged(spark, raw_dir), output_dir(spark, "quality_suite", location), warn_error)
+
+
+def _suite(spark: SparkSession, tables: dict[str, DataFrame], out: str, warn_error: bool = False) -> DataFrame:
+    """Build the checked models of staged tables and run the declared checks on both."""
     return _check_run(spark, tables, out, build_models(tables, f"{out}/models", CHECKED_TABLES), warn_error)
 
 
@@ -170,6 +176,19 @@ def log_quality_run(summary: DataFrame, run_at: dt.datetime, location: str) -> D
     return replace_part(summary.select(moment(run_at).alias("run_at"), "*"), table_path(location, "quality_log"), run_at.isoformat())
 
 
+def quality_history(spark: SparkSession, raw_dir: str, moments: Sequence[dt.datetime], location: str | None = None) -> DataFrame:
+    """Run the declared checks as of several moments, each on the rows dated before it or undated, and keep all in one log.
+
+    The tables are staged and stored once, so dates, amounts and JSON aren't parsed again for every run.
+    """
+    out = output_dir(spark, "quality_history", location)
+    tables = write_tables([(table, name) for name, table in all_staged(spark, raw_dir).items()], f"{out}/staged")
+    for at in moments:
+        then = {name: table.where(F.col(DATED[name]).isNull() | (F.col(DATED[name]) < moment(at))) for name, table in tables.items()}
+        log = log_quality_run(_suite(spark, then, f"{out}/{unique_name('suite')}"), at, out)
+    return quality_changes(log)
+
+
 def quality_changes(log: DataFrame) -> DataFrame:
     """The log of check runs with each check's status in the run before and the change in failures."""
     runs = Window.partitionBy("model", "check", "column").orderBy("run_at")

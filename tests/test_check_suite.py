@@ -68,6 +68,23 @@ def test_stored_failures_of_made_up_rows(spark, tmp_path):
     assert sinks.store_failures(violations(checks[:1], {"t": t.where("id = 'a'")}), names, str(tmp_path)) == {}
 
 
+def test_repeats_in_stored_tables_are_found_by_their_own_columns(spark, tmp_path):
+    rows = [("a", "x", 1), ("a", "x", 1), ("a", None, 2), ("b", None, 2), ("b", None, None), (None, "x", None), (None, "x", 3), ("", None, 3), ("", "", 3)]
+    path = str(tmp_path / "t")
+    spark.createDataFrame(rows, "id string, cust string, n int").write.parquet(path)
+    models = {"t": spark.read.schema("id string, cust string, n int").parquet(path)}
+    checks = [Check("t", "not_null", "cust"), Check("t", "unique", "id"), Check("t", "unique_combination_of_columns", "id,cust"),
+              Check("t", "unique_combination_of_columns", "cust"), Check("t", "unique", "n")]
+    found = violations(checks, models, stored=["t"])
+    want = [(1, None, "", 2), (1, None, "a", 3), (1, None, "b", 2), (2, None, ",x", 2), (2, None, "a,x", 2), (2, None, "b,", 2), (3, None, "x", 4),
+            (4, None, "1", 2), (4, None, "2", 2), (4, None, "3", 3)]
+    assert sorted(map(tuple, found.where("check > 0").collect())) == want
+    assert sorted(found.collect(), key=str) == sorted(violations(checks, models).collect(), key=str)
+    # each scan reads what its check groups, and nothing else of the table
+    plan = violations(checks[1:3], models, stored=["t"])._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:string>" in plan and "ReadSchema: struct<id:string,cust:string>" in plan and "Generate" not in plan
+
+
 def test_a_row_that_fails_twice_is_stored_twice(spark):
     t = spark.createDataFrame([(None, 1)] * 3 + [("a", 1)], "id string, n int")
     found = violations([Check("t", "not_null", "id"), Check("t", "unique", "n")], {"t": t}).collect()

quality_suite_log: group repeated values by their own columns, one check at a time

Symptom: The check suite spilled heavily. Over ten times sf0.1 with 1 GB of heap and 4 cores, quality_suite_log spilled 9,065 MB from memory and wrote 551 MB of it to disk.
Evidence: Nearly all of it came from one aggregate per table that kept check, row number, row id and an array of values for every row and every uniqueness check, before and after the shuffle.
Fix: In tables that are cheap to read again, each uniqueness check groups only its own columns, in a scan that reads no others. Computed tables keep the single scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2762 -> 2644 s, shuffle 8.62 -> 7.96 GB, spill 1.68 -> 0.48 GB, read 7.05 -> 9.82 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 906 -> 1208 MB; at 6 GB of input CPU 14994 -> 11498 s, shuffle 62.56 -> 59.03 GB, spill 23.19 -> 6.48 GB, read 42.84 -> 60.02 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 2652 -> 1174 MB; with hot keys, at 1 GB of input CPU 2748 -> 2604 s, shuffle 8.53 -> 7.88 GB, spill 1.73 -> 0.53 GB, read 6.98 -> 9.73 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 906 -> 1208 MB.

@@ -131,10 +131,13 @@ def build_models(s: dict[str, DataFrame], location: str, names: Sequence[str] =
 
 
 def _check_run(spark: SparkSession, tables: dict[str, DataFrame], location: str, models: dict[str, DataFrame],
-               warn_error: bool = False) -> DataFrame:
-    """Run the declared checks, store the rows that fail each, return the summary."""
-    checks = declared_checks()
-    found = violations(checks, model_frames(tables, models))
+               warn_error: bool = False, scans: bool = True) -> DataFrame:
+    """Run the declared checks, store the rows that fail each, return the summary.
+
+    ``models`` are stored. Without ``scans``, ``tables`` take more than a scan to read again.
+    """
+    checks, frames = declared_checks(), model_frames(tables, models)
+    found = violations(checks, frames, [name for name in frames if scans or name not in STAGED_MODELS.values()])
     counts = store_failures(found, {i: c.failures_name for i, c in enumerate(checks)}, location)
     return summarize(spark, checks, {i: counts.get(c.failures_name, 0) for i, c in enumerate(checks)}, warn_error)
 
@@ -208,10 +211,11 @@ def gated_build(spark: SparkSession, raw_dir: str, location: str | None = None,
     return _publish_sound(spark, all_staged(spark, raw_dir), output_dir(spark, "gated_build", location), warn_error, target)
 
 
-def _publish_sound(spark: SparkSession, tables: dict[str, DataFrame], out: str, warn_error: bool = False, target: str = "prod") -> DataFrame:
+def _publish_sound(spark: SparkSession, tables: dict[str, DataFrame], out: str, warn_error: bool = False, target: str = "prod",
+                   scans: bool = True) -> DataFrame:
     """Build and check the models of staged tables, and publish them if no check is ``error``; returns the summary."""
     staging_dir = f"{out}/{unique_name('build')}"
-    summary = _check_run(spark, tables, staging_dir, build_models(tables, staging_dir), warn_error)
+    summary = _check_run(spark, tables, staging_dir, build_models(tables, staging_dir), warn_error, scans)
     if summary.where(F.col("status") == "error").isEmpty():
         catalog.switch(spark, out, target, {
             name: (generate_schema_name("main", target, "marts" if name == "customer_360" else None),
@@ -250,7 +254,7 @@ def quarantined_build(spark: SparkSession, raw_dir: str, location: str | None =
     faults = {name: faulty_columns(blocking_checks(name)) for name in STAGED_MODELS}
     aside = write_tables([(tables[name].withColumn("failed_columns", columns).where(F.size("failed_columns") > 0), name)
                           for name, columns in faults.items()], f"{out}/quarantine")
-    summary = _publish_sound(spark, {name: tables[name].where(F.size(columns) == 0) for name, columns in faults.items()}, out)
+    summary = _publish_sound(spark, {name: tables[name].where(F.size(columns) == 0) for name, columns in faults.items()}, out, scans=False)
     if not summary.where("status = 'error'").isEmpty():
         raise RuntimeError("rows fail that only compare badly with others: " + str(summary.where("status = 'error'").collect()))
     return reduce(DataFrame.union, [

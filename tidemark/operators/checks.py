@@ -6,12 +6,13 @@ the check is about NULLs.
 
 :func:`violations` finds the offending rows of a whole suite at once: each table
 is scanned one time for all its checks, and every row is tagged with the checks
-that it fails or whose values it holds. A summary only counts what was found.
+that it fails or whose values it holds. Only checks for repeats read a stored table
+again, for their own columns. A summary only counts what was found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -166,6 +167,8 @@ def failing_rows(c: Check, models: dict[str, DataFrame]) -> DataFrame:
 
 #: Kinds that look at how often a value occurs, not at single rows.
 _VALUE_KINDS = ("unique", "accepted_values", "unique_combination_of_columns")
+#: Kinds that look for values held by more than one row.
+_REPEAT_KINDS = ("unique", "unique_combination_of_columns")
 
 
 def _tag(i: int, c: Check, key: str) -> Column:
@@ -195,23 +198,41 @@ def _table_violations(items: list[tuple[int, Check]], models: dict[str, DataFram
             df = df.join(parents, F.col(c.column) == F.col(f"__parent{i}"), "left")
     tagged = df.select(F.explode(F.array(*[_tag(i, c, key) for i, c in items])).alias("t")).where("t is not null").select("t.*")
     counted = tagged.groupBy("check", "row", "row_id", "held").agg(F.count("*").alias("n_records"))
-    repeats = [i for i, c in items if c.kind in ("unique", "unique_combination_of_columns")]
+    repeats = [i for i, c in items if c.kind in _REPEAT_KINDS]
     return counted.where((F.col("n_records") > 1) | ~F.col("check").isin(repeats)).select(
         "check", "row_id", F.when(F.size("held") > 1, F.array_join("held", ",", "")).otherwise(F.col("held")[0]).alias("value"), "n_records")
 
 
-def violations(checks: Sequence[Check], models: dict[str, DataFrame]) -> DataFrame:
+def _repeated_values(i: int, c: Check, df: DataFrame) -> DataFrame:
+    """The repeated values of one check, found by grouping nothing but its columns."""
+    columns = c.column.split(",")
+    held = df.select(*[F.col(name).cast("string").alias(f"held{n}") for n, name in enumerate(columns)])
+    if len(columns) == 1:
+        held = held.where("held0 is not null")
+    value = F.array_join(F.array(*held.columns), ",", "") if len(columns) > 1 else F.col("held0")
+    return held.groupBy(*held.columns).agg(F.count("*").alias("n_records")).where("n_records > 1").select(
+        F.lit(i).alias("check"), F.lit(None).cast("string").alias("row_id"), value.alias("value"), "n_records")
+
+
+def violations(checks: Sequence[Check], models: dict[str, DataFrame], stored: Collection[str] = ()) -> DataFrame:
     """``check, row_id, value, n_records``: what fails each check, by its place in ``checks``.
 
     Checks of single rows give one row per failing row: the value of the table's
     first column, the tested value, and 1. Checks of values give one row per failing
     value with the number of rows that hold it. Custom and other one-off checks give
     their own rows as JSON in ``value``.
+
+    Nearly every row of a sound table holds a value of its own, and tasks keep all
+    values they group in memory. So checks for repeats in the models named in ``stored``,
+    which are cheap to read again, each group their own columns. In other models one
+    scan serves all checks, as reading these twice would compute them twice.
     """
     by_model: dict[str, list[tuple[int, Check]]] = {}
     parts = []
     for i, c in enumerate(checks):
-        if c.kind in _VALUE_KINDS or c.kind == "relationships" or _row_condition(c) is not None:
+        if c.kind in _REPEAT_KINDS and c.model in stored:
+            parts.append(_repeated_values(i, c, models[c.model]))
+        elif c.kind in _VALUE_KINDS or c.kind == "relationships" or _row_condition(c) is not None:
             by_model.setdefault(c.model, []).append((i, c))
         else:
             parts.append(failing_rows(c, models).select(

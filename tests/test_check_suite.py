@@ -91,6 +91,13 @@ def test_a_row_that_fails_twice_is_stored_twice(spark):
     assert sorted(map(tuple, found), key=str) == sorted([(0, None, None, 1)] * 3 + [(1, None, "1", 4)], key=str)
 
 
+def test_failing_rows_are_not_grouped_without_checks_of_values(spark):
+    t = spark.createDataFrame([(None, 0)] * 2 + [("a", 1)], "id string, n int")
+    found = violations([Check("t", "not_null", "id"), Check("t", "positive", "n")], {"t": t})
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(0, None, None, 1)] * 2 + [(1, None, "0", 1)] * 2, key=str)
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_run_log_replaces_a_run_and_keeps_the_others(spark, tmp_path):
     checks = [Check("t", "not_null", "a"), Check("t", "unique", "a")]
     for day, failures in ((1, {0: 4}), (2, {0: 1, 1: 2}), (1, {0: 3}), (2, {0: 1, 1: 2})):

gated_build_blocked: don't group failing rows that count only for themselves

Symptom: The gated build runs the check suite three times, and each run spilled. Over ten times sf0.1 with 1 GB of heap and 4 cores it spilled 9,623 MB from memory and wrote 581 MB of it to disk.
Evidence: The suite's grouping made nearly all of it. Since uniqueness checks group their own columns, the rest of a table's checks mostly look at single rows, yet those rows were still grouped and shuffled, each as a group of one.
Fix: Failing rows are grouped only if a check of values shares their scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5039 -> 4286 s, shuffle 13.78 -> 12.97 GB, spill 2.03 -> 0.53 GB, read 9.32 -> 11.88 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 1041 -> 1174 MB; at 6 GB of input CPU 24290 -> 19492 s, shuffle 82.25 -> 78.78 GB, spill 25.96 -> 7.97 GB, read 56.73 -> 72.44 GB, longest task 73 -> 34 s, peak JVM execution memory of a task 2786 -> 1208 MB; with hot keys, at 1 GB of input CPU 4652 -> 4388 s, shuffle 13.69 -> 12.77 GB, spill 2.04 -> 0.58 GB, read 9.26 -> 11.78 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 1544 -> 1174 MB.

@@ -189,7 +189,7 @@ def _tag(i: int, c: Check, key: str) -> Column:
 
 
 def _table_violations(items: list[tuple[int, Check]], models: dict[str, DataFrame]) -> DataFrame:
-    """The offending rows and values of all checks on one table, in one scan and one shuffle."""
+    """The offending rows and values of all checks on one table, in one scan and at most one shuffle."""
     df = models[items[0][1].model]
     key = df.columns[0]
     for i, c in items:
@@ -197,7 +197,10 @@ def _table_violations(items: list[tuple[int, Check]], models: dict[str, DataFram
             parents = models[c.params["to"]].select(F.col(c.params["field"]).alias(f"__parent{i}")).distinct()
             df = df.join(parents, F.col(c.column) == F.col(f"__parent{i}"), "left")
     tagged = df.select(F.explode(F.array(*[_tag(i, c, key) for i, c in items])).alias("t")).where("t is not null").select("t.*")
-    counted = tagged.groupBy("check", "row", "row_id", "held").agg(F.count("*").alias("n_records"))
+    if any(c.kind in _VALUE_KINDS for _, c in items):
+        counted = tagged.groupBy("check", "row", "row_id", "held").agg(F.count("*").alias("n_records"))
+    else:  # each failing row counts for itself
+        counted = tagged.withColumn("n_records", F.lit(1).cast("bigint"))
     repeats = [i for i, c in items if c.kind in _REPEAT_KINDS]
     return counted.where((F.col("n_records") > 1) | ~F.col("check").isin(repeats)).select(
         "check", "row_id", F.when(F.size("held") > 1, F.array_join("held", ",", "")).otherwise(F.col("held")[0]).alias("value"), "n_records")
